@@ -12,16 +12,24 @@ CALENDAR_START = datetime.date(1970, 1, 2)
 CALENDAR_END = datetime.date(2021, 12, 31)
 
 
-def real_date(year: Column, month: Column, day: Column) -> Column:
-    """The Gregorian date with these parts, or null if there is none in years 1 to 9999.
+def is_real_date(year: str, month: str, day: str) -> Column:
+    """Whether three columns spell a Gregorian date in the years 1 to 9999."""
+    is_leap_year = f"`{year}` % 4 = 0 AND (`{year}` % 100 != 0 OR `{year}` % 400 = 0)"
+    return F.expr(
+        f"""`{year}` >= 1 AND `{year}` <= 9999 AND `{month}` >= 1 AND `{month}` <= 12
+        AND `{day}` >= 1 AND `{day}` <= CASE
+            WHEN `{month}` = 2 THEN if({is_leap_year}, 29, 28)
+            WHEN `{month}` IN (4, 6, 9, 11) THEN 30
+            ELSE 31 END"""
+    )
+
+
+def real_date(year: str, month: str, day: str) -> Column:
+    """The date that three columns spell, or null if there is none.
 
     Unlike ``make_date`` it never raises in ANSI mode, so one bad report cannot stop a job.
     """
-    first_of_month = F.make_date(
-        F.when(year.between(1, 9999), year), F.when(month.between(1, 12), month), F.lit(1)
-    )
-    month_length = F.dayofmonth(F.last_day(first_of_month))
-    return F.when(day.between(1, month_length), F.date_add(first_of_month, day - 1))
+    return F.make_date(F.when(is_real_date(year, month, day), F.col(year)), month, day)
 
 
 def calendar_year(date: str = "date") -> Column:

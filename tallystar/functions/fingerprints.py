@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 
 def fingerprint(rows: DataFrame, columns: Sequence[str]) -> Column:
-    """A 32-byte SHA-256 digest that two rows share if they agree in ``columns``.
+    """Sixteen bytes of a SHA-256 digest that two rows share if they agree in ``columns``.
 
     Shuffles and stream state can then carry the digest instead of whole texts. The digested
     bytes are unambiguous: a JSON head with every number and the length of every text, followed
-    by the texts. As in ``GROUP BY``, nulls equal nulls and -0.0 equals 0.0.
+    by the texts. As in ``GROUP BY``, nulls equal nulls and -0.0 equals 0.0. The chance that
+    any two of a trillion different rows share a digest is about one in 10^15.
     """
     types = dict(rows.dtypes)
     head, texts = [], []
@@ -26,4 +27,5 @@ def fingerprint(rows: DataFrame, columns: Sequence[str]) -> Column:
             value = f"{value} + 0D"
         head.append(f"'{position}', {value}")
     encoded_head = f"to_json(named_struct({', '.join(head)}), map('ignoreNullFields', 'true'))"
-    return F.expr(f"unhex(sha2(concat_ws('', {', '.join([encoded_head, *texts])}), 256))")
+    encoded = f"concat_ws('', {', '.join([encoded_head, *texts])})"
+    return F.expr(f"unhex(substr(sha2({encoded}, 256), 1, 32))")

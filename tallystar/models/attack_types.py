@@ -1,37 +1,53 @@
-"""The attack type that an incident's summary suggests: naive Bayes over all its words."""
+"""The attack type that an incident's summary suggests: naive Bayes over all its words.
+
+The model is a table with one row per word and one column per attack type. It is counted in a
+single pass and applied by a join, so the vocabulary needs no limit.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, RegexTokenizer, StringIndexer
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.models import holdout
+from tallystar.operators.joins import lookup
 from tallystar.sources.scratch import materialize
 
-# Words in a smaller share of the summaries, mostly place names, say nothing about the attack.
-_MIN_WORD_SHARE = 0.0005
+# Every summary holds the empty word, whose row in the model carries the types' prior odds.
+_PRIOR_WORD = ""
+
+# Each word starts out as if seen in this many average summaries, so rare words say little.
+_PRIOR_SUMMARIES = 20
+
+# Evidence is stored in millionths. Whole numbers add up to the same in any order, so equal
+# summaries get equal predictions.
+_SCALE = 1_000_000
 
 
-def fit(training: DataFrame) -> PipelineModel:
-    """Fit the model to the ``summary`` and ``label`` of incidents."""
-    stages = [
-        StringIndexer(inputCol="label", outputCol="class", handleInvalid="keep"),
-        RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[\p{L}\p{N}]+", gaps=False),
-        CountVectorizer(inputCol="words", outputCol="features", binary=True, minDF=_MIN_WORD_SHARE),
-        NaiveBayes(labelCol="class", predictionCol="predicted_class"),
-    ]
-    return Pipeline(stages=stages).fit(_with_text(training))
+def fit_evidence(training: DataFrame, type_counts: Mapping[int, int]) -> DataFrame:
+    """Per ``word``, the log of the factor by which it raises the odds of each attack type."""
+    n_summaries = sum(type_counts.values())
 
+    def evidence(type_id):
+        prior = f"{type_counts[type_id] / n_summaries!r}D"
+        seen = f"count_if(label = {type_id}) + {_PRIOR_SUMMARIES} * {prior}"
+        lift = f"({seen}) / (count(*) + {_PRIOR_SUMMARIES}) / {prior}"
+        return F.expr(f"bigint({_SCALE} * ln(if(word = '{_PRIOR_WORD}', {prior}, {lift})))")
 
-def predict(model: PipelineModel, incidents: DataFrame) -> DataFrame:
-    """Add ``prediction``, an attack type id that was seen in training."""
-    type_ids = F.lit([int(label) for label in model.stages[0].labelsArray[0]])
-    scored = PipelineModel(model.stages[1:]).transform(_with_text(incidents))
-    prediction = type_ids[F.col("predicted_class").cast("int")].alias("prediction")
-    return scored.select(*incidents.columns, prediction)
+    columns = (evidence(type_id).alias(str(type_id)) for type_id in sorted(type_counts))
+    return _words(training, "label").groupBy("word").agg(*columns)
+
+
+def predict(evidence: DataFrame, incidents: DataFrame, *keys: str) -> DataFrame:
+    """The ``keys`` that identify each incident, and the likeliest type as ``prediction``."""
+    types = evidence.columns[1:]
+    scores = F.array(*map(F.sum, types))
+    best = F.array_position(scores, F.array_max(scores)).cast("int")
+    prediction = F.element_at(F.lit([int(type_id) for type_id in types]), best)
+    known_words = lookup(_words(incidents, *keys), evidence, ["word"], "inner")
+    return known_words.groupBy(*keys).agg(prediction.alias("prediction"))
 
 
 def infer_attack_types(incidents: DataFrame, model_path: str) -> holdout.Outcome:
@@ -41,17 +57,20 @@ def infer_attack_types(incidents: DataFrame, model_path: str) -> holdout.Outcome
     """
     described = incidents.where(F.col("summary").isNotNull())
     data = holdout.split(described, F.col("attack_type_id"), ["summary"])
-    commonest = data.training.agg(F.mode("label", deterministic=True)).first()[0]
-    if commonest is None:
-        scored = data.targets.withColumn("prediction", F.lit(None).cast("int"))
+    type_counts = dict(data.training.groupBy("label").count().collect())
+    if type_counts:
+        fit_evidence(data.training, type_counts).write.parquet(model_path)
+        evidence = incidents.sparkSession.read.parquet(model_path)
+        scored = predict(evidence, data.targets, "src_row_id", "held_out", "label")
+        scored = materialize(scored, "predictions")
     else:
-        model = fit(data.training)
-        model.save(model_path)
-        scored = materialize(predict(model, data.targets).drop("summary"), "predictions")
+        scored = data.targets.withColumn("prediction", F.lit(None).cast("int"))
+    commonest = max(sorted(type_counts), key=type_counts.get, default=None)
     quality = holdout.accuracy(scored.withColumn("baseline", F.lit(commonest)))
     return holdout.Outcome(holdout.predictions(scored, "predicted_type_id"), quality)
 
 
-def _with_text(incidents: DataFrame) -> DataFrame:
-    # One word that all texts share keeps the vocabulary from ever being empty.
-    return incidents.withColumn("text", F.concat(F.lit("incident "), "summary"))
+def _words(incidents: DataFrame, *carry: str) -> DataFrame:
+    """One row per incident and distinct word of its summary, whatever the case."""
+    words = F.regexp_extract_all(F.upper("summary"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    return incidents.select(*carry, F.explode(F.array_union(words, F.lit([_PRIOR_WORD]))).alias("word"))

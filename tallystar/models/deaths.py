@@ -36,8 +36,13 @@ def fit(training: DataFrame) -> PipelineModel:
     hasher = FeatureHasher(
         inputCols=[*_CATEGORIES, "injuries"], outputCol="features", numFeatures=_HASHED_FEATURES
     )
-    regression = LinearRegression(solver="normal", regParam=0.001, standardization=False)
-    return Pipeline(stages=[hasher, regression]).fit(_with_features(training))
+    regression = LinearRegression(
+        solver="normal", regParam=0.001, standardization=False, weightCol="weight"
+    )
+    # Least squares gives the same answer for the weighted means of incidents that look alike.
+    alike = _with_features(training).groupBy(*hasher.getInputCols())
+    means = alike.agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
+    return Pipeline(stages=[hasher, regression]).fit(materialize(means, "mean-deaths"))
 
 
 def predict(model: PipelineModel, incidents: DataFrame) -> DataFrame:

@@ -13,12 +13,12 @@ from tallystar.functions.dates import real_date
 
 def repair_date_parts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Read a month or day of 0, which means "not known", as the first."""
-    return rows.withColumns({c: F.when(F.col(c) == 0, 1).otherwise(F.col(c)) for c in columns})
+    return rows.withColumns({c: F.expr(f"if(`{c}` = 0, 1, `{c}`)") for c in columns})
 
 
 def assemble_date(rows: DataFrame, year: str, month: str, day: str, name: str) -> DataFrame:
     """Add the date that three columns spell. It is null if a part is null or no such day exists."""
-    return rows.withColumn(name, real_date(F.col(year), F.col(month), F.col(day)))
+    return rows.withColumn(name, real_date(year, month, day))
 
 
 def null_placeholders(rows: DataFrame, columns: Sequence[str], placeholder: Any) -> DataFrame:

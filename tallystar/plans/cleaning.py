@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallystar.functions.dates import is_real_date
 from tallystar.functions.fingerprints import fingerprint
 from tallystar.functions.incidents import is_located
 from tallystar.operators import cleaning as rules
@@ -36,13 +37,12 @@ def dated_reports(reports: DataFrame) -> DataFrame:
 
     The reported ``month`` and ``day`` stay as they are; ``repair_date_parts`` rewrites them.
     """
-    parts = reports.withColumns({"_month": F.col("month"), "_day": F.col("day")})
+    parts = reports.selectExpr("*", "month AS _month", "day AS _day")
     repaired = rules.repair_date_parts(parts, ["_month", "_day"])
-    status = F.expr(
-        """CASE WHEN year IS NULL OR month IS NULL OR day IS NULL THEN 'missing'
-                WHEN date IS NULL THEN 'impossible'
-                WHEN month = 0 OR day = 0 THEN 'repaired'
-                ELSE 'exact' END"""
+    status = (
+        F.when(F.expr("year IS NULL OR month IS NULL OR day IS NULL"), "missing")
+        .when(~is_real_date("year", "_month", "_day"), "impossible")
+        .otherwise(F.expr("if(month = 0 OR day = 0, 'repaired', 'exact')"))
     )
     dated = rules.assemble_date(repaired, "year", "_month", "_day", "date")
     return dated.withColumn("date_status", status).drop("_month", "_day")
@@ -75,7 +75,7 @@ def impossible_dates(reports: DataFrame) -> DataFrame:
     return dated_reports(reports).where(has_impossible_date()).drop("date", "date_status")
 
 
-def clean_reports(reports: DataFrame, tie_break: Sequence[Column] = ()) -> DataFrame:
+def clean_reports(reports: DataFrame, tie_break: Sequence[str] = ()) -> DataFrame:
     """One cleaned row per incident, not yet numbered: its report with the lowest ``src_row_id``.
 
     The plan is lazy and has one shuffle, which carries the ``report_key`` and only those columns
@@ -102,11 +102,11 @@ def with_incident_ids(reports: DataFrame, ids: DataFrame) -> DataFrame:
     """The whole cleaned rows of the incidents that ``ids`` lists by ``report_key``.
 
     Removing duplicates leaves the wide rows partitioned and sorted by that key, so the join does
-    not shuffle them again. Delivered reports may share a ``src_row_id``; a hash of their other
-    columns then picks the same survivor in every run.
+    not shuffle them again. Delivered reports may share a ``src_row_id``; their other columns
+    then pick the same survivor in every run.
     """
     others = [c for c in INCIDENT_COLUMNS if c in reports.columns and c not in DUPLICATE_KEY]
-    incidents = clean_reports(reports, tie_break=[F.xxhash64(*others)])
+    incidents = clean_reports(reports, tie_break=others)
     numbered = incidents.join(ids.select(REPORT_KEY, "incident_id"), REPORT_KEY)
     return numbered.select(*INCIDENT_COLUMNS, REPORT_KEY)
 

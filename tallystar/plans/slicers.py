@@ -181,11 +181,15 @@ class Slicers:
         ).where("selected != 0")
 
     def _hand_out(self, tagged: DataFrame, lifted: Sequence[str]) -> DataFrame:
-        set_bits = F.expr(f"filter(sequence(0, {_WORD_BITS - 1}), i -> getbit(selected, i) = 1)")
+        """One row per set bit. The index of the n-th is the number of digits to its right."""
         derived = {
             "slot": F.col("word") * _WORD_BITS + F.col("index"),
             **{slicer: F.getbit(slicer, "index") == 1 for slicer in lifted},
         }
-        per_bit = tagged.withColumn("index", F.explode(set_bits)).withColumns(derived)
+        per_bit = (
+            tagged.selectExpr("*", "explode(sequence(1, bit_count(selected))) AS nth")
+            .selectExpr("*", "length(substring_index(bin(selected), '1', -nth)) AS index")
+            .withColumns(derived)
+        )
         identified = lookup(per_bit, self._selections.select("slot", "selection_id"), ["slot"])
-        return identified.drop("slot", "word", "index", "selected")
+        return identified.drop("slot", "word", "nth", "index", "selected")

@@ -62,6 +62,10 @@ class Snapshot:
         """The Parquet folders of a table, for tools that read files directly."""
         return [self._path(folder) for folder in self.tables[name].folders]
 
+    def notes(self, name: str) -> dict[str, Any]:
+        """What writers have noted about a table; nothing if there is no such table."""
+        return self.tables[name].notes if name in self else {}
+
     def _scan(self, table: StoredTable) -> DataFrame:
         if not table.folders:
             nulls = (F.lit(None).cast(kind).alias(name) for name, kind in table.types.items())
@@ -75,10 +79,11 @@ class Snapshot:
 class Transaction(Snapshot):
     """Changes to several tables. It reads its own writes; nobody else does until it commits."""
 
-    def declare(self, name: str, types: Mapping[str, str]) -> None:
+    def declare(self, name: str, types: Mapping[str, str], exist_ok: bool = False) -> None:
         """Create an empty table with the given column types."""
-        self._require_free(name)
-        self.tables[name] = StoredTable(dict(types), [], {})
+        if not exist_ok:
+            self._require_free(name)
+        self.tables.setdefault(name, StoredTable(dict(types), [], {}))
 
     def create(self, name: str, rows: DataFrame) -> None:
         """Create a table from ``rows``."""
@@ -89,7 +94,7 @@ class Transaction(Snapshot):
         """Let ``rows``, which may derive from the table itself, be its only content."""
         folder = uuid.uuid4().hex
         rows.write.parquet(self._path(folder))
-        self.tables[name] = StoredTable(dict(rows.dtypes), [folder], {})
+        self.tables[name] = StoredTable(dict(rows.dtypes), [folder], self.notes(name))
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add ``rows`` to a table, creating it if need be.

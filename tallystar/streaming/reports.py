@@ -38,6 +38,8 @@ def ingest_csv(
         finally:
             batch.unpersist()
 
+    with warehouse.transaction() as transaction:
+        transaction.declare(ingest.RAW_TABLE, ingest.RAW_TYPES, exist_ok=True)
     records = csv.stream_folder(warehouse.spark, folder, columns, max_files_per_batch)
     write = sinks.exactly_once(warehouse, ingest.RAW_TABLE, load)
     return sinks.start(records, write, warehouse, ingest.RAW_TABLE, interval)

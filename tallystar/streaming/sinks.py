@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallystar.operators.groups import first_per_group
+from tallystar.session import listing_settings, temporary_defaults
 from tallystar.sources.warehouse import Transaction, Warehouse
 
 BatchWriter = Callable[[DataFrame, int], None]
@@ -45,7 +45,7 @@ def start(
         .trigger(**trigger)
     )
     # A query copies the session's settings when it starts.
-    with _defaults(stream.sparkSession, _STATE_SETTINGS):
+    with temporary_defaults(warehouse.spark, _STATE_SETTINGS | listing_settings(warehouse.spark)):
         return writer.start()
 
 
@@ -56,8 +56,7 @@ def exactly_once(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with warehouse.transaction() as transaction:
-            notes = transaction.tables[table].notes if table in transaction else {}
-            if batch_id > notes.get("batch_id", -1):
+            if batch_id > transaction.notes(table).get("batch_id", -1):
                 append(transaction, batch)
                 transaction.note(table, batch_id=batch_id)
             else:
@@ -103,16 +102,3 @@ class KeyedTable:
 def totals_table(warehouse: Warehouse, name: str, keys: Sequence[str]) -> KeyedTable:
     """A small table of running aggregates, in which a later batch overrides an earlier one."""
     return KeyedTable(warehouse, name, keys, [F.desc("batch_id")], max_parts=1)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for a while, those of the settings that the user has not chosen otherwise."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

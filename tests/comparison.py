@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 from pathlib import Path
 
@@ -51,6 +53,13 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
         assert got == wanted or all(map(_close, got, wanted)), f"{got} != {wanted}"
 
 
+def physical_plan(table: DataFrame, mode: str = "simple") -> str:
+    """What ``explain`` prints."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        table.explain(mode)
+    return printed.getvalue()
+
+
 def _types(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).split("[")[0]) for field in table.schema]
 

@@ -81,10 +81,10 @@ def _parser() -> argparse.ArgumentParser:
     building = command("build", _build)
     building.add_argument("--reports", help="Parquet reports to use instead of the raw table")
     building.add_argument("--resume", action="store_true", help="finish an interrupted build")
-    building.add_argument("--strict", action="store_true", help="publish nothing if a key is broken")
+    building.add_argument("--strict", action="store_true", help="refuse to publish broken keys")
     command("refresh", _refresh).add_argument("changes", help="the change log, as Parquet")
     command("pages", _pages).add_argument("selections", help="the saved selections, as Parquet")
     showing = command("show", _show)
     showing.add_argument("table", help="the table's name")
-    showing.add_argument("--order-by", nargs="+", help="the columns to sort by (default: the first)")
+    showing.add_argument("--order-by", nargs="+", help="sort columns (default: the first)")
     return parser

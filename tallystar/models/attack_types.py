@@ -73,4 +73,5 @@ def infer_attack_types(incidents: DataFrame, model_path: str) -> holdout.Outcome
 def _words(incidents: DataFrame, *carry: str) -> DataFrame:
     """One row per incident and distinct word of its summary, whatever the case."""
     words = F.regexp_extract_all(F.upper("summary"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    return incidents.select(*carry, F.explode(F.array_union(words, F.lit([_PRIOR_WORD]))).alias("word"))
+    distinct = F.array_union(words, F.lit([_PRIOR_WORD]))
+    return incidents.select(*carry, F.explode(distinct).alias("word"))

@@ -17,7 +17,15 @@ from tallystar.operators.groups import most_frequent
 from tallystar.operators.joins import lookup
 from tallystar.sources.scratch import materialize
 
-INPUTS = ("country_id", "state", "city", "year", "attack_type_id", "target_type_id", "weap_type1_id")
+INPUTS = (
+    "country_id",
+    "state",
+    "city",
+    "year",
+    "attack_type_id",
+    "target_type_id",
+    "weap_type1_id",
+)
 
 # The empty circumstance fits every incident, so there is an answer even if all else is unseen.
 CIRCUMSTANCES = (

@@ -48,7 +48,8 @@ def fit(training: DataFrame) -> PipelineModel:
 def predict(model: PipelineModel, incidents: DataFrame) -> DataFrame:
     """Add ``prediction``, the expected ln(1 + deaths), which is never negative."""
     scored = model.transform(_with_features(incidents))
-    return scored.select(*incidents.columns, F.greatest("prediction", F.lit(0.0)).alias("prediction"))
+    prediction = F.greatest("prediction", F.lit(0.0)).alias("prediction")
+    return scored.select(*incidents.columns, prediction)
 
 
 def impute_deaths(incidents: DataFrame, model_path: str) -> holdout.Outcome:

@@ -23,11 +23,8 @@ def forecast_regions(incidents: DataFrame, year: int = CALENDAR_END.year) -> Out
 
     The baseline, ``previous``, repeats the same month of the year before.
     """
-    monthly = (
-        incidents.groupBy("region_id", calendar_year().alias("year"), F.month("date").alias("month"))
-        .count()
-        .where(F.col("year") <= year)
-    )
+    month = [calendar_year().alias("year"), F.month("date").alias("month")]
+    monthly = incidents.groupBy("region_id", *month).count().where(F.col("year") <= year)
     months = materialize(_with_quiet_months(materialize(monthly, "months"), year), "months")
     history = months.where(F.col("year") < year)
 
@@ -68,7 +65,7 @@ def _with_quiet_months(monthly: DataFrame, year: int) -> DataFrame:
 
 
 def _next_rates(history: DataFrame, year: int) -> DataFrame:
-    """Per region, the expected incidents per day: a first-order autoregression on yearly changes."""
+    """Per region, the expected incidents per day: an autoregression on yearly changes."""
     in_order = Window.partitionBy("region_id").orderBy("year")
     years = (
         history.groupBy("region_id", "year")
@@ -91,11 +88,12 @@ def _seasonality(history: DataFrame) -> DataFrame:
     """
     region = Window.partitionBy("region_id")
     count, expected = F.col("count"), F.col("expected")
+    daily_rate = F.sum(count).over(region) / F.sum("days").over(region)
     chi_squared = F.sum((count - expected) ** 2 / expected).over(region)
     belief = 1 - 11 / F.greatest(chi_squared, F.lit(11.0))
     return (
         history.groupBy("region_id", "month")
         .agg(F.sum("count").alias("count"), F.sum("days").alias("days"))
-        .withColumn("expected", F.col("days") * F.sum(count).over(region) / F.sum("days").over(region))
+        .withColumn("expected", F.col("days") * daily_rate)
         .select("region_id", "month", (1 + belief * (count / expected - 1)).alias("seasonality"))
     )

@@ -26,15 +26,13 @@ _MIN_TYPO_LENGTH = 5
 
 # A wildcard in place of a letter, a wildcard between two, or two neighbours in either order.
 # Spellings hold no "*" or "|". Digits get no wildcard: "Unit 12" is not a typo of "Unit 13".
-_PATTERNS = r"""
-    flatten(transform(sequence(1, length(spelling) + 1), i -> array(
+_PATTERNS_AT_I = """
+    array(
         xxhash64(overlay(spelling, '*', i, 0)),
-        CASE WHEN substr(spelling, i, 1) RLIKE '\\P{N}'
-            THEN xxhash64(overlay(spelling, '*', i, 1)) END,
-        CASE WHEN substr(spelling, i, 2) RLIKE '\\P{N}{2}'
-            THEN xxhash64(overlay(spelling, '|', i, 2),
-                least(substr(spelling, i, 1), substr(spelling, i + 1, 1)),
-                greatest(substr(spelling, i, 1), substr(spelling, i + 1, 1))) END)))
+        if(this NOT BETWEEN '0' AND '9' AND this != '',
+            xxhash64(overlay(spelling, '*', i, 1)), NULL),
+        if(this NOT BETWEEN '0' AND '9' AND next NOT BETWEEN '0' AND '9' AND next != '',
+            xxhash64(overlay(spelling, '|', i, 2), least(this, next), greatest(this, next)), NULL))
 """
 
 
@@ -58,7 +56,8 @@ def name_variants(incidents: DataFrame, min_ratio: float = 4.0) -> DataFrame:
     spellings = names.groupBy("kind", "spelling").agg(
         F.sum("n_incidents").alias("weight"), usual_name.alias("usual_name")
     )
-    spellings = materialize(spellings.withColumn("id", F.monotonically_increasing_id()), "spellings")
+    numbered = spellings.withColumn("id", F.monotonically_increasing_id())
+    spellings = materialize(numbered, "spellings")
 
     typos = materialize(_typos(spellings, uses, min_ratio), "typos")
     gained = typos.groupBy(F.col("target").alias("id")).agg(F.sum("weight").alias("gained"))
@@ -108,7 +107,9 @@ def _typos(spellings: DataFrame, uses: DataFrame, min_ratio: float) -> DataFrame
     nominations = (
         spellings.where(F.length("spelling") >= _MIN_TYPO_LENGTH)
         .join(uses.select("kind", "spelling", "area").distinct(), ["kind", "spelling"])
-        .withColumn("shape", F.explode(F.expr(_PATTERNS)))
+        .selectExpr("*", "explode(sequence(1, length(spelling) + 1)) AS i")
+        .selectExpr("*", "substr(spelling, i, 1) AS this", "substr(spelling, i + 1, 1) AS next")
+        .withColumn("shape", F.explode(F.expr(_PATTERNS_AT_I)))
         .where(F.col("shape").isNotNull())
         .select(
             "id",

@@ -76,7 +76,7 @@ def bipartite_page_rank(
     nodes, links, hot = _transition_table(edges, left, right, weight)
     jump, echo = 1 - damping, damping**2
 
-    def round_trip(scores):
+    def there_and_back(scores):
         sent = lookup(links, scores.select("left", "score"), ["left"], "inner", hot=hot["left"])
         held = sent.groupBy("right").agg(F.sum(F.col("score") * F.col("outward")).alias("held"))
         back = lookup(links, held, ["right"], "inner", hot=hot["right"])
@@ -87,7 +87,7 @@ def bipartite_page_rank(
     state = materialize(base.withColumns({"score": guess, "previous": guess}), "page-rank")
     residual = F.col("base") + echo * F.col("returned") - F.col("score")
     for momentum in _chebyshev_weights(echo / (2 - echo)):
-        state = state.join(round_trip(state), "left").withColumn("residual", residual)
+        state = state.join(there_and_back(state), "left").withColumn("residual", residual)
         state = materialize(state.drop("returned"), "page-rank")
         if state.where(F.abs("residual") > tolerance * F.col("base")).isEmpty():
             break
@@ -109,11 +109,11 @@ def _transition_table(edges: DataFrame, left: Sequence[str], right: Sequence[str
             F.sum(weight).alias("total"), F.count("*").alias("n_neighbours")
         )
         nodes[side] = materialize(totals.withColumn(side, F.monotonically_increasing_id()), "nodes")
-        links = lookup(links, nodes[side], keys, "inner")
-        links = links.withColumn(share, F.col(weight) / F.col("total")).drop("total", "n_neighbours")
+        links = lookup(links, nodes[side].drop("n_neighbours"), keys, "inner")
+        links = links.withColumn(share, F.col(weight) / F.col("total")).drop("total")
     links = materialize(links.select("left", "right", "outward", "inward"), "links")
     hot = {
-        side: None if fits_broadcast(table) else materialize(hot_keys(links, [side]), "hubs")
+        side: None if fits_broadcast(table) else hot_keys(links, [side])
         for side, table in nodes.items()
     }
     return nodes["left"], links, hot

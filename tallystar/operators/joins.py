@@ -5,7 +5,8 @@ from __future__ import annotations
 import functools
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.sources.scratch import materialize
@@ -13,6 +14,9 @@ from tallystar.sources.scratch import materialize
 BROADCAST_LIMIT_SETTING = "spark.tallystar.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 32 << 20
 
+# What ``hot_keys`` would find in rows whose keys are known to be unique.
+NO_HOT_KEYS = pa.table({})
+
 
 def lookup(
     rows: DataFrame,
@@ -21,7 +25,7 @@ def lookup(
     how: str = "left",
     *,
     null_safe: bool = False,
-    hot: DataFrame | None = None,
+    hot: pa.Table | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``table`` that has few rows per key.
 
@@ -37,11 +41,15 @@ def lookup(
     if fits_broadcast(table):
         return join(rows, F.broadcast(table), list(keys), how)
 
-    spread = F.broadcast(hot_keys(rows, keys) if hot is None else hot)
+    hot = hot_keys(rows, keys) if hot is None else hot
+    if not hot.num_rows:
+        return join(rows, table, list(keys), how)
+
+    spread = F.broadcast(rows.sparkSession.createDataFrame(hot))
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     salts = F.coalesce("_salts", F.lit(1))
 
-    def salted(side, salt):
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
         with_salts = side.withColumn("_key_hash", key_hash).join(spread, "_key_hash", "left")
         return with_salts.withColumn("_salt", salt).drop("_key_hash", "_salts")
 
@@ -51,16 +59,16 @@ def lookup(
     return join(left, right, [*keys, "_salt"], how).drop("_salt")
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> pa.Table:
     """The keys that would overfill a shuffle partition, and over how many to spread each.
 
-    By construction there are fewer of them than shuffle partitions, so they can be broadcast.
+    There cannot be more such keys than shuffle partitions, so they are safe to collect.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
     fair_share = counts.agg(F.sum("count") / partitions).scalar()
     spread = counts.select("_key_hash", F.ceil(F.col("count") / fair_share).alias("_salts"))
-    return spread.where(F.col("_salts") > 1)
+    return spread.where(F.col("_salts") > 1).toArrow()
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -71,15 +79,18 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 def star_join(fact: DataFrame, dimensions: Mapping[str, DataFrame], how: str = "left") -> DataFrame:
     """Look up several dimensions, each given under the name of its key in the fact."""
+    joined = fact
     for key, dimension in dimensions.items():
-        fact = lookup(fact, dimension, [key], how)
-    return fact
+        # Hot keys are counted on the bare fact, so that earlier joins need not run for it.
+        hot = None if fits_broadcast(dimension) else hot_keys(fact, [key])
+        joined = lookup(joined, dimension, [key], how, hot=hot)
+    return joined
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An equi-join on shared columns in which null matches null."""
     aliases = {key: f"_right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    matches = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
     joined = left.join(right.withColumnsRenamed(aliases), matches, how)
     if how == "full":
         joined = joined.withColumns({key: F.coalesce(key, alias) for key, alias in aliases.items()})
@@ -92,7 +103,8 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def _is_stored(table: DataFrame) -> bool:
-    return _plan(table).children().isEmpty()
+    plan = _plan(table)
+    return (plan.child() if plan.nodeName() == "Project" else plan).children().isEmpty()
 
 
 def _plan(table: DataFrame):

@@ -29,7 +29,7 @@ def number_rows(
 ) -> DataFrame:
     """Number all rows without gaps in the given order, beginning at ``start``."""
     ranged = _sorted_ranges(rows, order)
-    number = _total_of_earlier_ranges(ranged, F.lit(1)) + F.col(_OFFSET) + start
+    number = _of_own_range(_totals_before_ranges(ranged, F.lit(1))) + F.col(_OFFSET) + start
     return ranged.withColumn(name, number).drop(_RANGE, _OFFSET)
 
 
@@ -38,15 +38,19 @@ def preceding_total(
 ) -> DataFrame:
     """Add the sum of an integer ``weight`` over all rows that come earlier in the given order."""
     ranged = _sorted_ranges(rows, order)
+    carried = _totals_before_ranges(ranged, F.col(weight))
     within_range = _sum_before(weight, Window.partitionBy(_RANGE).orderBy(_OFFSET))
-    total = _total_of_earlier_ranges(ranged, F.col(weight)) + within_range
-    return ranged.withColumn(name, total).drop(_RANGE, _OFFSET)
+    return (
+        ranged.repartitionById(len(carried), _RANGE)
+        .withColumn(name, _of_own_range(carried) + within_range)
+        .drop(_RANGE, _OFFSET)
+    )
 
 
 def sequence_within(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], lead: str
 ) -> DataFrame:
-    """Add each row's ``position`` in its group, from 1, and the ``next`` row's value of ``lead``."""
+    """Add each row's ``position`` in its group, from 1, and the ``next`` value of ``lead``."""
     ranged = _sorted_ranges(rows, [*keys, *order])
     piece = [*keys, _RANGE]
     pieces_of_group = Window.partitionBy(*keys).orderBy(_RANGE)
@@ -114,12 +118,15 @@ def _sorted_ranges(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     return materialize(ranged, "sorted-ranges")
 
 
-def _total_of_earlier_ranges(ranged: DataFrame, weight: Column) -> Column:
+def _totals_before_ranges(ranged: DataFrame, weight: Column) -> list[int]:
     """Collects one number per range, so at most ``spark.sql.shuffle.partitions`` of them."""
     totals = dict(ranged.groupBy(_RANGE).agg(F.sum(weight)).collect())
     sizes = (totals.get(index, 0) for index in range(max(totals, default=0)))
-    offsets = ", ".join(f"{offset}L" for offset in itertools.accumulate(sizes, initial=0))
-    return F.expr(f"array({offsets})[{_RANGE}]")
+    return list(itertools.accumulate(sizes, initial=0))
+
+
+def _of_own_range(values: Sequence[int]) -> Column:
+    return F.expr(f"array({', '.join(f'{value}L' for value in values)})[{_RANGE}]")
 
 
 def _sum_before(weight: str, window: WindowSpec) -> Column:

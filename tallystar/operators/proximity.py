@@ -46,10 +46,12 @@ def cluster_nearby(
     )
     cells = materialize(cells, "cells")
 
-    pairs = materialize(_judge(_adjacent_cells(cells, keys, radius, side, max_days), radius), "pairs")
+    adjacent = _adjacent_cells(cells, keys, radius, side, max_days)
+    pairs = materialize(_judge(adjacent, radius), "pairs")
     paired = pairs.select(F.explode(F.array("a", "b")).alias("node"))
     shared = cells.where(F.col("n_points") > 1).select("node")
-    involved = materialize(cells.join(paired.union(shared), "node", "left_semi").drop("box"), "cells")
+    involved = cells.drop("box").join(paired.union(shared), "node", "left_semi")
+    involved = materialize(involved, "cells")
     members = materialize(lookup(points, involved, address, "inner"), "members")
 
     components = connected_components(_links(pairs, members, point_id, radius, side))
@@ -129,7 +131,7 @@ def _links(
     points = members.select(point_id, *_AXES, F.col("node").alias("part"))
     for zooms in range(1, _MAX_ZOOMS + 2):
         found.append(pairs.where("linked").select("a", "b"))
-        undecided = pairs.where("NOT linked").join(found[-1], ["a", "b"], "left_anti").drop("linked")
+        undecided = pairs.drop("linked").join(found[-1], ["a", "b"], "left_anti")
         if undecided.isEmpty():
             break
         open_parts = undecided.select(F.explode(F.array("part_a", "part_b")).alias("part"))

@@ -16,8 +16,6 @@ from tallystar.plans.star import DIMENSION_KEYS, MAIN_FACT, WORKING_TABLE, Star
 from tallystar.schema import ATTACK_TYPES, CODE_LISTS, DUPLICATE_KEY, UNKNOWN, UNKNOWN_NUMBERS
 from tallystar.sources.scratch import materialize
 
-PRIMARY_KEYS = {WORKING_TABLE: "incident_id", **DIMENSION_KEYS}
-
 # Each column of the main fact that refers to a dimension, with that table and its column.
 RELATIONSHIPS = {
     "date": ("dim_dates", "date"),
@@ -28,8 +26,9 @@ RELATIONSHIPS = {
 }
 
 
-def primary_keys(star: Star, keys: dict[str, str] = PRIMARY_KEYS) -> DataFrame:
-    """Whether the key of each table is filled and unique."""
+def primary_keys(star: Star, incident_table: str = WORKING_TABLE) -> DataFrame:
+    """Whether the keys of the dimensions and of a table of incidents are filled and unique."""
+    keys = {incident_table: "incident_id", **DIMENSION_KEYS}
     tables = star.tables(keys)
     return quality.check_primary_keys({name: (tables[name], key) for name, key in keys.items()})
 

@@ -16,12 +16,16 @@ from tallystar.functions.fingerprints import fingerprint
 from tallystar.functions.incidents import is_located
 from tallystar.operators import cleaning as rules
 from tallystar.operators.groups import first_per_group, mark_repeats
+from tallystar.operators.joins import NO_HOT_KEYS, lookup
 from tallystar.operators.ordering import number_rows
 from tallystar.schema import DUPLICATE_KEY, EXTENT_CODES, INCIDENT_COLUMNS, SIDE_COLUMNS, UNKNOWN
 
 # The fingerprint of a report's duplicate key. It identifies an incident across loads and builds.
 REPORT_KEY = "report_key"
 
+# The order in which incidents are numbered.
+INCIDENT_ORDER = ("date", "src_row_id")
+
 # All that must be read of a report to tell whether it repeats another.
 IDENTIFYING_COLUMNS = (
     "src_row_id",
@@ -61,13 +65,17 @@ def keyed_reports(reports: DataFrame) -> DataFrame:
 
 
 def usable_reports(reports: DataFrame) -> DataFrame:
-    """The ``keyed_reports`` that have a possible date and a location. Works on streams too.
+    """The ``dated_reports`` that have a possible date and a location. Works on streams too.
 
     Country and region are part of the duplicate key, so unlocated reports can go this early
     without changing which duplicates survive.
     """
-    dated = dated_reports(reports).where(is_located() & ~has_impossible_date())
-    return dated.withColumn(REPORT_KEY, fingerprint(dated, DUPLICATE_KEY))
+    return dated_reports(reports).where(is_located() & ~has_impossible_date())
+
+
+def with_report_key(usable: DataFrame) -> DataFrame:
+    """Add the ``report_key`` to ``usable_reports``."""
+    return usable.withColumn(REPORT_KEY, fingerprint(usable, DUPLICATE_KEY))
 
 
 def impossible_dates(reports: DataFrame) -> DataFrame:
@@ -81,39 +89,52 @@ def clean_reports(reports: DataFrame, tie_break: Sequence[str] = ()) -> DataFram
     The plan is lazy and has one shuffle, which carries the ``report_key`` and only those columns
     that the caller goes on to use.
     """
-    incidents = first_per_group(usable_reports(reports), [REPORT_KEY], ["src_row_id", *tie_break])
-    incidents = rules.repair_date_parts(incidents, ["month", "day"])
-    incidents = rules.null_placeholders(incidents, ["state", "city"], UNKNOWN)
-    incidents = rules.clamp_min(incidents, "prop_value", 0)
-    incidents = rules.recode_by_label(
-        incidents, "prop_dam_extent_id", "prop_dam_extent", EXTENT_CODES
-    )
-    return incidents.drop("date_status", *SIDE_COLUMNS)
+    keyed = with_report_key(usable_reports(reports))
+    return _tidy(first_per_group(keyed, [REPORT_KEY], ["src_row_id", *tie_break]))
 
 
 def number_incidents(incidents: DataFrame, columns: Sequence[str], start: int = 1) -> DataFrame:
     """Some ``columns`` of the incidents with an ``incident_id``, counted by date, nulls first."""
-    order = ["date", "src_row_id", *([REPORT_KEY] if REPORT_KEY in columns else [])]
+    order = [*INCIDENT_ORDER, *([REPORT_KEY] if REPORT_KEY in columns else [])]
     narrow = incidents.select(*dict.fromkeys([*order, *columns]))
     return number_rows(narrow, order, "incident_id", start).select("incident_id", *columns)
 
 
-def with_incident_ids(reports: DataFrame, ids: DataFrame) -> DataFrame:
+def working_table(reports: DataFrame, unique_ids: bool = False) -> DataFrame:
+    """All incidents with all their columns, numbered.
+
+    Duplicates are found and ids are counted on the keys alone. The wide rows then fetch their id
+    in one join, which is their only shuffle. If ``src_row_id`` is known to be filled and unique,
+    ``unique_ids`` makes that join about a third cheaper.
+    """
+    incidents = clean_reports(reports)
+    if unique_ids:
+        return incidents_by_row_id(reports, number_incidents(incidents, INCIDENT_ORDER))
+    return incidents_by_report_key(reports, number_incidents(incidents, [REPORT_KEY]))
+
+
+def incidents_by_row_id(reports: DataFrame, ids: DataFrame) -> DataFrame:
+    """The whole cleaned rows of the incidents that ``ids`` lists by date and ``src_row_id``.
+
+    Joining on the date as well leaves every output file sorted by it, so that later scans can
+    skip the pages of other years.
+    """
+    ids, usable = ids.select(*INCIDENT_ORDER, "incident_id"), usable_reports(reports)
+    numbered = lookup(usable, ids, INCIDENT_ORDER, "inner", null_safe=True, hot=NO_HOT_KEYS)
+    return _tidy(numbered).select(*INCIDENT_COLUMNS)
+
+
+def incidents_by_report_key(reports: DataFrame, ids: DataFrame) -> DataFrame:
     """The whole cleaned rows of the incidents that ``ids`` lists by ``report_key``.
 
-    Removing duplicates leaves the wide rows partitioned and sorted by that key, so the join does
-    not shuffle them again. Delivered reports may share a ``src_row_id``; their other columns
-    then pick the same survivor in every run.
+    Removing duplicates leaves the rows partitioned and sorted by that key, so the join does not
+    shuffle them again. Where duplicates share a ``src_row_id``, their other columns pick the same
+    survivor in every run.
     """
     others = [c for c in INCIDENT_COLUMNS if c in reports.columns and c not in DUPLICATE_KEY]
     incidents = clean_reports(reports, tie_break=others)
     numbered = incidents.join(ids.select(REPORT_KEY, "incident_id"), REPORT_KEY)
-    return numbered.select(*INCIDENT_COLUMNS, REPORT_KEY)
-
-
-def working_table(reports: DataFrame) -> DataFrame:
-    """All incidents with all their columns, numbered. Only keys pass through the global sort."""
-    return with_incident_ids(reports, number_incidents(clean_reports(reports), [REPORT_KEY]))
+    return numbered.select(*INCIDENT_COLUMNS)
 
 
 def rejected_reports(reports: DataFrame) -> DataFrame:
@@ -173,3 +194,14 @@ def cleaning_audit(reports: DataFrame) -> DataFrame:
     return overall.selectExpr(
         f"stack({len(steps)}, {', '.join(steps)}) AS (step, rule, n_in, n_affected, n_out)"
     )
+
+
+def _tidy(incidents: DataFrame) -> DataFrame:
+    """The rules that rewrite values, which apply once duplicates have been recognised."""
+    incidents = rules.repair_date_parts(incidents, ["month", "day"])
+    incidents = rules.null_placeholders(incidents, ["state", "city"], UNKNOWN)
+    incidents = rules.clamp_min(incidents, "prop_value", 0)
+    incidents = rules.recode_by_label(
+        incidents, "prop_dam_extent_id", "prop_dam_extent", EXTENT_CODES
+    )
+    return incidents.drop("date_status", *SIDE_COLUMNS)

@@ -66,11 +66,11 @@ def frequent_cities(reports: DataFrame, min_share: float = 0.002) -> DataFrame:
     cutting at three quarters of it separates the two.
     """
     most_listed, tracked = int(2 / min_share), int(16 / min_share)
-    place = "concat(country_id, ' ', city)"
+    sketch = f"approx_top_k(concat(country_id, ' ', city), {most_listed}, {tracked})"
     parts = F.split("item", " ", 2)
     return (
         reports.where(F.col("country_id").isNotNull() & is_known("city"))
-        .selectExpr(f"approx_top_k({place}, {most_listed}, {tracked}) AS top", "count(*) AS n_total")
+        .selectExpr(f"{sketch} AS top", "count(*) AS n_total")
         .select(F.inline("top"), "n_total")
         .where(F.col("count") >= F.col("n_total") * (0.75 * min_share))
         .select(

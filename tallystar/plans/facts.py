@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tallystar.operators.cleaning import mask_rows
 from tallystar.operators.groups import first_per_group
-from tallystar.operators.joins import lookup, star_join
+from tallystar.operators.joins import star_join
 from tallystar.operators.slots import null_repeated_slots, slot_rows
+from tallystar.plans.cleaning import INCIDENT_ORDER
 from tallystar.plans.dimensions import display_labels
 from tallystar.schema import ATTACK_TYPES, COUNTRIES, WEAPON_SUBTYPES, WEAPON_TYPES
 
@@ -99,7 +100,8 @@ def weapon_bridge(rows: DataFrame, place: str = "city_id") -> DataFrame:
     corrected form.
     """
     guards = ATTACK_TYPES.slot_ids[:2]
-    slots = slot_rows(null_repeated_slots(rows, guards), [place, "weap_detail"], _WEAPON_SLOTS, guards)
+    distinct = null_repeated_slots(rows, guards)
+    slots = slot_rows(distinct, [place, "weap_detail"], _WEAPON_SLOTS, guards)
     return slots.select(place, *_WEAPON_SLOTS, "weap_detail")
 
 
@@ -115,7 +117,7 @@ def deadliest_first(columns: Sequence[str]) -> list[str | Column]:
 
     Rows that are not numbered fall back on the order in which they would be.
     """
-    earliest = ["incident_id"] if "incident_id" in columns else ["date", "src_row_id"]
+    earliest = ["incident_id"] if "incident_id" in columns else INCIDENT_ORDER
     return [F.desc_nulls_last("n_kills"), *earliest]
 
 

@@ -56,7 +56,8 @@ class Measures:
         """A context for every selection or, with ``by``, for each group of its incidents."""
         grain = list(dict.fromkeys([*by, ATTACK_TYPES.id, TARGET_TYPES.id]))
         sums, lifted = dict.fromkeys(_ADDITIVE, F.sum), list(_RANKED.values())
-        cells = slicers.aggregate(_contributions(star), grain, sums, lifted=lifted)
+        incidents = _contributions(slicers.candidates(star.incidents))
+        cells = slicers.aggregate(incidents, grain, sums, lifted=lifted)
         cells, keys = materialize(cells, "measure-cells"), ["selection_id", *by]
         contexts = cells.where(" AND ".join(lifted)).select(*keys).distinct() if by else slicers.ids
         return cls(star, keys, contexts, cells, slicers)
@@ -64,8 +65,10 @@ class Measures:
     @classmethod
     def per_group(cls, star: Star, by: Sequence[str]) -> Measures:
         """A context for each group of all incidents. ``by`` may include ``calendar_year``."""
+        if not by:
+            raise ValueError("For figures over all incidents, use a selection without any list.")
         cells = (
-            _contributions(star)
+            _contributions(sliceable(star.incidents))
             .groupBy(*dict.fromkeys([*by, ATTACK_TYPES.id, TARGET_TYPES.id]))
             .agg(*(F.sum(name).alias(name) for name in _ADDITIVE))
         )
@@ -163,10 +166,10 @@ class Measures:
         return self.ranking(codes).where("visible").groupBy(*self.keys).agg(podium.alias(name))
 
 
-def _contributions(star: Star) -> DataFrame:
+def _contributions(incidents: DataFrame) -> DataFrame:
     """What each incident adds to the sums. Counting its slots saves a join with the bridge."""
     slots = ATTACK_TYPES.slot_ids
-    return null_repeated_slots(sliceable(star.incidents), slots).withColumns(
+    return null_repeated_slots(incidents, slots).withColumns(
         {
             "n_incidents": F.lit(1),
             "n_deaths": F.col("n_kills"),

@@ -14,7 +14,7 @@ from tallystar.operators.groups import top_rows
 from tallystar.operators.joins import join_null_safe, lookup, star_join
 from tallystar.operators.ordering import lower_median, rank_descending
 from tallystar.plans import dimensions, facts
-from tallystar.plans.slicers import Slicers, sliceable
+from tallystar.plans.slicers import Slicers
 from tallystar.plans.star import MAIN_FACT, Star
 from tallystar.schema import ATTACK_TYPES, CODE_LISTS, COUNTRIES
 from tallystar.sources.scratch import materialize
@@ -125,7 +125,7 @@ def top_groups(star: Star, count: int = 2) -> DataFrame:
 
 def deadliest_leaderboards(star: Star) -> DataFrame:
     """All countries, then all groups, in order of their deadliest incident."""
-    groups = facts.deadliest_per(star.incidents, "group_name")
+    groups = star.group_leaders()
     entries = (
         star["fact_deadliest_by_country"]
         .selectExpr("'country' AS board", "country AS name", "date", "n_kills")
@@ -193,8 +193,8 @@ def property_damage(incidents: DataFrame) -> DataFrame:
 def hostage_outcomes(incidents: DataFrame) -> DataFrame:
     """How each group's hostage-takings end, beside how often all of them end that way."""
     outcome = "hostkid_outcome_id"
-    counts = incidents.where(F.col(outcome).isNotNull()).groupBy("group_name", outcome).agg(*totals())
-    counts = materialize(counts, "hostage-outcomes")
+    ended = incidents.where(F.col(outcome).isNotNull())
+    counts = materialize(ended.groupBy("group_name", outcome).agg(*totals()), "hostage-outcomes")
 
     def percent_of(*group):
         return F.col("n_incidents") * 100.0 / F.sum("n_incidents").over(Window.partitionBy(*group))
@@ -242,14 +242,14 @@ def labelled_incidents(star: Star) -> DataFrame:
 def selected_by_year(star: Star, slicers: Slicers) -> DataFrame:
     """Totals per selection and calendar year."""
     parts = {"n_incidents": F.lit(1), "n_deaths": F.col("n_kills")}
-    incidents = sliceable(star.incidents).withColumns(parts)
+    incidents = slicers.candidates(star.incidents).withColumns(parts)
     yearly = slicers.aggregate(incidents, ["calendar_year"], dict.fromkeys(parts, F.sum))
     return yearly.withColumnRenamed("calendar_year", "year")
 
 
 def attack_mix(star: Star, slicers: Slicers) -> DataFrame:
     """Per selection, how many of its incidents have each attack type in any slot."""
-    incidents = sliceable(star.incidents).withColumn("count", F.lit(1))
+    incidents = slicers.candidates(star.incidents).withColumn("count", F.lit(1))
     combinations = slicers.aggregate(incidents, ATTACK_TYPES.slot_ids, {"count": F.sum})
     n_selected = F.sum("n_as_first").over(Window.partitionBy("selection_id"))
     return (

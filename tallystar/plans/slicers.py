@@ -9,7 +9,7 @@ resulting word, and only those few aggregates are handed out to the selections.
 
 from __future__ import annotations
 
-import functools
+import datetime
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,14 +47,9 @@ INCIDENT_SLICERS = {
     **{slicer: codes.slot_ids[0] for slicer, codes in LABEL_SLICERS.items()},
 }
 
-# The columns of the working table that slicing reads.
-SLICED_COLUMNS = (
-    "date",
-    "state",
-    "city",
-    "group_name",
-    *(column for codes in LABEL_SLICERS.values() for column in codes.columns),
-)
+# The columns of the working table that slicing tests, and all that it needs, labels included.
+SLICED_KEYS = ("date", *(c for slicer, c in INCIDENT_SLICERS.items() if slicer != "years"))
+SLICED_COLUMNS = (*SLICED_KEYS, *(c for codes in LABEL_SLICERS.values() for c in codes.columns))
 
 _WORD_BITS = 64
 
@@ -96,6 +91,15 @@ class Slicers:
         self._in_use = [s for s in self._slicers if any(w[s] != w["all"] for w in self._words)]
         self._accepted = self._accepted_values(star) if self._in_use else None
 
+    def candidates(self, incidents: DataFrame) -> DataFrame:
+        """The ``sliceable`` incidents. If every selection lists years, the scan skips the rest."""
+        if "years" in self._in_use and not any(word["years"] for word in self._words):
+            span = self._selections.agg(F.min(F.array_min("years")), F.max(F.array_max("years")))
+            first, last = (min(max(year or 1, 1), 9999) for year in span.first())
+            start, end = datetime.date(first, 1, 1), datetime.date(last, 12, 31)
+            incidents = incidents.where(F.col("date").between(start, end))
+        return sliceable(incidents)
+
     def select(
         self,
         rows: DataFrame,
@@ -115,7 +119,7 @@ class Slicers:
     ) -> DataFrame:
         """Aggregate the selected rows per ``selection_id``, ``by`` and the ``lifted`` flags.
 
-        ``values`` maps columns to ``F.sum``, ``F.min`` or ``F.max``, which are applied in two steps.
+        ``values`` maps columns to ``F.sum``, ``F.min`` or ``F.max``; each is applied in two steps.
         """
         merged = [function(column).alias(column) for column, function in values.items()]
         tagged = self._tag(rows, using, lifted)
@@ -138,18 +142,24 @@ class Slicers:
             "word", "bit", f"stack({len(self._in_use)}, {lists}) AS (slicer, texts)"
         ).select("word", "bit", "slicer", F.explode("texts").alias("text"))
 
+        no_text = F.lit(None).cast("string")
         years = listed.where(F.col("slicer") == "years")
-        forms = [listed, years.withColumn("number", F.col("text").try_cast("int")).drop("text")]
+        forms = [
+            listed.withColumn("number", F.lit(None).cast("int")),
+            years.withColumns({"number": F.col("text").try_cast("int"), "text": no_text}),
+        ]
         ids = [
             star.pairs(codes).toDF("number", "text").withColumn("slicer", F.lit(slicer))
             for slicer, codes in LABEL_SLICERS.items()
             if slicer in self._in_use
         ]
         if ids:
-            forms.append(listed.join(union_all(ids), ["slicer", "text"]).drop("text"))
-        every_form = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), forms)
-        accepted = every_form.groupBy("word", "slicer", "text", "number").agg(
-            F.bit_or("bit").alias("accepting")
+            labelled = listed.join(union_all(ids), ["slicer", "text"])
+            forms.append(labelled.withColumn("text", no_text))
+        accepted = (
+            union_all(forms)
+            .groupBy("word", "slicer", "text", "number")
+            .agg(F.bit_or("bit").alias("accepting"))
         )
         return materialize(accepted, "slicer-values")
 

@@ -8,6 +8,7 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from tallystar.concurrency import map_concurrently
+from tallystar.operators.joins import star_join
 from tallystar.plans import cleaning, dimensions, facts
 from tallystar.schema import CODE_LISTS, COUNTRIES, CodeList
 from tallystar.sources.scratch import materialize
@@ -91,6 +92,27 @@ class Star:
             return self._tables[codes.table].select(codes.id, codes.label)
         return dimensions.code_dimension(self.code_uses(), codes)
 
+    def group_names(self) -> DataFrame:
+        """The distinct group names, without numbering the groups just for that."""
+        if "dim_groups" in self._tables:
+            return self["dim_groups"].select("group_name")
+        return self.incidents.select("group_name").distinct()
+
+    def group_leaders(self, *further: str) -> DataFrame:
+        """Each group's deadliest incident with names instead of ids, and ``further`` columns.
+
+        A stored star looks the names up; any other picks the incidents and needs no ids at all.
+        """
+        shown = ["group_name", "city", "date", "n_kills", "summary"]
+        further = [column for column in dict.fromkeys(further) if column not in shown]
+        if "fact_deadliest_by_group" not in self._tables:
+            return facts.deadliest_per(self.incidents, "group_name").select(*shown, *further)
+        names = {"group_name_id": self["dim_groups"], "city_id": self["dim_cities"]}
+        leaders = star_join(self["fact_deadliest_by_group"], names).select("incident_id", *shown)
+        if further:
+            leaders = leaders.join(self.incidents.select("incident_id", *further), "incident_id")
+        return leaders.drop("incident_id")
+
     def places(self) -> dict[str, DataFrame]:
         """The dimension of each place column of the working table."""
         present = {p: table for p, table in PLACE_DIMENSIONS.items() if p in self.incidents.columns}

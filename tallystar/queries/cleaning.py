@@ -14,7 +14,7 @@ from tallystar.sources.tables import read_reports
 def clean_incidents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the working table: one dated, located and numbered row per incident."""
     warehouse = open_warehouse(spark, output_dir)
-    stored = build.store_working_table(read_reports(spark, data_dir), warehouse)
+    stored = build.store_working_table(read_reports(spark, data_dir), warehouse, unique_ids=True)
     return stored.select(*INCIDENT_COLUMNS)
 
 

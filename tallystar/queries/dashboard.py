@@ -8,7 +8,7 @@ from tallystar.plans import cards, pages, reports
 from tallystar.plans.dimensions import GROUP_COLUMNS
 from tallystar.plans.facts import COUNTRY_CARD_COLUMNS, GROUP_CARD_COLUMNS, WEAPON_COLUMNS
 from tallystar.plans.measures import MEASURED_COLUMNS, Measures
-from tallystar.plans.slicers import SLICED_COLUMNS, Slicers, sliceable
+from tallystar.plans.slicers import SLICED_COLUMNS, Slicers
 from tallystar.plans.star import Star
 from tallystar.queries.inputs import open_warehouse, star_of
 from tallystar.schema import ATTACK_TYPES, COUNTRIES, WEAPON_TYPES
@@ -41,7 +41,7 @@ def group_view_page(spark: SparkSession, data_dir: str, output_dir: str | None =
 def selected_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the incidents behind every saved selection."""
     star, slicers = _sliced(spark, data_dir, "incident_id", "n_kills")
-    selected = slicers.select(sliceable(star.incidents))
+    selected = slicers.select(slicers.candidates(star.incidents))
     return selected.select("selection_id", "incident_id", "date", "n_kills")
 
 

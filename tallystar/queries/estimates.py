@@ -34,7 +34,8 @@ def sample_reports_for_review(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Draw 20 random reports from every country, and write them as CSV to a new folder."""
-    reports = read_reports(spark, data_dir).select("src_row_id", "country_id", "year", "city", "n_kills")
+    shown = ("src_row_id", "country_id", "year", "city", "n_kills")
+    reports = read_reports(spark, data_dir).select(*shown)
     sample = materialize(estimates.country_sample(reports), "sample")
     sample.write.csv(output_dir or scratch_path(spark, "sample"), header=True, **csv.WRITE_OPTIONS)
     return sample

@@ -15,8 +15,8 @@ from tallystar.sources.tables import read_reports
 
 def fact_incidents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the main fact table, in which dimension keys stand for labels and place names."""
-    keys = star_of(spark, data_dir, "incident_id", cleaning.REPORT_KEY, "state", "city")
-    incidents = cleaning.with_incident_ids(read_reports(spark, data_dir), keys.incidents)
+    keys = star_of(spark, data_dir, "incident_id", *cleaning.INCIDENT_ORDER, "state", "city")
+    incidents = cleaning.incidents_by_row_id(read_reports(spark, data_dir), keys.incidents)
     fact = facts.main_fact(incidents, keys.places())
     return open_warehouse(spark, output_dir).replace(MAIN_FACT, fact).orderBy("incident_id")
 
@@ -65,4 +65,5 @@ def deadliest_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
 def labelled_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The star flattened into one readable row per incident."""
     shown = ("incident_id", "date", "state", "city")
-    return reports.labelled_incidents(star_of(spark, data_dir, *shown, *GROUP_COLUMNS, *CODE_COLUMNS))
+    star = star_of(spark, data_dir, *shown, *GROUP_COLUMNS, *CODE_COLUMNS)
+    return reports.labelled_incidents(star)

@@ -42,7 +42,8 @@ def import_csv_to_raw_table(
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out the type of every CSV column from its values alone."""
     columns = list(REPORT_TYPES)
-    return csv.infer_types(csv.read_folder(spark, delivery_folder(spark, data_dir), columns), columns)
+    records = csv.read_folder(spark, delivery_folder(spark, data_dir), columns)
+    return csv.infer_types(records, columns)
 
 
 def snapshot_and_replace_table(

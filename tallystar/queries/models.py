@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import posixpath
 import uuid
 from collections.abc import Callable
@@ -14,6 +15,8 @@ from tallystar.models.holdout import Outcome
 from tallystar.queries.inputs import incidents_of, open_warehouse
 from tallystar.sources.warehouse import Warehouse
 
+_LOG = logging.getLogger(__name__)
+
 
 def attribute_unknown_groups(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -52,7 +55,7 @@ def forecast_region_incidents(
 ) -> DataFrame:
     """Forecast each region's monthly incidents in the calendar's last year, beside the truth."""
     outcome = forecast.forecast_regions(incidents_of(spark, data_dir))
-    open_warehouse(spark, output_dir).replace("region_forecast_quality", outcome.quality)
+    _report(outcome.quality, open_warehouse(spark, output_dir), "region_forecast")
     return outcome.predictions
 
 
@@ -62,10 +65,18 @@ def resolve_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _train(
-    learn: Callable[[DataFrame, str], Outcome], incidents: DataFrame, warehouse: Warehouse, name: str
+    learn: Callable[[DataFrame, str], Outcome],
+    incidents: DataFrame,
+    warehouse: Warehouse,
+    name: str,
 ) -> DataFrame:
     """Every training gets a folder of its own; the table ``<name>_quality`` names the latest."""
     model_path = posixpath.join(warehouse.root, "models", f"{name}-{uuid.uuid4().hex}")
     outcome = learn(incidents, model_path)
-    warehouse.replace(f"{name}_quality", outcome.quality.withColumn("model_path", F.lit(model_path)))
+    _report(outcome.quality.withColumn("model_path", F.lit(model_path)), warehouse, name)
     return outcome.predictions
+
+
+def _report(quality: DataFrame, warehouse: Warehouse, name: str) -> None:
+    stored = warehouse.replace(f"{name}_quality", quality)
+    _LOG.info("Quality of %s: %s", name, stored.first().asDict())

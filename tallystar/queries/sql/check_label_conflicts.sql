@@ -30,7 +30,8 @@ pairs AS (SELECT *, count(*) AS n_uses FROM uses WHERE id IS NOT NULL GROUP BY A
 SELECT * FROM (
     SELECT *,
         (SELECT count(*) FROM pairs WHERE code_list = p.code_list AND id = p.id) AS n_labels,
-        (SELECT sum(1)::BIGINT FROM pairs WHERE code_list = p.code_list AND label = p.label) AS n_ids
+        (SELECT sum(1)::BIGINT FROM pairs WHERE code_list = p.code_list AND label = p.label)
+            AS n_ids
     FROM pairs p
 )
 WHERE n_labels > 1 OR n_ids > 1

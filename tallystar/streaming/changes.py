@@ -55,12 +55,12 @@ def attach_keys(
     keys = [key for _, key in NAME_KEYS.values()]
     unmatched = [f"{name} IS NOT NULL AND {key} IS NULL" for name, (_, key) in NAME_KEYS.items()]
     has_new_name = F.expr(" OR ".join(unmatched)).alias("has_new_name")
+    output = ["change_id", "src_row_id", *keys, has_new_name]
 
     def append(transaction: Transaction, batch: DataFrame) -> None:
         batch.persist()
         try:
-            keyed = star_join(batch, dimensions).select("change_id", "src_row_id", *keys, has_new_name)
-            transaction.append(KEYED_CHANGES, keyed)
+            transaction.append(KEYED_CHANGES, star_join(batch, dimensions).select(*output))
         finally:
             batch.unpersist()
 
@@ -126,9 +126,9 @@ def close_days(
         counts, deadline = ledger.read(), F.date_add("day", wait_days)
         watermark = F.max("last_received_at") - F.expr(f"INTERVAL {max_disorder}")
         due = counts.where(deadline < counts.agg(_utc_day(watermark)).scalar())
-        in_time = F.col("arrival_day") <= deadline
+        in_time = (F.col("arrival_day") <= deadline).cast("int")
         final = due.groupBy("day").agg(
-            *(F.sum(F.when(in_time, F.col(n)).otherwise(0)).alias(n) for n in ("n_changes", "n_deletes"))
+            *(F.sum(in_time * F.col(count)).alias(count) for count in ("n_changes", "n_deletes"))
         )
         with warehouse.transaction() as transaction:
             if CLOSED_DAYS in transaction:

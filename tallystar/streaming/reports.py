@@ -10,7 +10,7 @@ from tallystar.plans import cleaning, ingest
 from tallystar.plans.cleaning import REPORT_KEY
 from tallystar.plans.facts import deadliest_first
 from tallystar.plans.reports import totals_by_year
-from tallystar.schema import DUPLICATE_KEY, REPORT_TYPES
+from tallystar.schema import DUPLICATE_KEY
 from tallystar.sources import csv
 from tallystar.sources.warehouse import Transaction, Warehouse
 from tallystar.streaming import sinks
@@ -19,30 +19,27 @@ from tallystar.streaming.repeats import drop_repeats
 DISTINCT_REPORTS = "distinct_reports"
 UNDATED_REPORTS = "undated_reports"
 
+# What is kept of a group's deadliest incident, and what must be read of a report to find it.
 LEADER_COLUMNS = ("group_name", "src_row_id", "date", "country_id", "n_kills", "summary")
+CONTENDER_COLUMNS = (
+    *("year", "month", "day", "region_id"),
+    *(column for column in LEADER_COLUMNS if column != "date"),
+)
 
 
-def ingest_csv(
-    folder: str,
-    warehouse: Warehouse,
-    interval: str | None = None,
-    max_files_per_batch: int = 10_000,
-) -> StreamingQuery:
-    """Append the records of CSV files that appear below ``folder`` to the raw table, each once."""
-    columns = list(REPORT_TYPES)
+def ingest_csv(folder: str, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+    """Append the records of CSV files that appear below ``folder`` to the raw table.
+
+    Each batch of new files is read with the raw schema and sorted out as in ``import_csv``. The
+    two share their ledger, so neither a replayed batch nor an earlier import loads a file twice.
+    """
 
-    def load(transaction: Transaction, batch: DataFrame) -> None:
-        batch.persist()
-        try:
-            ingest.load_records(transaction, csv.complete_batch(batch, columns))
-        finally:
-            batch.unpersist()
+    def load(batch: DataFrame, _batch_id: int) -> None:
+        ingest.load_files(batch, warehouse)
 
-    with warehouse.transaction() as transaction:
-        transaction.declare(ingest.RAW_TABLE, ingest.RAW_TYPES, exist_ok=True)
-    records = csv.stream_folder(warehouse.spark, folder, columns, max_files_per_batch)
-    write = sinks.exactly_once(warehouse, ingest.RAW_TABLE, load)
-    return sinks.start(records, write, warehouse, ingest.RAW_TABLE, interval)
+    ingest.declare_tables(warehouse)
+    new_files = csv.watch_files(warehouse.spark, folder, ingest.FILES_PER_COMMIT)
+    return sinks.start(new_files, load, warehouse, ingest.RAW_TABLE, interval)
 
 
 def deduplicate(
@@ -53,8 +50,10 @@ def deduplicate(
     Reports with an impossible date have no such key and go to ``undated_reports``.
     """
     identity = F.coalesce(REPORT_KEY, F.col("src_row_id").cast("string").cast("binary"))
-    first_seen = drop_repeats(cleaning.keyed_reports(reports).withColumn(REPORT_KEY, identity), REPORT_KEY)
-    destination = F.when(cleaning.has_impossible_date(), UNDATED_REPORTS).otherwise(DISTINCT_REPORTS)
+    keyed = cleaning.keyed_reports(reports).withColumn(REPORT_KEY, identity)
+    first_seen = drop_repeats(keyed, REPORT_KEY)
+    is_undated = cleaning.has_impossible_date()
+    destination = F.when(is_undated, UNDATED_REPORTS).otherwise(DISTINCT_REPORTS)
     tables = {DISTINCT_REPORTS: DUPLICATE_KEY, UNDATED_REPORTS: reports.columns}
 
     def append(transaction: Transaction, batch: DataFrame) -> None:
@@ -73,7 +72,8 @@ def total_by_country_year(
     reports: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Keep incidents and deaths per country and year current, counting every incident once."""
-    counted = cleaning.usable_reports(reports).select(REPORT_KEY, "country_id", "date", "n_kills")
+    keyed = cleaning.with_report_key(cleaning.usable_reports(reports))
+    counted = keyed.select(REPORT_KEY, "country_id", "date", "n_kills")
     totals = totals_by_year(drop_repeats(counted, REPORT_KEY), "country_id")
     table = country_year_table(warehouse)
     return sinks.start(totals, table.upsert, warehouse, table.name, interval)

@@ -22,6 +22,8 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # In update mode a batch without data would only evict state, which the next one does anyway.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
@@ -91,6 +93,12 @@ class KeyedTable:
             else:
                 transaction.append(self.name, self._winners(rows))
 
+    def compact(self) -> DataFrame:
+        """Rewrite the table with one row per key, for readers of its files, and return those."""
+        with self.warehouse.transaction() as transaction:
+            transaction.replace(self.name, self._winners(transaction.read(self.name)))
+        return transaction.read(self.name).drop("batch_id")
+
     def read(self) -> DataFrame:
         """One row per key."""
         return self._winners(self.warehouse.read(self.name)).drop("batch_id")

@@ -33,8 +33,10 @@ ARROW_TYPES = {
 
 # Names that differ only in case, spacing or Unicode form, and two whose order by code point is
 # not their order in UTF-16.
-NAMES = [None, "Unknown", "unknown", "", " Arn", "Arn", "arn", "Zé", "Zé", "Ａ", "\U0001d400"]
+NAMES = [None, "Unknown", "unknown", "", " Arn", "Arn", "arn"]
+NAMES += ["Z\u00e9", "Ze\u0301", "\uff21", "\U0001d400"]
 LABELS = [None, "", "Alpha", "Beta", "Gamma", "beta", "Ünknown"]
+AMOUNTS = [None, *map(Decimal, ["-99", "0", "0.01", "7.5", "9" * 16 + ".99"])]
 
 
 def table(rows: Sequence[Mapping], types: Mapping[str, str] = REPORT_TYPES) -> pa.Table:
@@ -51,8 +53,8 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFra
 
 def report(src_row_id: int | None, **values) -> dict:
     """A dated and located report, unless ``values`` say otherwise."""
-    usual = {"year": 2001, "month": 3, "day": 7, "country_id": 1, "country": "Aland", "region_id": 1}
-    return {"src_row_id": src_row_id, **usual, **values}
+    place = {"country_id": 1, "country": "Aland", "region_id": 1}
+    return {"src_row_id": src_row_id, "year": 2001, "month": 3, "day": 7, **place, **values}
 
 
 def distinct_reports(spark: SparkSession, *values: Mapping) -> DataFrame:
@@ -65,7 +67,8 @@ def change(change_id: int, src_row_id: int, made: float, arrived: float | None =
     """An upsert, with its times given in hours from the start of the log."""
     hours = {"changed_at": made, "received_at": made if arrived is None else arrived}
     times = {name: LOG_START + datetime.timedelta(hours=value) for name, value in hours.items()}
-    return {"change_id": change_id, "change_type": "upsert", **times, **report(src_row_id), **values}
+    content = report(src_row_id, **values)
+    return {"change_id": change_id, "change_type": "upsert", **times} | content
 
 
 def csv_bytes(rows: Sequence[Mapping], line_end: str = "\n", quote_all: bool = False) -> bytes:
@@ -124,7 +127,7 @@ def _content(rng: random.Random) -> dict:
         "n_wounded": rng.choice([None, -99, 0, 2, 2**31 - 1]),
         "success": rng.choice([None, 0, 1]),
         "guncertain1": rng.choice([None, 0, 1]),
-        "prop_value": rng.choice([None, *map(Decimal, ["-99", "0", "0.01", "7.5", "9" * 16 + ".99"])]),
+        "prop_value": rng.choice(AMOUNTS),
     }
     for codes in CODE_LISTS:
         for position, slot in enumerate(codes.slots):
@@ -165,14 +168,15 @@ def _changes(rng: random.Random, reports: list[dict]) -> list[dict]:
         if rng.random() < 0.25:
             changes.append({**header, "change_type": "delete"})
         else:
-            new_names = rng.choice([{}, {}, {"city": f"New {change_id % 7}"}, {"group_name": "New"}])
-            changes.append({**rng.choice(reports), **new_names, **header})
+            names = rng.choice([{}, {}, {"city": f"New {change_id % 7}"}, {"group_name": "New"}])
+            changes.append({**rng.choice(reports), **names, **header})
     return changes + rng.choices(changes, k=30)
 
 
 def _deliveries(rng: random.Random, reports: list[dict]) -> list[dict]:
     def records(count):
-        fresh = [{**_content(rng), "src_row_id": rng.choice([None, *range(40)])} for _ in range(count)]
+        ids = [None, *range(40)]
+        fresh = [{**_content(rng), "src_row_id": rng.choice(ids)} for _ in range(count)]
         return fresh + fresh[:3] + rng.sample(reports, 5)
 
     broken = [report(1, n_kills="20+"), report(2, prop_value="$4,000"), report(3, year="9" * 11)]
@@ -194,10 +198,9 @@ def _selections(rng: random.Random) -> list[dict]:
     pools = {name: LABELS for name in list(SELECTION_TYPES)[1:]}
     pools |= dict.fromkeys(["states", "cities", "group_names"], NAMES)
     pools["years"] = [None, 1969, 1970, 2020, 2021, 2022]
-    return [
-        {
-            "selection_id": selection_id,
-            **{n: rng.choices(p, k=rng.randrange(4)) for n, p in pools.items() if rng.random() < 0.2},
-        }
-        for selection_id in rng.sample(range(-50, 10**6), 150)
-    ]
+
+    def lists():
+        used = (name for name in pools if rng.random() < 0.2)
+        return {name: rng.choices(pools[name], k=rng.randrange(4)) for name in used}
+
+    return [{"selection_id": n, **lists()} for n in rng.sample(range(-50, 10**6), 150)]

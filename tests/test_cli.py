@@ -11,7 +11,8 @@ def test_from_deliveries_through_corrections_to_pages(spark, warehouse, tmp_path
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     (inbox / "a.csv").write_bytes(csv_bytes([report(1, n_kills=1), report(2, n_kills=2)]))
-    write_tables(tmp_path, changes=[change(1, 2, made=0, n_kills=9)], selections=[{"selection_id": 1}])
+    correction = change(1, 2, made=0, n_kills=9)
+    write_tables(tmp_path, changes=[correction], selections=[{"selection_id": 1}])
 
     main(["export", warehouse.root, str(inbox)])
     main(["import", warehouse.root, str(inbox)])

@@ -32,7 +32,8 @@ def test_distinct_names_are_close_at_every_depth(spark, data_dir):
     found = rows(estimates.approx_distinct_cities_and_groups(spark, data_dir))
     assert {row[:3]: row[3] for row in found} == {key: len(group) for key, group in groups.items()}
     for row in found:
-        exact = [len(set(names) - {None, "Unknown"}) for names in zip(*groups[row[:3]], strict=True)]
+        columns = zip(*groups[row[:3]], strict=True)
+        exact = [len(set(names) - {None, "Unknown"}) for names in columns]
         assert row[4:] == pytest.approx(exact, rel=0.05)
 
 
@@ -72,7 +73,7 @@ def test_the_sample_has_twenty_reports_of_each_country(spark, data_dir, tmp_path
     reports = raw(data_dir, "src_row_id", "country_id", "year", "city", "n_kills")
     sizes = Counter(report[1] for report in reports)
     sample = rows(estimates.sample_reports_for_review(spark, data_dir, str(tmp_path / "sample")))
-    assert Counter(row[1] for row in sample) == {country: min(n, 20) for country, n in sizes.items()}
+    assert Counter(row[1] for row in sample) == {c: min(n, 20) for c, n in sizes.items()}
     assert len({row[:5] for row in sample} & set(reports)) == len(sample)
     assert all(row[5:] == (sizes[row[1]], sizes[row[1]] / min(sizes[row[1]], 20)) for row in sample)
     written = spark.read.csv(str(tmp_path / "sample"), header=True)

@@ -49,7 +49,8 @@ def test_whole_percent_takes_exact_halves_away_from_zero(spark):
 
     pairs = list(itertools.product([None, -29, -1, 0, 1, 5, 29], [None, -200, -8, 0, 8, 200, 999]))
     pairs.append((2**63 - 1, 2**63 - 1))
-    shares = values(frame(spark, "a bigint, b bigint", pairs), whole_percent(F.col("a"), F.col("b")))
+    numbers = frame(spark, "a bigint, b bigint", pairs)
+    shares = values(numbers, whole_percent(F.col("a"), F.col("b")))
     assert shares == [expected(*pair) for pair in pairs]
 
 

@@ -34,7 +34,7 @@ def test_a_null_safe_lookup_matches_null_keys(skewed, labels, as_if_large):
 
 
 def test_a_hot_key_is_spread_over_several_tasks(skewed, labels, as_if_large):
-    assert hot_keys(skewed, ["key"]).count() == 1
+    assert hot_keys(skewed, ["key"]).num_rows == 1
     placed = lookup(skewed, labels, ["key"]).withColumn("task", F.spark_partition_id())
     assert placed.where("key = 0").select("task").distinct().count() > 1
 

@@ -9,7 +9,7 @@ from tallystar.plans.measures import Measures
 from tallystar.plans.slicers import Slicers, selections_of
 from tallystar.plans.star import Star
 from tallystar.schema import ATTACK_TYPES, INCIDENT_COLUMNS
-from tests.comparison import rows
+from tests.comparison import physical_plan, rows
 from tests.made_up import distinct_reports
 
 # Per year: attack type, target type and deaths of each incident.
@@ -87,7 +87,8 @@ def test_a_selection_can_be_broken_down_further(spark, star):
     measures = Measures.per_selection(star, slicers, by=["calendar_year"])
     assert rows(measures.totals()) == [(1, 2002, 1, 5), (1, 2003, 1, 1)]
     visible = measures.ranking(ATTACK_TYPES).where("visible")
-    assert rows(visible, "calendar_year", "attack_type", "death_rank") == [(2002, "C", 3), (2003, "C", 3)]
+    ranks = rows(visible, "calendar_year", "attack_type", "death_rank")
+    assert ranks == [(2002, "C", 3), (2003, "C", 3)]
 
 
 def test_titles_name_a_country_only_if_it_is_the_only_one(spark, star):
@@ -99,6 +100,13 @@ def test_titles_name_a_country_only_if_it_is_the_only_one(spark, star):
     ]
 
 
+def test_years_that_no_selection_lists_are_not_read(spark, star):
+    slicers = Slicers(star, selections_of(spark, {"years": [2002, None]}, {"years": [99999]}))
+    candidates = slicers.candidates(star.incidents)
+    assert "GreaterThanOrEqual(date,2002-01-01)" in physical_plan(candidates, "formatted")
+    assert rows(slicers.select(candidates), "selection_id", "year") == [(1, 2002)] * 3
+
+
 def test_no_selections_give_no_rows(spark, star):
     assert Measures.per_selection(star, Slicers(star, selections_of(spark))).totals().count() == 0
 

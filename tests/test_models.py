@@ -57,7 +57,8 @@ def test_attack_types_are_read_from_summaries(spark, medium_dir, truth, warehous
 
 def test_death_estimates_beat_the_mean(spark, medium_dir, truth, warehouse):
     def label_of(incident):
-        return None if incident["n_kills"] is None or incident["n_kills"] < 0 else incident["n_kills"]
+        count = incident["n_kills"]
+        return None if count is None or count < 0 else count
 
     predictions = models.impute_missing_deaths(spark, medium_dir, warehouse.root)
     pairs = held_out_pairs(predictions, truth, label_of)
@@ -110,14 +111,16 @@ def test_a_summary_counts_to_its_last_word_in_any_case(spark):
         frame(spark, "summary string, label int", examples), {1: 20, 2: 21}
     )
     texts = ["unseen " * 5000 + "fire", "STRASSE", "Blast!", ""]
-    found = attack_types.predict(evidence, frame(spark, "n int, summary string", enumerate(texts)), "n")
+    summaries = frame(spark, "n int, summary string", enumerate(texts))
+    found = attack_types.predict(evidence, summaries, "n")
     assert rows(found) == [(0, 1), (1, 1), (2, 2), (3, 2)]
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
 def test_centres_are_tight_and_own_their_nearest_points(spark, request, tables):
     data_dir, by_region = request.getfixturevalue(tables), defaultdict(list)
-    for region, a, b in rows(defined("clean_incidents", data_dir), "region_id", "latitude", "longitude"):
+    incidents = defined("clean_incidents", data_dir)
+    for region, a, b in rows(incidents, "region_id", "latitude", "longitude"):
         if a is not None and b is not None and abs(a) <= 90 and abs(b) <= 180:
             by_region[region].append((a, b))
     points = np.concatenate(list(by_region.values()))
@@ -127,7 +130,8 @@ def test_centres_are_tight_and_own_their_nearest_points(spark, request, tables):
     assert len(centres) <= 40
     assert np.bincount(distances.argmin(axis=1)).tolist() == centres[:, 3].tolist()
     assert centres[:, 4].sum() == pytest.approx(distances.min(axis=1).sum())
-    assert centres[:, 4].sum() <= sum(np.var(p, axis=0).sum() * len(p) for p in by_region.values()) / 2
+    within_regions = sum(np.var(p, axis=0).sum() * len(p) for p in by_region.values())
+    assert centres[:, 4].sum() <= within_regions / 2
 
 
 def test_the_forecast_beats_repeating_last_year(spark, medium_dir, truth):
@@ -153,12 +157,17 @@ def test_the_forecast_follows_trend_and_season_but_not_the_future(spark):
 
     found = forecast.forecast_regions(incidents(2021)).predictions
     assert all(row.forecast == pytest.approx(row.actual, rel=0.02) for row in found.collect())
-    assert_same(forecast.forecast_regions(incidents(2020)).predictions.drop("actual"), found.drop("actual"))
+    blind = forecast.forecast_regions(incidents(2020)).predictions
+    assert_same(blind.drop("actual"), found.drop("actual"))
 
 
 @pytest.mark.parametrize(
     "job",
-    [models.cluster_incident_locations, models.forecast_region_incidents, models.resolve_name_variants],
+    [
+        models.cluster_incident_locations,
+        models.forecast_region_incidents,
+        models.resolve_name_variants,
+    ],
 )
 def test_no_incidents_give_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).count() == 0
@@ -191,4 +200,5 @@ def test_variants_join_their_name_but_lookalikes_do_not(spark):
     assert dict(rows(variants, "name", "relation")) == {name: c[2] for name, c in cities.items()}
     merged = variants.where("relation != 'canonical'")
     assert set(rows(merged, "canonical_name", "n_merged")) == {("Port Zéval", 47)}
-    assert names.with_canonical_names(incidents, variants).where("city = 'Port Zéval'").count() == 47
+    renamed = names.with_canonical_names(incidents, variants)
+    assert renamed.where("city = 'Port Zéval'").count() == 47

@@ -26,8 +26,10 @@ def test_a_report_reads_and_shuffles_only_what_it_needs(spark, small_dir):
     assert shuffled and not any("summary" in columns for columns in shuffled)
 
 
-def test_the_wide_rows_of_the_working_table_are_shuffled_once(spark, small_dir, as_if_large):
-    plan = physical_plan(cleaning.working_table(read_reports(spark, small_dir)), "formatted")
+@pytest.mark.parametrize("unique_ids", [False, True])
+def test_wide_rows_are_shuffled_once(spark, small_dir, as_if_large, unique_ids):
+    incidents = cleaning.working_table(read_reports(spark, small_dir), unique_ids)
+    plan = physical_plan(incidents, "formatted")
     assert sum("summary" in columns for columns in re.findall(r"\) Exchange\nInput.*", plan)) == 1
     assert "SinglePartition" not in plan
 

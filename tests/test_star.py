@@ -32,7 +32,8 @@ def test_duplicates_are_found_after_date_repair_but_before_other_rules(spark):
 
 def test_damage_is_clamped_and_recoded(spark):
     amounts = [Decimal(-99), Decimal(5), None]
-    reports = distinct_reports(spark, *({"prop_value": a, "prop_dam_extent": MINOR} for a in amounts))
+    damages = ({"prop_value": amount, "prop_dam_extent": MINOR} for amount in amounts)
+    reports = distinct_reports(spark, *damages)
     cleaned = rows(cleaning.clean_reports(reports), "prop_value", "prop_dam_extent_id")
     assert cleaned == [(None, 3), (0, 3), (5, 3)]
 
@@ -44,7 +45,8 @@ def test_incidents_are_numbered_by_date_with_undated_ones_first(spark):
 
 
 def test_reports_that_share_an_id_give_the_same_table_in_any_order(spark):
-    reports = [report(1, motive="b"), report(1, motive="a"), report(1, city="X"), report(None, day=9)]
+    reports = [report(1, motive="b"), report(1, motive="a"), report(1, city="X")]
+    reports.append(report(None, day=9))
     forwards, backwards = (
         rows(cleaning.working_table(spark.createDataFrame(table(ordered))))
         for ordered in (reports, reports[::-1])
@@ -64,7 +66,8 @@ def test_place_ids_leave_gaps_and_country_ranks_are_shared(spark):
     places = zip(["a", "a", "a", "b", "c", "c", None], [1, 1, 1, 2, 2, 2, 3], strict=True)
     star = star_from(spark, *({"state": state, "country_id": n} for state, n in places))
     assert rows(star["dim_states"]) == [(1, "a"), (4, "b"), (5, "c")]
-    assert rows(star["dim_countries"], "country_id", "rank_terror_attacks") == [(1, 1), (2, 1), (3, 3)]
+    ranks = rows(star["dim_countries"], "country_id", "rank_terror_attacks")
+    assert ranks == [(1, 1), (2, 1), (3, 3)]
 
 
 def test_only_known_groups_have_a_prevalent_country(spark):
@@ -107,6 +110,7 @@ def test_a_country_card_needs_details_and_hides_them_if_nobody_died(spark):
 
 def test_a_campaign_ends_only_after_more_than_thirty_days(spark):
     dates = [(1, 1), (1, 31), (3, 3), (3, 3)]
-    reports = distinct_reports(spark, *({"group_name": "G", "month": m, "day": d} for m, d in dates))
+    strikes = ({"group_name": "G", "month": month, "day": day} for month, day in dates)
+    reports = distinct_reports(spark, *strikes)
     spells = rows(patterns.campaigns(cleaning.clean_reports(reports)), "first_date", "n_incidents")
     assert spells == [(datetime.date(2001, 1, 1), 2), (datetime.date(2001, 3, 3), 2)]

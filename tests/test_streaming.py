@@ -113,7 +113,8 @@ def test_a_closed_day_never_changes_and_the_state_stays_small(warehouse):
     assert rows(warehouse.read(changes.CLOSED_DAYS)) == [(day(1), 2, 1)]
 
     query = feed.send([first, change(4, 1, made=3, arrived=100)])
-    assert rows(changes.daily_counts(warehouse)) == [(day(1), True, 2, 1, 1), (day(3), True, 1, 0, 0)]
+    days = rows(changes.daily_counts(warehouse))
+    assert days == [(day(1), True, 2, 1, 1), (day(3), True, 1, 0, 0)]
     assert all(operator.numRowsTotal <= 2 for operator in query.lastProgress.stateOperators)
 
 

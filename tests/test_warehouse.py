@@ -29,7 +29,7 @@ def test_a_taken_name_is_refused(spark, warehouse):
 
 def test_a_failed_transaction_changes_no_table(spark, warehouse):
     warehouse.publish({"a": spark.range(1), "b": spark.range(2)})
-    failing = spark.range(0, 9, numPartitions=3).selectExpr("if(id < 8, id, raise_error('lost')) id")
+    failing = spark.range(0, 9, 1, 3).selectExpr("if(id < 8, id, raise_error('lost')) id")
     with pytest.raises(PySparkException), warehouse.transaction() as transaction:
         transaction.replace("a", spark.range(5))
         transaction.replace("b", failing)
@@ -65,7 +65,7 @@ def test_writers_clash_only_over_the_same_table(spark, warehouse):
         transaction.append("a", spark.range(1))
         other.replace("a", spark.range(3))
     warehouse.create_views()
-    assert rows(spark.sql("SELECT (SELECT count(*) FROM a), (SELECT count(*) FROM b) n")) == [(3, 2)]
+    assert [spark.sql(f"SELECT * FROM {name}").count() for name in "ab"] == [3, 2]
 
 
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):

@@ -32,6 +32,11 @@ def real_date(year: str, month: str, day: str) -> Column:
     return F.make_date(F.when(is_real_date(year, month, day), F.col(year)), month, day)
 
 
+def utc_day(moment: Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / 86_400).cast("int"))
+
+
 def calendar_year(date: str = "date") -> Column:
     """The year of a date that the calendar lists, else null: a calendar lookup without a join."""
     return F.when(F.col(date).between(CALENDAR_START, CALENDAR_END), F.year(date))

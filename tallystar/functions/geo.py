@@ -40,3 +40,12 @@ def position_in_space() -> list[Column]:
 def chord_km(surface_km: float) -> float:
     """The straight-line distance between two places that lie ``surface_km`` apart."""
     return 2 * EARTH_RADIUS_KM * math.sin(surface_km / (2 * EARTH_RADIUS_KM))
+
+
+def distance_km(latitude: str, longitude: str, other_latitude: str, other_longitude: str) -> Column:
+    """The distance between two coordinates along the Earth's surface."""
+    north = F.sin((F.radians(latitude) - F.radians(other_latitude)) / 2)
+    east = F.sin((F.radians(longitude) - F.radians(other_longitude)) / 2)
+    shrink = F.cos(F.radians(latitude)) * F.cos(F.radians(other_latitude))
+    half_chord = F.sqrt(north * north + shrink * east * east)
+    return F.asin(F.when(half_chord > 1, 1.0).otherwise(half_chord)) * (2 * EARTH_RADIUS_KM)

@@ -9,13 +9,15 @@ that it would share with any spelling one edit away, and each pattern nominates
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallystar.functions.incidents import is_known
+from tallystar.functions.incidents import is_known, totals
 from tallystar.operators.groups import first_per_group
 from tallystar.operators.joins import lookup
+from tallystar.operators.ordering import number_rows
 from tallystar.sources.scratch import materialize
 
 # Each name column, with the columns that make up the area in which its variants must meet.
@@ -36,16 +38,18 @@ _PATTERNS_AT_I = """
 """
 
 
-def name_variants(incidents: DataFrame, min_ratio: float = 4.0) -> DataFrame:
+def name_variants(
+    incidents: DataFrame, kinds: Sequence[str] = tuple(AREAS), min_ratio: float = 4.0
+) -> DataFrame:
     """One row per ``kind`` (the name's column) and known ``name``, with its ``canonical_name``.
 
     ``relation`` is ``canonical``, ``restyled`` or ``misspelt``. ``n_incidents`` counts the name as
     written and ``n_merged`` all names with that canonical name. A typo's target must be at least
     ``min_ratio`` times as common as the typo.
     """
-    kinds = ", ".join(f"'{k}', {k}, xxhash64({', '.join(area)})" for k, area in AREAS.items())
+    triples = ", ".join(f"'{kind}', {kind}, xxhash64({', '.join(AREAS[kind])})" for kind in kinds)
     uses = (
-        incidents.selectExpr(f"stack({len(AREAS)}, {kinds}) AS (kind, name, area)")
+        incidents.selectExpr(f"stack({len(kinds)}, {triples}) AS (kind, name, area)")
         .where(is_known("name"))
         .groupBy("kind", "name", "area")
         .count()
@@ -86,6 +90,20 @@ def with_canonical_names(rows: DataFrame, variants: DataFrame) -> DataFrame:
     return rows
 
 
+def merged_group_ranks(incidents: DataFrame) -> DataFrame:
+    """The known groups with their variants merged, numbered by incidents.
+
+    ``n_from_variants`` counts the incidents that a group gains by the merge.
+    """
+    written = incidents.where(is_known("group_name")).withColumn("written", F.col("group_name"))
+    merged = with_canonical_names(written, name_variants(incidents, ["group_name"]))
+    groups = merged.groupBy("group_name").agg(
+        *totals(), F.count_if(F.col("written") != F.col("group_name")).alias("n_from_variants")
+    )
+    ranked = number_rows(groups, [F.desc("n_incidents"), "group_name"], "position")
+    return ranked.select("position", *groups.columns)
+
+
 def _spelling(name: str) -> Column:
     """A name in lower case without accents, with single spaces between its words."""
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import functools
 import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.operators.joins import fits_broadcast, hot_keys, lookup
+from tallystar.operators.joins import hot_keys, lookup
 from tallystar.sources.scratch import materialize
 
 
@@ -98,7 +99,7 @@ def bipartite_page_rank(
 
 
 def _transition_table(edges: DataFrame, left: Sequence[str], right: Sequence[str], weight: str):
-    """The left nodes, the edges as shares of their ends' weight, and each side's hubs.
+    """The left nodes, the edges as shares of their ends' weight, and a hub finder per side.
 
     Nodes get numeric ids here, so that the passes shuffle no names.
     """
@@ -112,10 +113,7 @@ def _transition_table(edges: DataFrame, left: Sequence[str], right: Sequence[str
         links = lookup(links, nodes[side].drop("n_neighbours"), keys, "inner")
         links = links.withColumn(share, F.col(weight) / F.col("total")).drop("total")
     links = materialize(links.select("left", "right", "outward", "inward"), "links")
-    hot = {
-        side: None if fits_broadcast(table) else hot_keys(links, [side])
-        for side, table in nodes.items()
-    }
+    hot = {side: functools.cache(functools.partial(hot_keys, links, [side])) for side in nodes}
     return nodes["left"], links, hot
 
 

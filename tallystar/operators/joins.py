@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,9 +14,6 @@ from tallystar.sources.scratch import materialize
 BROADCAST_LIMIT_SETTING = "spark.tallystar.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 32 << 20
 
-# What ``hot_keys`` would find in rows whose keys are known to be unique.
-NO_HOT_KEYS = pa.table({})
-
 
 def lookup(
     rows: DataFrame,
@@ -25,27 +22,27 @@ def lookup(
     how: str = "left",
     *,
     null_safe: bool = False,
-    hot: pa.Table | None = None,
+    hot: Callable[[], pa.Table] | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``table`` that has few rows per key.
 
     The table is broadcast if its size is within ``spark.tallystar.maxBroadcastBytes``. Otherwise
     both sides are shuffled, and the rows of each hot key are spread over several tasks. Callers
-    that join the same rows repeatedly can pass their ``hot_keys`` to have them counted only once.
+    that have a cheaper way to the rows' ``hot_keys`` pass it as ``hot``; it is called if needed.
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
     join = join_null_safe if null_safe else DataFrame.join
-    if not fits_broadcast(table) and not _is_stored(table):
-        # Estimates for joins and aggregates are far too high; written files show the true size.
-        table = materialize(table, "lookup")
     if fits_broadcast(table):
         return join(rows, F.broadcast(table), list(keys), how)
+    if not _is_stored(table):
+        # Estimates for joins and aggregates are far too high; written files show the true size.
+        return lookup(rows, materialize(table, "lookup"), keys, how, null_safe=null_safe, hot=hot)
 
-    hot = hot_keys(rows, keys) if hot is None else hot
-    if not hot.num_rows:
+    found = hot() if hot else hot_keys(rows, keys)
+    if not found.num_rows:
         return join(rows, table, list(keys), how)
 
-    spread = F.broadcast(rows.sparkSession.createDataFrame(hot))
+    spread = F.broadcast(rows.sparkSession.createDataFrame(found))
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     salts = F.coalesce("_salts", F.lit(1))
 
@@ -71,6 +68,11 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> pa.Table:
     return spread.where(F.col("_salts") > 1).toArrow()
 
 
+def no_hot_keys() -> pa.Table:
+    """What ``hot_keys`` would find in rows whose keys are known to be unique."""
+    return pa.table({})
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the plan's size, which Spark derives from the files it reads, allows a broadcast."""
     limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
@@ -82,7 +84,7 @@ def star_join(fact: DataFrame, dimensions: Mapping[str, DataFrame], how: str = "
     joined = fact
     for key, dimension in dimensions.items():
         # Hot keys are counted on the bare fact, so that earlier joins need not run for it.
-        hot = None if fits_broadcast(dimension) else hot_keys(fact, [key])
+        hot = functools.partial(hot_keys, fact, [key])
         joined = lookup(joined, dimension, [key], how, hot=hot)
     return joined
 

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystar.functions.fingerprints import fingerprint
+from tallystar.functions.geo import distance_km, on_the_map
 from tallystar.functions.incidents import totals
 from tallystar.operators import quality
-from tallystar.operators.groups import mark_repeats
+from tallystar.operators.groups import first_per_group, mark_repeats
+from tallystar.operators.joins import lookup
 from tallystar.operators.slots import null_repeated_slots
 from tallystar.plans.dimensions import code_uses
 from tallystar.plans.reports import compare_totals, country_year_totals
@@ -119,6 +121,32 @@ def shared_place_names(incidents: DataFrame) -> DataFrame:
     )
 
 
+def doubtful_coordinates(incidents: DataFrame, max_km: float = 100.0) -> DataFrame:
+    """Incidents that a map would miss or misplace, with their town's usual position as a fix.
+
+    A town is a city name within a country and state. Its usual position is the one that most of
+    its incidents give. ``problem`` is ``missing``, ``out_of_range``, ``zero`` or ``far_from_town``.
+    """
+    town, position = ["country_id", "state", "city"], ["latitude", "longitude"]
+    unusable = (
+        F.when(F.expr("latitude IS NULL OR longitude IS NULL"), "missing")
+        .when(~on_the_map(), "out_of_range")
+        .when(F.expr("latitude = 0 AND longitude = 0"), "zero")
+    )
+    sightings = incidents.dropna(subset=town).where(unusable.isNull())
+    counted = sightings.groupBy(*town, *position).count()
+    usual = first_per_group(counted, town, [F.desc("count"), *position]).selectExpr(
+        *town, "latitude AS town_latitude", "longitude AS town_longitude"
+    )
+    is_far = distance_km(*position, "town_latitude", "town_longitude") > max_km
+    problem = F.coalesce(unusable, F.when(is_far, "far_from_town")).alias("problem")
+    return (
+        lookup(incidents, usual, town)
+        .select("src_row_id", problem, *position, "town_latitude", "town_longitude")
+        .where(F.col("problem").isNotNull())
+    )
+
+
 def report_profile(reports: DataFrame) -> DataFrame:
     """Gaps, variety and the reporters' stand-ins for "not known" in every raw column."""
     placeholders = {

@@ -16,7 +16,7 @@ from tallystar.functions.fingerprints import fingerprint
 from tallystar.functions.incidents import is_located
 from tallystar.operators import cleaning as rules
 from tallystar.operators.groups import first_per_group, mark_repeats
-from tallystar.operators.joins import NO_HOT_KEYS, lookup
+from tallystar.operators.joins import lookup, no_hot_keys
 from tallystar.operators.ordering import number_rows
 from tallystar.schema import DUPLICATE_KEY, EXTENT_CODES, INCIDENT_COLUMNS, SIDE_COLUMNS, UNKNOWN
 
@@ -120,7 +120,7 @@ def incidents_by_row_id(reports: DataFrame, ids: DataFrame) -> DataFrame:
     skip the pages of other years.
     """
     ids, usable = ids.select(*INCIDENT_ORDER, "incident_id"), usable_reports(reports)
-    numbered = lookup(usable, ids, INCIDENT_ORDER, "inner", null_safe=True, hot=NO_HOT_KEYS)
+    numbered = lookup(usable, ids, INCIDENT_ORDER, "inner", null_safe=True, hot=no_hot_keys)
     return _tidy(numbered).select(*INCIDENT_COLUMNS)
 
 

@@ -59,6 +59,12 @@ def check_shared_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.shared_place_names(incidents_of(spark, data_dir))
 
 
+def check_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find incidents whose coordinates are unusable or far from their town, and suggest better."""
+    columns = ("src_row_id", "country_id", "state", "city", "latitude", "longitude")
+    return checks.doubtful_coordinates(star_of(spark, data_dir, *columns).incidents)
+
+
 def reconcile_dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the dashboard's yearly figures with totals taken straight from the working table."""
     star = star_of(spark, data_dir, "country_id", "date", "year", "n_kills")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallystar.models import attack_types, attribution, deaths, forecast, locations, names
 from tallystar.models.holdout import Outcome
-from tallystar.queries.inputs import incidents_of, open_warehouse
+from tallystar.queries.inputs import incidents_of, open_warehouse, star_of
 from tallystar.sources.warehouse import Warehouse
 
 _LOG = logging.getLogger(__name__)
@@ -64,6 +64,12 @@ def resolve_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.name_variants(incidents_of(spark, data_dir))
 
 
+def rank_merged_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total and rank the known groups once the variants of their names are merged."""
+    star = star_of(spark, data_dir, "group_name", "country_id", "n_kills")
+    return names.merged_group_ranks(star.incidents)
+
+
 def _train(
     learn: Callable[[DataFrame, str], Outcome],
     incidents: DataFrame,

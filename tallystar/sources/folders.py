@@ -12,7 +12,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark._jvm
-        self._new_path = self._jvm.org.apache.hadoop.fs.Path
+        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -45,11 +45,10 @@ class Folder:
             raise FileExistsError(self._child(name).toString())
 
     def create_temporary(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
-        if self._fs.exists(self._path):
-            raise FileExistsError(self._path.toString())
-        self._fs.mkdirs(self._path)
-        self._fs.deleteOnExit(self._path)
+        """If the folder is missing, create it and have it removed when the application ends."""
+        if not self._fs.exists(self._path):
+            self._fs.mkdirs(self._path)
+            self._fs.deleteOnExit(self._path)
 
     def _child(self, name: str):
         return self._new_path(self._path, name)

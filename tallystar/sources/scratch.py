@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 import posixpath
 import tempfile
 import uuid
@@ -11,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.sources.folders import Folder
 
+# Made by this process inside the checkpoint folder, and removed again when it ends.
+_OWN_FOLDER = f"tallystar-{uuid.uuid4().hex}"
+
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once and return them as a scan of Parquet files in scratch space.
@@ -25,7 +27,8 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in shared storage that lasts as long as the application."""
-    own_folder = _own_folder(spark, _checkpoint_folder(spark))
+    own_folder = posixpath.join(_checkpoint_folder(spark), _OWN_FOLDER)
+    Folder(spark, own_folder).create_temporary()
     return posixpath.join(own_folder, f"{purpose}-{uuid.uuid4().hex}")
 
 
@@ -38,10 +41,3 @@ def _checkpoint_folder(spark: SparkSession) -> str:
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tallystar-"))
     return context.getCheckpointDir()
-
-
-@functools.cache
-def _own_folder(spark: SparkSession, parent: str) -> str:
-    path = posixpath.join(parent, f"tallystar-{uuid.uuid4().hex}")
-    Folder(spark, path).create_temporary()
-    return path

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallystar.functions.dates import utc_day
 from tallystar.functions.incidents import is_delete
 from tallystar.operators.cleaning import null_placeholders
 from tallystar.operators.joins import star_join
@@ -114,9 +115,9 @@ def close_days(
         thin_out(timed, "change_id")
         .withWatermark("received_at", max_disorder)
         .dropDuplicates(["change_id", "received_at"])
-        .groupBy(F.window("received_at", "1 day"), _utc_day(F.col("changed_at")).alias("day"))
+        .groupBy(F.window("received_at", "1 day"), utc_day(F.col("changed_at")).alias("day"))
         .agg(*_change_counts(), F.max("received_at").alias("last_received_at"))
-        .withColumn("arrival_day", _utc_day(F.col("window.start")))
+        .withColumn("arrival_day", utc_day(F.col("window.start")))
         .drop("window")
     )
     ledger = _arrival_table(warehouse)
@@ -125,7 +126,7 @@ def close_days(
         ledger.upsert(batch, batch_id)
         counts, deadline = ledger.read(), F.date_add("day", wait_days)
         watermark = F.max("last_received_at") - F.expr(f"INTERVAL {max_disorder}")
-        due = counts.where(deadline < counts.agg(_utc_day(watermark)).scalar())
+        due = counts.where(deadline < counts.agg(utc_day(watermark)).scalar())
         in_time = (F.col("arrival_day") <= deadline).cast("int")
         final = due.groupBy("day").agg(
             *(F.sum(in_time * F.col(count)).alias(count) for count in ("n_changes", "n_deletes"))
@@ -165,8 +166,3 @@ def _arrival_table(warehouse: Warehouse) -> sinks.KeyedTable:
 
 def _change_counts() -> list[Column]:
     return [F.count("*").alias("n_changes"), F.count_if(is_delete()).alias("n_deletes")]
-
-
-def _utc_day(moment: Column) -> Column:
-    """The UTC date of a timestamp, whatever the session's time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / 86_400).cast("int"))

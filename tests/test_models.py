@@ -202,3 +202,10 @@ def test_variants_join_their_name_but_lookalikes_do_not(spark):
     assert set(rows(merged, "canonical_name", "n_merged")) == {("Port Zéval", 47)}
     renamed = names.with_canonical_names(incidents, variants)
     assert renamed.where("city = 'Port Zéval'").count() == 47
+
+
+def test_merging_variants_can_change_the_order_of_groups(spark):
+    written = ["Heron Band"] * 4 + ["heron band ", "Hron Band"] + ["Quill Wing"] * 5 + ["Unknown"]
+    incidents = frame(spark, "group_name string", zip(written))
+    ranks = names.merged_group_ranks(incidents.selectExpr("*", "1 AS country_id", "2 AS n_kills"))
+    assert rows(ranks) == [(1, "Heron Band", 6, 12, 2), (2, "Quill Wing", 5, 10, 0)]

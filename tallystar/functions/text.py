@@ -6,17 +6,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def caption(*parts: str | Column) -> Column:
-    """Join fixed texts and columns. A null adds nothing, so the result is never null."""
-    pieces = (F.lit(part) if isinstance(part, str) else part.cast("string") for part in parts)
+def caption(template: str, *values: Column) -> Column:
+    """Fill each ``{}`` of a template. A null adds nothing, so the result is never null."""
+    first, *rest = template.split("{}")
+    pieces = [F.lit(first)]
+    for value, text in zip(values, rest, strict=True):
+        pieces += [value.cast("string"), F.lit(text)]
     return F.concat_ws("", *pieces)
 
 
 def short_date(date: Column) -> Column:
     """A date as month/day/year without padding, such as ``3/7/1998``."""
-    return F.when(
-        date.isNotNull(), caption(F.month(date), "/", F.dayofmonth(date), "/", F.year(date))
-    )
+    parts = (F.month(date), F.dayofmonth(date), F.year(date))
+    return F.when(date.isNotNull(), caption("{}/{}/{}", *parts))
 
 
 def whole_percent(part: Column, total: Column) -> Column:

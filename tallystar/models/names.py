@@ -8,9 +8,9 @@ that it would share with any spelling one edit away, and each pattern nominates
 
 from __future__ import annotations
 
-import unicodedata
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -108,9 +108,9 @@ def _spelling(name: str) -> Column:
     """A name in lower case without accents, with single spaces between its words."""
 
     # Spark has no built-in for Unicode normalisation. This runs on distinct names only.
-    @F.udf("string", useArrow=True)
-    def decomposed(text):
-        return unicodedata.normalize("NFKD", text).casefold()
+    @F.pandas_udf("string")
+    def decomposed(texts: pd.Series) -> pd.Series:
+        return texts.str.normalize("NFKD").str.casefold()
 
     unaccented = F.regexp_replace(decomposed(name), r"\p{InCombiningDiacriticalMarks}", "")
     return F.trim(F.regexp_replace(unaccented, r"[^\p{L}\p{M}\p{N}]+", " "))

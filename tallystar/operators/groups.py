@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallystar.operators.joins import lookup
+from tallystar.operators.joins import hot_keys, lookup
 from tallystar.sources.scratch import materialize
 
 
@@ -40,10 +40,8 @@ def mark_repeats(rows: DataFrame, key: str, row_id: str) -> DataFrame:
 
     Both are null for a row whose key is null or occurs only once.
     """
-    repeated = (
-        rows.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.min(row_id).alias("first_id"), F.count("*").alias("n_same_key"))
-        .where(F.col("n_same_key") > 1)
+    counted = rows.groupBy(key).agg(
+        F.min(row_id).alias("first_id"), F.count("*").alias("n_same_key")
     )
-    return lookup(rows, materialize(repeated, "repeated-keys"), [key])
+    repeated = materialize(counted.where("n_same_key > 1"), "repeated-keys")
+    return lookup(rows, repeated, [key], hot=lambda: hot_keys(repeated, [key], "n_same_key"))

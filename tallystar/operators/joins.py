@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.sources.scratch import materialize
+from tallystar.sources.sizes import estimated_bytes, is_stored, shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.tallystar.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 32 << 20
@@ -34,7 +35,7 @@ def lookup(
     join = join_null_safe if null_safe else DataFrame.join
     if fits_broadcast(table):
         return join(rows, F.broadcast(table), list(keys), how)
-    if not _is_stored(table):
+    if not is_stored(table):
         # Estimates for joins and aggregates are far too high; written files show the true size.
         return lookup(rows, materialize(table, "lookup"), keys, how, null_safe=null_safe, hot=hot)
 
@@ -56,13 +57,15 @@ def lookup(
     return join(left, right, [*keys, "_salt"], how).drop("_salt")
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> pa.Table:
+def hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> pa.Table:
     """The keys that would overfill a shuffle partition, and over how many to spread each.
 
     There cannot be more such keys than shuffle partitions, so they are safe to collect.
+    If ``rows`` are aggregates, ``weight`` names the number of rows that each stands for.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
+    partitions = shuffle_partitions(rows.sparkSession)
+    count = F.sum(weight) if weight else F.count("*")
+    counts = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).agg(count.alias("count"))
     fair_share = counts.agg(F.sum("count") / partitions).scalar()
     spread = counts.select("_key_hash", F.ceil(F.col("count") / fair_share).alias("_salts"))
     return spread.where(F.col("_salts") > 1).toArrow()
@@ -74,9 +77,9 @@ def no_hot_keys() -> pa.Table:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the plan's size, which Spark derives from the files it reads, allows a broadcast."""
+    """Whether a table is known to be within the size limit for broadcasts."""
     limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    return int(str(_plan(table).stats().sizeInBytes())) <= int(limit)
+    return estimated_bytes(table) <= int(limit)
 
 
 def star_join(fact: DataFrame, dimensions: Mapping[str, DataFrame], how: str = "left") -> DataFrame:
@@ -102,12 +105,3 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of several frames that have the same columns."""
     return functools.reduce(DataFrame.unionByName, frames)
-
-
-def _is_stored(table: DataFrame) -> bool:
-    plan = _plan(table)
-    return (plan.child() if plan.nodeName() == "Project" else plan).children().isEmpty()
-
-
-def _plan(table: DataFrame):
-    return table._jdf.queryExecution().optimizedPlan()

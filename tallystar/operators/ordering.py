@@ -11,9 +11,10 @@ from __future__ import annotations
 import itertools
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallystar.functions.windows import sum_before
 from tallystar.operators.joins import join_null_safe, lookup
 from tallystar.sources.scratch import materialize
 
@@ -25,10 +26,17 @@ _OFFSET_BITS = 33
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[str | Column], name: str, start: int = 1
+    rows: DataFrame,
+    order: Sequence[str | Column],
+    name: str,
+    start: int = 1,
+    ranges: int | None = None,
 ) -> DataFrame:
-    """Number all rows without gaps in the given order, beginning at ``start``."""
-    ranged = _sorted_ranges(rows, order)
+    """Number all rows without gaps in the given order, beginning at ``start``.
+
+    Unless the number of ``ranges`` is given, Spark merges small ones by their compressed size.
+    """
+    ranged = _sorted_ranges(rows, order, ranges)
     number = _of_own_range(_totals_before_ranges(ranged, F.lit(1))) + F.col(_OFFSET) + start
     return ranged.withColumn(name, number).drop(_RANGE, _OFFSET)
 
@@ -39,7 +47,7 @@ def preceding_total(
     """Add the sum of an integer ``weight`` over all rows that come earlier in the given order."""
     ranged = _sorted_ranges(rows, order)
     carried = _totals_before_ranges(ranged, F.col(weight))
-    within_range = _sum_before(weight, Window.partitionBy(_RANGE).orderBy(_OFFSET))
+    within_range = sum_before(weight, Window.partitionBy(_RANGE).orderBy(_OFFSET))
     return (
         ranged.repartitionById(len(carried), _RANGE)
         .withColumn(name, _of_own_range(carried) + within_range)
@@ -59,7 +67,7 @@ def sequence_within(
         .agg(F.count("*").alias("_rows"), F.min_by(lead, _OFFSET).alias("_first"))
         .select(
             *piece,
-            _sum_before("_rows", pieces_of_group).alias("_earlier"),
+            sum_before("_rows", pieces_of_group).alias("_earlier"),
             F.lead("_first").over(pieces_of_group).alias("_following"),
         )
         .where((F.col("_earlier") > 0) | F.col("_following").isNotNull())
@@ -88,11 +96,11 @@ def lower_median(counts: DataFrame, keys: Sequence[str], value: str, weight: str
     middle_pieces = (
         ranged.groupBy(*piece)
         .agg(F.sum(weight).alias(weight))
-        .withColumn("_middle", middle - _sum_before(weight, group.orderBy(_RANGE)))
+        .withColumn("_middle", middle - sum_before(weight, group.orderBy(_RANGE)))
         .where(holds_middle)
         .drop(weight)
     )
-    passed = _sum_before(weight, Window.partitionBy(*piece).orderBy(_OFFSET))
+    passed = sum_before(weight, Window.partitionBy(*piece).orderBy(_OFFSET))
     return (
         join_null_safe(ranged, middle_pieces, piece, "inner")
         .withColumn("_middle", F.col("_middle") - passed)
@@ -107,19 +115,22 @@ def rank_descending(rows: DataFrame, keys: Sequence[str], value: str, name: str)
     Only a group's distinct values pass through a window, which suits counts: they take few
     distinct values however many rows there are.
     """
-    greater = _sum_before("count", Window.partitionBy(*keys).orderBy(F.desc_nulls_last(value)))
+    greater = sum_before("count", Window.partitionBy(*keys).orderBy(F.desc_nulls_last(value)))
     ranks = rows.groupBy(*keys, value).count().select(*keys, value, (greater + 1).alias(name))
     return lookup(rows, ranks, [*keys, value], "inner", null_safe=True)
 
 
-def _sorted_ranges(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+def _sorted_ranges(
+    rows: DataFrame, order: Sequence[str | Column], ranges: int | None = None
+) -> DataFrame:
+    cut = rows.repartitionByRange(ranges, *order) if ranges else rows.repartitionByRange(*order)
     offset = F.monotonically_increasing_id().bitwiseAND((1 << _OFFSET_BITS) - 1)
-    ranged = rows.orderBy(*order).withColumns({_RANGE: F.spark_partition_id(), _OFFSET: offset})
-    return materialize(ranged, "sorted-ranges")
+    place = {_RANGE: F.spark_partition_id(), _OFFSET: offset}
+    return materialize(cut.sortWithinPartitions(*order).withColumns(place), "sorted-ranges")
 
 
 def _totals_before_ranges(ranged: DataFrame, weight: Column) -> list[int]:
-    """Collects one number per range, so at most ``spark.sql.shuffle.partitions`` of them."""
+    """Collects just one number per range."""
     totals = dict(ranged.groupBy(_RANGE).agg(F.sum(weight)).collect())
     sizes = (totals.get(index, 0) for index in range(max(totals, default=0)))
     return list(itertools.accumulate(sizes, initial=0))
@@ -127,8 +138,3 @@ def _totals_before_ranges(ranged: DataFrame, weight: Column) -> list[int]:
 
 def _of_own_range(values: Sequence[int]) -> Column:
     return F.expr(f"array({', '.join(f'{value}L' for value in values)})[{_RANGE}]")
-
-
-def _sum_before(weight: str, window: WindowSpec) -> Column:
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.sum(weight).over(so_far) - F.col(weight)

@@ -19,6 +19,7 @@ from tallystar.operators.groups import first_per_group, mark_repeats
 from tallystar.operators.joins import lookup, no_hot_keys
 from tallystar.operators.ordering import number_rows
 from tallystar.schema import DUPLICATE_KEY, EXTENT_CODES, INCIDENT_COLUMNS, SIDE_COLUMNS, UNKNOWN
+from tallystar.sources.sizes import partitions_for
 
 # The fingerprint of a report's duplicate key. It identifies an incident across loads and builds.
 REPORT_KEY = "report_key"
@@ -97,7 +98,8 @@ def number_incidents(incidents: DataFrame, columns: Sequence[str], start: int =
     """Some ``columns`` of the incidents with an ``incident_id``, counted by date, nulls first."""
     order = [*INCIDENT_ORDER, *([REPORT_KEY] if REPORT_KEY in columns else [])]
     narrow = incidents.select(*dict.fromkeys([*order, *columns]))
-    return number_rows(narrow, order, "incident_id", start).select("incident_id", *columns)
+    numbered = number_rows(narrow, order, "incident_id", start, partitions_for(incidents))
+    return numbered.select("incident_id", *columns)
 
 
 def working_table(reports: DataFrame, unique_ids: bool = False) -> DataFrame:
@@ -116,12 +118,12 @@ def working_table(reports: DataFrame, unique_ids: bool = False) -> DataFrame:
 def incidents_by_row_id(reports: DataFrame, ids: DataFrame) -> DataFrame:
     """The whole cleaned rows of the incidents that ``ids`` lists by date and ``src_row_id``.
 
-    Joining on the date as well leaves every output file sorted by it, so that later scans can
-    skip the pages of other years.
+    They gain its other columns. Joining on the date as well leaves the files of a large table
+    sorted by it, so that later scans can skip the pages of other years.
     """
-    ids, usable = ids.select(*INCIDENT_ORDER, "incident_id"), usable_reports(reports)
+    usable = usable_reports(reports)
     numbered = lookup(usable, ids, INCIDENT_ORDER, "inner", null_safe=True, hot=no_hot_keys)
-    return _tidy(numbered).select(*INCIDENT_COLUMNS)
+    return _tidy(numbered).select(*dict.fromkeys([*INCIDENT_COLUMNS, *ids.columns]))
 
 
 def incidents_by_report_key(reports: DataFrame, ids: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from tallystar.operators.slots import null_repeated_slots, slot_rows
 from tallystar.plans.cleaning import INCIDENT_ORDER
 from tallystar.plans.dimensions import display_labels
 from tallystar.schema import ATTACK_TYPES, COUNTRIES, WEAPON_SUBTYPES, WEAPON_TYPES
+from tallystar.wording import NO_SUMMARY, NOT_APPLICABLE
 
 # The columns of the main fact table, in order.
 FACT_COLUMNS = (
@@ -54,10 +55,6 @@ FACT_COLUMNS = (
     "hostkid_outcome_id",
 )
 
-# What a country's card shows for a missing summary, and for the details if nobody died.
-NO_SUMMARY = "No Summary Available"
-NOT_APPLICABLE = "N/A"
-
 # The columns of the working table that the weapon lists and the two kinds of card are built from.
 WEAPON_COLUMNS = (*WEAPON_TYPES.slot_ids, *WEAPON_SUBTYPES.slot_ids, "weap_detail")
 GROUP_CARD_COLUMNS = ("src_row_id", "date", "city", "summary", "group_name", "n_kills")

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallystar import wording
 from tallystar.functions.text import caption, whole_percent
 from tallystar.operators.joins import join_null_safe, lookup
 from tallystar.operators.slots import null_repeated_slots, slots_in_use
@@ -186,13 +187,16 @@ def _kidnapping_pct() -> Column:
 def _leader(name: str) -> list[Column]:
     podium = F.col(name)
     share = whole_percent(podium["most_deaths"], podium["all_deaths"])
-    return [podium["first"].alias(f"top_{name}"), caption(share, "% ").alias(f"top_{name}_share")]
+    return [
+        podium["first"].alias(f"top_{name}"),
+        caption(wording.LEADER_SHARE, share).alias(f"top_{name}_share"),
+    ]
 
 
 def _top_two() -> list[Column]:
     podium = F.col("attack")
     share = whole_percent(podium["deaths_of_both"], F.col("n_deaths_any_target"))
     return [
-        caption(podium["first"], " Or ", podium["second"]).alias("top_two"),
-        caption(share, "%").alias("top_two_share"),
+        caption(wording.TOP_TWO, podium["first"], podium["second"]).alias("top_two"),
+        caption(wording.TOP_TWO_SHARE, share).alias("top_two_share"),
     ]

@@ -132,7 +132,8 @@ def deadliest_leaderboards(star: Star) -> DataFrame:
         .union(groups.selectExpr("'group'", "group_name", "date", "n_kills"))
     )
     placed = rank_descending(materialize(entries, "leaderboards"), ["board"], "n_kills", "place")
-    return placed.select("board", "place", "name", "date", "n_kills").orderBy("board", "place")
+    order = ["board", "place", "name"]
+    return placed.select(*order, "date", "n_kills").orderBy(*order)
 
 
 def country_trends(incidents: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallystar.plans import cleaning, facts, reports
+from tallystar.plans import build, facts, reports
 from tallystar.plans.dimensions import GROUP_COLUMNS
 from tallystar.plans.facts import COUNTRY_CARD_COLUMNS
 from tallystar.plans.star import MAIN_FACT
@@ -15,9 +15,7 @@ from tallystar.sources.tables import read_reports
 
 def fact_incidents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the main fact table, in which dimension keys stand for labels and place names."""
-    keys = star_of(spark, data_dir, "incident_id", *cleaning.INCIDENT_ORDER, "state", "city")
-    incidents = cleaning.incidents_by_row_id(read_reports(spark, data_dir), keys.incidents)
-    fact = facts.main_fact(incidents, keys.places())
+    fact = build.main_fact_alone(read_reports(spark, data_dir))
     return open_warehouse(spark, output_dir).replace(MAIN_FACT, fact).orderBy("incident_id")
 
 

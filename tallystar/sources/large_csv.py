@@ -1,0 +1,61 @@
+"""Cutting large CSV files into records in parallel, although quoted fields may hold line breaks.
+
+A line with an odd number of quotes either opens or closes a record that spans lines. Knowing how
+many such lines come earlier in its file is therefore enough to assign any line to its record, and
+that count adds up from one total per block of the file.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tallystar.functions.windows import sum_before
+from tallystar.sources.scratch import materialize
+
+_FLAGS = ("odd", "filled")
+
+
+def record_texts(spark: SparkSession, paths: list[str], encoding: str) -> DataFrame:
+    """``file`` and ``text`` of every record after the header. Empty lines are skipped."""
+    lines = _with_earlier_counts(_flagged_lines(spark, paths, encoding))
+    spans_lines = (F.col("odd") == 1) | (F.col("odd_before") % 2 == 1)
+    after_header = F.col("filled_before") > 0
+
+    single = lines.where(~spans_lines & (F.col("filled") == 1) & after_header)
+    in_order = F.array_sort(F.collect_list(F.struct("block", "line_number", "line")))
+    text = F.array_join(in_order["line"], "\n")
+    joined = (
+        lines.where(spans_lines)
+        .groupBy("file", F.shiftright("odd_before", 1))
+        .agg(text.alias("text"), F.every(after_header).alias("after_header"))
+        .where("after_header")
+    )
+    return single.selectExpr("file", "line AS text").unionByName(joined.select("file", "text"))
+
+
+def _flagged_lines(spark: SparkSession, paths: list[str], encoding: str) -> DataFrame:
+    """Every line with its place, and whether it is ``odd`` in quotes and ``filled``, as 0 or 1.
+
+    They are written out because two scans of a file need not cut it into the same blocks.
+    """
+    lines = spark.read.text(paths, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line_number"),
+        F.decode(F.col("value").cast("binary"), encoding).alias("line"),
+    )
+    quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
+    flags = {"odd": quotes % 2, "filled": (~F.col("line").isin("", "\r")).cast("int")}
+    return materialize(lines.withColumns(flags), "csv-lines")
+
+
+def _with_earlier_counts(lines: DataFrame) -> DataFrame:
+    """Add ``odd_before`` and ``filled_before``: how many such lines precede a line in its file."""
+    blocks_of_file = Window.partitionBy("file").orderBy("block")
+    lines_of_block = Window.partitionBy("file", "block").orderBy("line_number")
+    blocks = lines.groupBy("file", "block").agg(*(F.sum(flag).alias(flag) for flag in _FLAGS))
+    offsets = blocks.withColumns({f"{f}_before": sum_before(f, blocks_of_file) for f in _FLAGS})
+    return lines.join(offsets.drop(*_FLAGS), ["file", "block"]).withColumns(
+        {f"{f}_before": F.col(f"{f}_before") + sum_before(f, lines_of_block) for f in _FLAGS}
+    )

@@ -56,7 +56,7 @@ def test_whole_percent_takes_exact_halves_away_from_zero(spark):
 
 def test_captions_treat_null_as_empty_text(spark):
     dates = spark.createDataFrame(pa.table({"date": [datetime.date(1998, 3, 7), None]}))
-    assert values(dates, caption("On ", short_date(F.col("date")), ".")) == ["On 3/7/1998.", "On ."]
+    assert values(dates, caption("On {}.", short_date(F.col("date")))) == ["On 3/7/1998.", "On ."]
 
 
 def test_fingerprints_tell_apart_whatever_group_by_does(spark):

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from tallystar.plans import checks, cleaning, dimensions, patterns
 from tallystar.plans.star import Star
-from tallystar.schema import ATTACK_TYPES, INCIDENT_COLUMNS
+from tallystar.schema import ATTACK_TYPES, INCIDENT_COLUMNS, REPORT_TYPES, ddl
 from tests.comparison import rows
 from tests.made_up import MINOR, distinct_reports, report, table
 
@@ -44,6 +44,11 @@ def test_incidents_are_numbered_by_date_with_undated_ones_first(spark):
     assert numbered == [(1, 4), (2, 1), (3, 2), (4, 3)]
 
 
+def test_reports_of_unknown_size_can_be_numbered(spark):
+    from_python_rows = spark.createDataFrame([report(5)], ddl(REPORT_TYPES))
+    assert rows(cleaning.working_table(from_python_rows, unique_ids=True), "incident_id") == [(1,)]
+
+
 def test_reports_that_share_an_id_give_the_same_table_in_any_order(spark):
     reports = [report(1, motive="b"), report(1, motive="a"), report(1, city="X")]
     reports.append(report(None, day=9))

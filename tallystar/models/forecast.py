@@ -17,6 +17,9 @@ from tallystar.sources.scratch import materialize
 
 _DAYS_IN_MONTH = "day(last_day(make_date(year, month, 1)))"
 
+# No season is believed to be more than this many times as busy as a usual month.
+_BURST_FACTOR = 4
+
 
 def forecast_regions(incidents: DataFrame, year: int = CALENDAR_END.year) -> Outcome:
     """Forecast every month of ``year`` from the years before it, beside what happened.
@@ -26,7 +29,7 @@ def forecast_regions(incidents: DataFrame, year: int = CALENDAR_END.year) -> Out
     month = [calendar_year().alias("year"), F.month("date").alias("month")]
     monthly = incidents.groupBy("region_id", *month).count().where(F.col("year") <= year)
     months = materialize(_with_quiet_months(materialize(monthly, "months"), year), "months")
-    history = months.where(F.col("year") < year)
+    history = _without_bursts(months.where(F.col("year") < year))
 
     def count_in(wanted):
         return F.sum(F.when(F.col("year") == wanted, F.col("count")).otherwise(0))
@@ -64,6 +67,13 @@ def _with_quiet_months(monthly: DataFrame, year: int) -> DataFrame:
     )
 
 
+def _without_bursts(history: DataFrame) -> DataFrame:
+    """Count a month far above the rest of its year as usual: one event is no trend or season."""
+    usual = F.median("count").over(Window.partitionBy("region_id", "year"))
+    is_burst = F.col("count") > (usual + 2) * _BURST_FACTOR
+    return history.withColumn("count", F.when(is_burst, usual).otherwise(F.col("count")))
+
+
 def _next_rates(history: DataFrame, year: int) -> DataFrame:
     """Per region, the expected incidents per day: an autoregression on yearly changes."""
     in_order = Window.partitionBy("region_id").orderBy("year")
@@ -73,7 +83,7 @@ def _next_rates(history: DataFrame, year: int) -> DataFrame:
         .withColumn("change", F.col("rate") - F.lag("rate").over(in_order))
         .withColumn("earlier_change", F.lag("change").over(in_order))
     )
-    slope = "try_divide(sum(change * earlier_change), sum(earlier_change * earlier_change))"
+    slope = "median(try_divide(change, earlier_change))"
     persistence = years.selectExpr(f"least(greatest(coalesce({slope}, 0), -1), 1)").scalar()
     rate = F.col("rate") + persistence * F.coalesce("change", F.lit(0.0))
     latest = years.where(F.col("year") == year - 1)

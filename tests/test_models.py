@@ -161,6 +161,15 @@ def test_the_forecast_follows_trend_and_season_but_not_the_future(spark):
     assert_same(blind.drop("actual"), found.drop("actual"))
 
 
+def test_one_burst_of_incidents_does_not_derail_the_forecast(spark):
+    incidents = spark.range(1990 * 12, 2022 * 12).selectExpr(
+        "1 AS region_id",
+        "make_date(id div 12, id % 12 + 1, 5) AS date",
+        "explode(sequence(1, if(id = 2019 * 12, 20000, 50))) AS n",
+    )
+    assert forecast.forecast_regions(incidents).quality.first().mean_absolute_error < 3
+
+
 @pytest.mark.parametrize(
     "job",
     [

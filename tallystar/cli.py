@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tallystar.plans import build, ingest, maintenance, pages
 from tallystar.plans.star import Star
-from tallystar.schema import CHANGE_TYPES, SELECTION_TYPES, ddl
+from tallystar.schema import CHANGE_TYPES, REPORT_TYPES, SELECTION_TYPES, ddl
 from tallystar.session import create_session
+from tallystar.sources import csv
 from tallystar.sources.warehouse import Warehouse
 
 SHOWN_ROWS = 25
@@ -26,7 +27,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _export(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Convert a folder of CSV files into one Parquet table, replacing an earlier export."""
-    return ingest.export_csv(options.folder, warehouse).agg(F.count("*").alias("n_exported"))
+    types = csv.inferred_types(warehouse.spark, options.folder) if options.infer else REPORT_TYPES
+    return ingest.export_csv(options.folder, warehouse, types).agg(F.count("*").alias("n_exported"))
 
 
 def _import(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
@@ -76,7 +78,9 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    command("export", _export).add_argument("folder", help="the folder with the CSV files")
+    exporting = command("export", _export)
+    exporting.add_argument("folder", help="the folder with the CSV files")
+    exporting.add_argument("--infer", action="store_true", help="take the schema from the files")
     command("import", _import).add_argument("folder", help="the folder with the CSV files")
     building = command("build", _build)
     building.add_argument("--reports", help="Parquet reports to use instead of the raw table")

@@ -41,7 +41,7 @@ _PATTERNS_AT_I = """
 def name_variants(
     incidents: DataFrame, kinds: Sequence[str] = tuple(AREAS), min_ratio: float = 4.0
 ) -> DataFrame:
-    """One row per ``kind`` (the name's column) and known ``name``, with its ``canonical_name``.
+    """One row per ``kind`` (the name's column) and ``name``, with its ``canonical_name``.
 
     ``relation`` is ``canonical``, ``restyled`` or ``misspelt``. ``n_incidents`` counts the name as
     written and ``n_merged`` all names with that canonical name. A typo's target must be at least
@@ -50,7 +50,7 @@ def name_variants(
     triples = ", ".join(f"'{kind}', {kind}, xxhash64({', '.join(AREAS[kind])})" for kind in kinds)
     uses = (
         incidents.selectExpr(f"stack({len(kinds)}, {triples}) AS (kind, name, area)")
-        .where(is_known("name"))
+        .where(F.col("name").isNotNull())
         .groupBy("kind", "name", "area")
         .count()
     )
@@ -95,11 +95,10 @@ def merged_group_ranks(incidents: DataFrame) -> DataFrame:
 
     ``n_from_variants`` counts the incidents that a group gains by the merge.
     """
-    written = incidents.where(is_known("group_name")).withColumn("written", F.col("group_name"))
+    written = incidents.withColumn("written", F.col("group_name"))
     merged = with_canonical_names(written, name_variants(incidents, ["group_name"]))
-    groups = merged.groupBy("group_name").agg(
-        *totals(), F.count_if(F.col("written") != F.col("group_name")).alias("n_from_variants")
-    )
+    gained = F.count_if(F.col("written") != F.col("group_name")).alias("n_from_variants")
+    groups = merged.where(is_known("group_name")).groupBy("group_name").agg(*totals(), gained)
     ranked = number_rows(groups, [F.desc("n_incidents"), "group_name"], "position")
     return ranked.select("position", *groups.columns)
 

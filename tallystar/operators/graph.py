@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import functools
 import itertools
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -77,12 +77,13 @@ def bipartite_page_rank(
     nodes, links, hot = _transition_table(edges, left, right, weight)
     jump, echo = 1 - damping, damping**2
 
-    def there_and_back(scores):
+    def there_and_back(scores: DataFrame) -> DataFrame:
         sent = lookup(links, scores.select("left", "score"), ["left"], "inner", hot=hot["left"])
         held = sent.groupBy("right").agg(F.sum(F.col("score") * F.col("outward")).alias("held"))
         back = lookup(links, held, ["right"], "inner", hot=hot["right"])
         return back.groupBy("left").agg(F.sum(F.col("held") * F.col("inward")).alias("returned"))
 
+    # The scores solve score = base + echo * returned, where returned is linear in the scores.
     base = links.groupBy("left").agg((jump + damping * jump * F.sum("inward")).alias("base"))
     guess = F.col("base") / (1 - echo)
     state = materialize(base.withColumns({"score": guess, "previous": guess}), "page-rank")
@@ -98,7 +99,9 @@ def bipartite_page_rank(
     return nodes.join(state, "left").select(*left, "n_neighbours", "score")
 
 
-def _transition_table(edges: DataFrame, left: Sequence[str], right: Sequence[str], weight: str):
+def _transition_table(
+    edges: DataFrame, left: Sequence[str], right: Sequence[str], weight: str
+) -> tuple[DataFrame, DataFrame, dict[str, Callable]]:
     """The left nodes, the edges as shares of their ends' weight, and a hub finder per side.
 
     Nodes get numeric ids here, so that the passes shuffle no names.
@@ -117,7 +120,7 @@ def _transition_table(edges: DataFrame, left: Sequence[str], right: Sequence[str
     return nodes["left"], links, hot
 
 
-def _chebyshev_weights(spectral_radius: float):
+def _chebyshev_weights(spectral_radius: float) -> Iterator[float]:
     yield 1.0
     weight = 2.0
     while True:

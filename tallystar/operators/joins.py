@@ -10,10 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.sources.scratch import materialize
-from tallystar.sources.sizes import estimated_bytes, is_stored, shuffle_partitions
-
-BROADCAST_LIMIT_SETTING = "spark.tallystar.maxBroadcastBytes"
-DEFAULT_BROADCAST_LIMIT = 32 << 20
+from tallystar.sources.sizes import fits_broadcast, is_stored, shuffle_partitions
 
 
 def lookup(
@@ -27,9 +24,9 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``table`` that has few rows per key.
 
-    The table is broadcast if its size is within ``spark.tallystar.maxBroadcastBytes``. Otherwise
-    both sides are shuffled, and the rows of each hot key are spread over several tasks. Callers
-    that have a cheaper way to the rows' ``hot_keys`` pass it as ``hot``; it is called if needed.
+    The table is broadcast if its size allows. Otherwise both sides are shuffled, and the rows of
+    each hot key are spread over several tasks. Callers that have a cheaper way to the rows'
+    ``hot_keys`` pass it as ``hot``; it is called only if needed.
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
     join = join_null_safe if null_safe else DataFrame.join
@@ -76,12 +73,6 @@ def no_hot_keys() -> pa.Table:
     return pa.table({})
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table is known to be within the size limit for broadcasts."""
-    limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    return estimated_bytes(table) <= int(limit)
-
-
 def star_join(fact: DataFrame, dimensions: Mapping[str, DataFrame], how: str = "left") -> DataFrame:
     """Look up several dimensions, each given under the name of its key in the fact."""
     joined = fact

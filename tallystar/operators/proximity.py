@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.operators.graph import connected_components
@@ -33,10 +33,10 @@ def cluster_nearby(
     ``max_days`` and ``radius`` apart. Returns ``point_id``, ``cluster_id`` (the cluster's lowest
     id) and ``cluster_size`` for all points that have a neighbour.
 
-    Points are never paired, so a pile of them costs no more than their number. They are grouped
-    into cubic cells whose diagonal is the radius, which makes all points of one cell and day
-    neighbours. Cells are then compared by their bounding boxes, and geometry bounds how many
-    cells each can meet. Only where the boxes leave the answer open are cells cut up further.
+    Points are grouped into cubic cells whose diagonal is the radius. All points of one cell and
+    day are thus neighbours without being compared, however many they are. Cells are then compared
+    by their bounding boxes, and geometry bounds how many cells each can meet. Only where the boxes
+    leave the answer open are cells cut up further.
     """
     side = radius / math.sqrt(3)
     points = materialize(points.withColumn("cell", _cell_of(side, 0)), "points")
@@ -69,16 +69,18 @@ def cluster_nearby(
     return clustered.select(point_id, "cluster_id", "cluster_size")
 
 
-def _cell_of(side: float, zooms: int):
+def _cell_of(side: float, zooms: int) -> Column:
     """Scaling by a power of two is exact, so the cells of all zoom levels nest."""
-    scale = float(_ZOOM**zooms)
-    return F.expr(f"struct({_per_axis(f'floor({{0}} / {side!r}D * {scale!r}D) AS {{0}}')})")
+    return F.struct(*(F.floor(F.col(axis) / side * _ZOOM**zooms).alias(axis) for axis in _AXES))
 
 
-def _box(point_id: str):
+def _box(point_id: str) -> Column:
     """The bounds of a group of points, and one of the points as a witness."""
-    fields = f"min({{0}}) AS min_{{0}}, max({{0}}) AS max_{{0}}, min_by({{0}}, {point_id}) AS {{0}}"
-    return F.expr(f"struct({_per_axis(fields)})").alias("box")
+    return F.struct(
+        *(F.min(axis).alias(f"min_{axis}") for axis in _AXES),
+        *(F.max(axis).alias(f"max_{axis}") for axis in _AXES),
+        *(F.min_by(axis, point_id).alias(axis) for axis in _AXES),
+    ).alias("box")
 
 
 def _adjacent_cells(
@@ -113,8 +115,8 @@ def _judge(pairs: DataFrame, radius: float) -> DataFrame:
     gap = "pow(greatest(box_a.min_{0} - box_b.max_{0}, box_b.min_{0} - box_a.max_{0}, 0D), 2)"
     witnesses = "pow(box_a.{0} - box_b.{0}, 2)"
     return (
-        pairs.where(F.expr(_per_axis(gap, " + ")) <= radius**2)
-        .withColumn("linked", F.expr(_per_axis(witnesses, " + ")) <= radius**2)
+        pairs.where(_sum_over_axes(gap) <= radius**2)
+        .withColumn("linked", _sum_over_axes(witnesses) <= radius**2)
         .drop("box_a", "box_b")
     )
 
@@ -149,5 +151,5 @@ def _links(
     return union_all(found)
 
 
-def _per_axis(template: str, separator: str = ", ") -> str:
-    return separator.join(template.format(axis) for axis in _AXES)
+def _sum_over_axes(template: str) -> Column:
+    return F.expr(" + ".join(template.format(axis) for axis in _AXES))

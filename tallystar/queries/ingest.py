@@ -30,6 +30,15 @@ def export_csv_to_parquet(
     return ingest.export_csv(delivery_folder(spark, data_dir), open_warehouse(spark, output_dir))
 
 
+def export_csv_with_inferred_types(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Convert the deliveries without a declared schema: a column with any odd value stays text."""
+    folder = delivery_folder(spark, data_dir)
+    types = csv.inferred_types(spark, folder)
+    return ingest.export_csv(folder, open_warehouse(spark, output_dir), types)
+
+
 def import_csv_to_raw_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -43,7 +52,7 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out the type of every CSV column from its values alone."""
     columns = list(REPORT_TYPES)
     records = csv.read_folder(spark, delivery_folder(spark, data_dir), columns)
-    return csv.infer_types(records, columns)
+    return csv.value_kinds(records, columns)
 
 
 def snapshot_and_replace_table(

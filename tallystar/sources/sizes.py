@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 _TASK_BYTES = 128 << 20
 
+# Tables up to this size, such as code lists, are broadcast even if automatic broadcasts are off.
+TINY_BYTES = 1 << 20
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The size of the files behind ``rows``, scaled to its columns. Joins inflate it vastly."""
@@ -18,6 +21,12 @@ def is_stored(rows: DataFrame) -> bool:
     return (plan.child() if plan.nodeName() == "Project" else plan).children().isEmpty()
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table is tiny, or known to be within ``spark.sql.autoBroadcastJoinThreshold``."""
+    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(table) <= max(threshold, TINY_BYTES)
+
+
 def task_count(spark: SparkSession, n_bytes: int) -> int:
     """Enough tasks to keep all cores busy and each task's share of the bytes moderate."""
     return max(spark.sparkContext.defaultParallelism, n_bytes // _TASK_BYTES)

@@ -56,6 +56,8 @@ class Snapshot:
 
     def read(self, name: str) -> DataFrame:
         """The rows of a table."""
+        if name not in self:
+            raise LookupError(f"There is no table named {name}.")
         return self._scan(self.tables[name])
 
     def paths(self, name: str) -> list[str]:
@@ -123,11 +125,12 @@ class Transaction(Snapshot):
                 raise ValueError(f"The rows do not have the columns and types of {name}.")
 
         parent = uuid.uuid4().hex
-        rows.withColumn("table", destination).write.partitionBy("table").parquet(self._path(parent))
+        routed = rows.withColumn("for_table", destination)
+        routed.write.partitionBy("for_table").parquet(self._path(parent))
         written = Folder(self.spark, self._path(parent))
         added = {}
         for name in columns:
-            folders = [f"{parent}/table={name}"] if f"table={name}" in written else []
+            folders = [f"{parent}/for_table={name}"] if f"for_table={name}" in written else []
             self._add_folder(name, types[name], *folders)
             added[name] = self._scan(StoredTable(types[name], folders, {}))
         return added

@@ -6,8 +6,8 @@ import os
 
 import pytest
 
-from tallystar.operators.joins import BROADCAST_LIMIT_SETTING
 from tallystar.session import create_session, temporary_defaults
+from tallystar.sources import sizes
 from tallystar.sources.warehouse import Warehouse
 from tests import made_up
 
@@ -53,10 +53,10 @@ def warehouse(spark, tmp_path):
 
 
 @pytest.fixture
-def as_if_large(spark):
+def as_if_large(spark, monkeypatch):
     """Make small inputs take the paths of large ones: many partitions, and nothing broadcast."""
+    monkeypatch.setattr(sizes, "TINY_BYTES", -1)
     settings = {
-        BROADCAST_LIMIT_SETTING: "-1",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }

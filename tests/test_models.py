@@ -203,7 +203,7 @@ def test_variants_join_their_name_but_lookalikes_do_not(spark):
     }
     uses = [(name, country) for name, (n, country, _) in cities.items() for _ in range(n)]
     incidents = frame(spark, "city string, country_id int", [*uses, (None, 1)]).selectExpr(
-        "*", "string(NULL) AS state", "'Unknown' AS group_name"
+        "*", "string(NULL) AS state", "string(NULL) AS group_name"
     )
     variants = names.name_variants(incidents)
     assert dict(rows(variants, "name", "relation")) == {name: c[2] for name, c in cities.items()}
@@ -214,7 +214,8 @@ def test_variants_join_their_name_but_lookalikes_do_not(spark):
 
 
 def test_merging_variants_can_change_the_order_of_groups(spark):
-    written = ["Heron Band"] * 4 + ["heron band ", "Hron Band"] + ["Quill Wing"] * 5 + ["Unknown"]
+    written = ["Heron Band"] * 4 + ["heron band ", "Hron Band"] + ["Quill Wing"] * 5
+    written += ["Unknown", "Unknown", "unknown"]
     incidents = frame(spark, "group_name string", zip(written))
     ranks = names.merged_group_ranks(incidents.selectExpr("*", "1 AS country_id", "2 AS n_kills"))
     assert rows(ranks) == [(1, "Heron Band", 6, 12, 2), (2, "Quill Wing", 5, 10, 0)]

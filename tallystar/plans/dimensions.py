@@ -50,6 +50,7 @@ def code_dimension(uses: DataFrame, codes: CodeList) -> DataFrame:
 def country_dimension(uses: DataFrame) -> DataFrame:
     """The pairs of the country list with each id's rank by incidents. Ties share a rank."""
     of_country = Window.partitionBy("country_id")
+    # One task can rank the countries: it sees their few labels, not their incidents.
     busier = Window.orderBy(F.desc("n_incidents")).rangeBetween(Window.unboundedPreceding, -1)
     counted = _uses_of(uses, COUNTRIES).withColumns(
         {

@@ -200,6 +200,7 @@ def hostage_outcomes(incidents: DataFrame) -> DataFrame:
     def percent_of(*group):
         return F.col("n_incidents") * 100.0 / F.sum("n_incidents").over(Window.partitionBy(*group))
 
+    # The window over everything sees one row per outcome code.
     overall = counts.groupBy(outcome).agg(*merged_totals())
     overall = overall.select(outcome, percent_of().alias("pct_overall"))
     shares = lookup(counts.withColumn("pct_of_group", percent_of("group_name")), overall, [outcome])

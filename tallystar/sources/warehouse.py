@@ -13,7 +13,7 @@ import json
 import posixpath
 import threading
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from typing import Any
@@ -36,10 +36,10 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A manifest entry: column types, data folders and whatever the writer noted."""
+    """A manifest entry: column types, data folders or files, and whatever the writer noted."""
 
     types: dict[str, str]
-    folders: list[str]
+    parts: list[str]
     notes: dict[str, Any]
 
 
@@ -61,21 +61,21 @@ class Snapshot:
         return self._scan(self.tables[name])
 
     def paths(self, name: str) -> list[str]:
-        """The Parquet folders of a table, for tools that read files directly."""
-        return [self._path(folder) for folder in self.tables[name].folders]
+        """The Parquet folders and files of a table, for tools that read them directly."""
+        return [self._path(part) for part in self.tables[name].parts]
 
     def notes(self, name: str) -> dict[str, Any]:
         """What writers have noted about a table; nothing if there is no such table."""
         return self.tables[name].notes if name in self else {}
 
     def _scan(self, table: StoredTable) -> DataFrame:
-        if not table.folders:
+        if not table.parts:
             nulls = (F.lit(None).cast(kind).alias(name) for name, kind in table.types.items())
             return self.spark.range(0).select(*nulls)
-        return self.spark.read.schema(ddl(table.types)).parquet(*map(self._path, table.folders))
+        return self.spark.read.schema(ddl(table.types)).parquet(*map(self._path, table.parts))
 
-    def _path(self, folder: str) -> str:
-        return posixpath.join(self._data_root, folder)
+    def _path(self, part: str) -> str:
+        return posixpath.join(self._data_root, part)
 
 
 class Transaction(Snapshot):
@@ -135,10 +135,29 @@ class Transaction(Snapshot):
             added[name] = self._scan(StoredTable(types[name], folders, {}))
         return added
 
+    def add_columns(self, name: str, types: Mapping[str, str]) -> None:
+        """Add columns to a table unless it has them. They are null in its present rows."""
+        table = self.tables[name]
+        added = {column: kind for column, kind in types.items() if column not in table.types}
+        self.tables[name] = StoredTable(table.types | added, table.parts, table.notes)
+
+    def take_out(self, name: str, files: Iterable[str]) -> DataFrame:
+        """Remove some files from a table and return their rows, to be rewritten and appended.
+
+        The files are named as in the table's ``_metadata.file_path``.
+        """
+        table = self.tables[name]
+        taken = {_part_of(file) for file in files}
+        opened = {posixpath.dirname(part) for part in taken}.intersection(table.parts)
+        siblings = self._scan(StoredTable(table.types, list(opened), {})).inputFiles()
+        kept = {*table.parts, *map(_part_of, siblings)} - opened - taken
+        self.tables[name] = StoredTable(table.types, sorted(kept), table.notes)
+        return self._scan(StoredTable(table.types, sorted(taken), {}))
+
     def note(self, name: str, **notes: Any) -> None:
         """Record JSON values, such as a job's progress, together with a table's content."""
         table = self.tables[name]
-        self.tables[name] = StoredTable(table.types, table.folders, {**table.notes, **notes})
+        self.tables[name] = StoredTable(table.types, table.parts, {**table.notes, **notes})
 
     def rename(self, name: str, new_name: str) -> None:
         """Give a table a new name, displacing any table that had it."""
@@ -150,7 +169,7 @@ class Transaction(Snapshot):
 
     def _add_folder(self, name: str, types: dict[str, str], *folders: str) -> None:
         table = self.tables.get(name, StoredTable(types, [], {}))
-        self.tables[name] = StoredTable(table.types, [*table.folders, *folders], table.notes)
+        self.tables[name] = StoredTable(table.types, [*table.parts, *folders], table.notes)
 
     def _require_free(self, name: str) -> None:
         if name in self:
@@ -233,7 +252,7 @@ class Warehouse:
     def unused_folders(self) -> list[str]:
         """Data folders that no table uses: earlier versions, and failed or running writes."""
         tables = self.snapshot().tables.values()
-        used = {folder.split("/")[0] for table in tables for folder in table.folders}
+        used = {part.split("/")[0] for table in tables for part in table.parts}
         present = Folder(self.spark, self._data_root).names()
         return [posixpath.join(self._data_root, name) for name in sorted(set(present) - used)]
 
@@ -245,5 +264,10 @@ class Warehouse:
             self._tables = {name: StoredTable(**entry) for name, entry in entries.items()}
 
 
+def _part_of(file: str) -> str:
+    """The path of a data file below the warehouse's data folder."""
+    return file.rpartition("/data/")[2]
+
+
 def _manifest_name(version: int) -> str:
     return f"{version:012d}.json"

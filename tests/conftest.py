@@ -17,6 +17,7 @@ def spark():
     settings = {
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
+        "spark.stage.maxConsecutiveAttempts": "1000",
         "spark.ui.showConsoleProgress": "false",
     }
     session = create_session("local[4]", settings)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Sequence
 
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.operators.graph import connected_components
-from tallystar.operators.joins import lookup, union_all
+from tallystar.operators.joins import hot_keys, lookup, union_all
 from tallystar.sources.scratch import materialize
 
 _AXES = ("x", "y", "z")
@@ -49,10 +50,11 @@ def cluster_nearby(
     adjacent = _adjacent_cells(cells, keys, radius, side, max_days)
     pairs = materialize(_judge(adjacent, radius), "pairs")
     paired = pairs.select(F.explode(F.array("a", "b")).alias("node"))
-    shared = cells.where(F.col("n_points") > 1).select("node")
-    involved = cells.drop("box").join(paired.union(shared), "node", "left_semi")
+    crowded = cells.where(F.col("n_points") > 1)
+    involved = cells.drop("box").join(paired.union(crowded.select("node")), "node", "left_semi")
     involved = materialize(involved, "cells")
-    members = materialize(lookup(points, involved, address, "inner"), "members")
+    hot_cells = functools.partial(hot_keys, crowded, address, "n_points")
+    members = materialize(lookup(points, involved, address, "inner", hot=hot_cells), "members")
 
     components = connected_components(_links(pairs, members, point_id, radius, side))
     labelled = involved.join(components, "node", "left").select(
@@ -134,6 +136,7 @@ def _links(
     for zooms in range(1, _MAX_ZOOMS + 2):
         found.append(pairs.where("linked").select("a", "b"))
         undecided = pairs.drop("linked").join(found[-1], ["a", "b"], "left_anti")
+        undecided = materialize(undecided, "pairs")
         if undecided.isEmpty():
             break
         open_parts = undecided.select(F.explode(F.array("part_a", "part_b")).alias("part"))

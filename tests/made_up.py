@@ -179,6 +179,7 @@ def _deliveries(rng: random.Random, reports: list[dict]) -> list[dict]:
         fresh = [{**_content(rng), "src_row_id": rng.choice(ids)} for _ in range(count)]
         return fresh + fresh[:3] + rng.sample(reports, 5)
 
+    # Records with bad numbers and wrong widths, made up for the quarantine.
     broken = [report(1, n_kills="20+"), report(2, prop_value="$4,000"), report(3, year="9" * 11)]
     contents = [
         csv_bytes(records(40) + broken) + b"\n1,2,3\n",

@@ -102,6 +102,16 @@ def test_proximity_clusters_equal_those_from_all_pairs(spark):
     assert rows(cluster_nearby(table, "id", ["kind"], radius=1.0, max_days=1)) == sorted(expected)
 
 
+def test_crowds_just_within_and_just_beyond_the_radius(spark, as_if_large):
+    """Three slanted rows of points, whose bounding boxes lie closer together than the points."""
+    offset = "array(0D, 0.999D, 2.001D)[id % 3] / sqrt(2D)"
+    points = spark.range(0, 60_000, numPartitions=4).selectExpr(
+        "id", "0 AS day", f"id / 3e5 + {offset} AS x", f"id / 3e5 - {offset} AS y", "0D AS z"
+    )
+    clusters = cluster_nearby(points, "id", [], radius=1.0, max_days=0)
+    assert rows(clusters.drop("id").distinct()) == [(0, 40_000), (2, 20_000)]
+
+
 def test_incidents_link_across_the_pole_and_the_date_line(spark):
     spots = [(89.99, 0.0), (89.99, 180.0), (0.0, 179.99), (0.0, -179.99), (0.0, 179.9)]
     kind = {"attack_type_id": 1, "target_type_id": 1}

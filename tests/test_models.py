@@ -214,6 +214,7 @@ def test_variants_join_their_name_but_lookalikes_do_not(spark):
 
 
 def test_merging_variants_can_change_the_order_of_groups(spark):
+    # Made-up groups, one of them restyled and misspelt on purpose.
     written = ["Heron Band"] * 4 + ["heron band ", "Hron Band"] + ["Quill Wing"] * 5
     written += ["Unknown", "Unknown", "unknown"]
     incidents = frame(spark, "group_name string", zip(written))

@@ -10,15 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.operators.joins import hot_keys, lookup
-from tallystar.sources.scratch import materialize
+from tallystar.sources.scratch import materialize, stores_only_result
 
 
+@stores_only_result
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the ends of undirected edges (``a``, ``b``) with one node of their component.
 
     Returns ``node`` and ``component``. This is randomised contraction (Bögeholz, Brand and Todor,
     2020): every node merges into whichever of its neighbours or itself hashes lowest. Each pass
     removes a constant share of the nodes, so even one long chain takes logarithmically many.
+    The first pass goes by the nodes' own order, which at once settles stars around a least node.
     """
     edges = materialize(edges.select("a", "b").where(F.col("a") != F.col("b")), "edges")
     merges = []
@@ -39,7 +41,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     def priority(node):
-        return F.xxhash64(F.lit(seed), node)
+        return F.xxhash64(F.lit(seed), node) if seed else F.col(node)
 
     lower_end = F.when(priority("a") <= priority("b"), F.col("a")).otherwise(F.col("b"))
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("offer"))
@@ -56,6 +58,7 @@ def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
     )
 
 
+@stores_only_result
 def bipartite_page_rank(
     edges: DataFrame,
     left: Sequence[str],

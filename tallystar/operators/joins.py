@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from tallystar.sources.scratch import materialize
 from tallystar.sources.sizes import fits_broadcast, is_stored, shuffle_partitions
 
+# A key filter is a table of at most this many 64-bit words, whatever the number of keys.
+FILTER_WORDS = 1 << 18
+
 
 def lookup(
     rows: DataFrame,
@@ -54,6 +57,39 @@ def lookup(
     return join(left, right, [*keys, "_salt"], how).drop("_salt")
 
 
+def sparse_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    hot: Callable[[], pa.Table] | None = None,
+) -> DataFrame:
+    """A ``lookup`` for wide or numerous ``rows`` of which few have a match.
+
+    If the table is too large to broadcast, a Bloom filter of its keys is broadcast instead, and
+    only the rows that pass it are shuffled. The keys must have the same types on both sides.
+    """
+    table = table if is_stored(table) else materialize(table, "lookup")
+    if fits_broadcast(table):
+        return lookup(rows, table, keys, how)
+
+    key_hash = F.xxhash64(*keys)
+    word = F.pmod(key_hash, F.lit(FILTER_WORDS)).alias("_word")
+    one = F.lit(1).cast("bigint")
+    picks = (F.call_function("shiftleft", one, F.hash(key_hash, F.lit(seed))) for seed in range(3))
+    bits = functools.reduce(Column.bitwiseOR, picks)
+    words = table.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.select("*", word).join(F.broadcast(words), "_word", "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+
+    joined = lookup(probed.where(passes).drop("_word", "_bits"), table, keys, how, hot=hot)
+    if how in ("inner", "left_semi"):
+        return joined
+    unmatched = probed.where(~passes).drop("_word", "_bits")
+    return joined.unionByName(unmatched, allowMissingColumns=True)
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> pa.Table:
     """The keys that would overfill a shuffle partition, and over how many to spread each.
 

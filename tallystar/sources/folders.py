@@ -50,5 +50,9 @@ class Folder:
             self._fs.mkdirs(self._path)
             self._fs.deleteOnExit(self._path)
 
+    def remove(self) -> None:
+        """Delete the folder and all in it. Only for folders that this run made and named itself."""
+        self._fs.delete(self._path, True)
+
     def _child(self, name: str):
         return self._new_path(self._path, name)

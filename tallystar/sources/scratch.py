@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import functools
 import posixpath
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +17,9 @@ from tallystar.sources.folders import Folder
 # Made by this process inside the checkpoint folder, and removed again when it ends.
 _OWN_FOLDER = f"tallystar-{uuid.uuid4().hex}"
 
+# The scratch paths handed out within the innermost ``scratch_scope``.
+_SCOPE: ContextVar[list[Folder] | None] = ContextVar("scratch_scope", default=None)
+
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once and return them as a scan of Parquet files in scratch space.
@@ -25,11 +32,49 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, on leaving the block, the scratch results that this thread made within it."""
+    made: list[Folder] = []
+    try:
+        with _recording(made):
+            yield
+    finally:
+        for folder in made:
+            folder.remove()
+
+
+def stores_only_result[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a job of many steps write out its result, and then free what its steps stored."""
+
+    @functools.wraps(job)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        callers = _SCOPE.get()
+        with scratch_scope():
+            result = job(*args, **kwargs)
+            with _recording(callers):
+                return materialize(result, job.__name__.strip("_"))
+
+    return run
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in shared storage that lasts as long as the application."""
     own_folder = posixpath.join(_checkpoint_folder(spark), _OWN_FOLDER)
     Folder(spark, own_folder).create_temporary()
-    return posixpath.join(own_folder, f"{purpose}-{uuid.uuid4().hex}")
+    path = posixpath.join(own_folder, f"{purpose}-{uuid.uuid4().hex}")
+    if (made := _SCOPE.get()) is not None:
+        made.append(Folder(spark, path))
+    return path
+
+
+@contextmanager
+def _recording(made: list[Folder] | None) -> Iterator[None]:
+    token = _SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:

@@ -6,7 +6,7 @@ import functools
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystar.sources.scratch import materialize
@@ -74,6 +74,15 @@ def sparse_lookup(
     if fits_broadcast(table):
         return lookup(rows, table, keys, how)
 
+    possible, unmatched = screen(rows, table, keys)
+    joined = lookup(possible, table, keys, how, hot=hot)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(unmatched, allowMissingColumns=True)
+
+
+def screen(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have a match in ``table`` and those that cannot, by a Bloom filter."""
     key_hash = F.xxhash64(*keys)
     word = F.pmod(key_hash, F.lit(FILTER_WORDS)).alias("_word")
     one = F.lit(1).cast("bigint")
@@ -82,12 +91,21 @@ def sparse_lookup(
     words = table.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
     probed = rows.select("*", word).join(F.broadcast(words), "_word", "left")
     passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return probed.where(passes).drop("_word", "_bits"), probed.where(~passes).drop("_word", "_bits")
 
-    joined = lookup(probed.where(passes).drop("_word", "_bits"), table, keys, how, hot=hot)
-    if how in ("inner", "left_semi"):
-        return joined
-    unmatched = probed.where(~passes).drop("_word", "_bits")
-    return joined.unionByName(unmatched, allowMissingColumns=True)
+
+def ordered_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join that returns its rows in the order of ``keys``, for the price of one shuffle.
+
+    The keys are unique on either side, and null matches null. Both sides are sorted together, so
+    that a row follows its partner. Joining first would shuffle the rows a second time to sort them.
+    """
+    partner = F.struct(*(column for column in table.columns if column not in keys))
+    offered = table.select(*keys, partner.alias("_offered"))
+    both = rows.unionByName(offered, allowMissingColumns=True).repartitionByRange(*keys)
+    partner_first = Window.partitionBy(*keys).orderBy(F.col("_offered").isNull())
+    paired = both.withColumn("_partner", F.lag("_offered").over(partner_first))
+    return paired.where("_partner IS NOT NULL").select(*rows.columns, "_partner.*")
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> pa.Table:

@@ -5,6 +5,7 @@ Each host's paths form a tree, grown one segment at a time:
 * Variable parts of a segment become wildcards: ``{id}`` for long hex strings, ``{n}`` for numbers.
 * Sibling branches merge into ``*`` unless the share of bad pages in one differs significantly
   from that of the others. Segments that are seen only a few times, such as slugs, always merge.
+  Branches that do differ, and about equally, merge with each other, as in ``{news..sport}``.
 * A branch's share of bad pages is smoothed towards its parent's, and a host's towards that of all
   pages. A template is rejected if this *purity* reaches a threshold.
 """
@@ -31,6 +32,9 @@ SPAM_WORDS = (
 _HEX_ID = r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9a-fA-F]{16,}"
 _NODE = ["host", "template"]
 
+# Shares of bad pages count as about equal if they round to the same multiple of 1 / _GRADES.
+_GRADES = 5
+
 
 class Rule(NamedTuple):
     """A ``verdict`` for a host and its subdomains, wherever the path starts with ``path``."""
@@ -155,9 +159,14 @@ def _descend(shapes: DataFrame, depth: int, settings: TreeSettings) -> DataFrame
     spread = n * (all_n - n) * all_k * (all_n - all_k)
     z_squared = F.try_divide(all_n * (k * all_n - n * all_k) ** 2, spread)
     differs = (n >= settings.min_labelled) & (z_squared >= settings.min_z**2)
-    alone = lookup(branches, families, _NODE, "inner").where(differs | (F.col("siblings") == 1))
-
-    names = alone.select(*_NODE, "segment", F.col("segment").alias("name"))
+    distinct = lookup(branches, families, _NODE, "inner").where(differs | (F.col("siblings") == 1))
+    grade = F.coalesce(F.round(F.try_divide(k, n) * _GRADES), F.lit(0.0)).alias("grade")
+    distinct = materialize(distinct.select(*_NODE, "segment", grade), "branches")
+
+    first, last = F.min("segment"), F.max("segment")
+    name = F.when(first == last, first).otherwise(F.format_string("{%s..%s}", first, last))
+    merged = distinct.groupBy(*_NODE, "grade").agg(name.alias("name"))
+    names = lookup(distinct, merged, [*_NODE, "grade"], "inner").drop("grade")
     template = F.concat("template", F.lit("/"), F.coalesce("name", F.lit("*")))
     named = lookup(shapes, names, [*_NODE, "segment"])
     return named.withColumn("template", template).drop("segment", "name")

@@ -61,7 +61,8 @@ def locate_edits(old: DataFrame, new: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``change`` (``removed`` or ``added``), and the ``start`` and ``chars`` of
     the paragraph in the old or the new text, in code points from 0. Documents with equal roots and
     sections that both versions have are skipped unopened, so moved text is no edit. A document
-    that only one side has is removed or added whole. Rows without ``doc_id`` are ignored.
+    that only one side has is removed or added whole. Rows without ``doc_id`` are ignored, and of
+    rows that share one the least root counts.
     """
     sides = [
         distinct_documents(side.select("doc_id", "tree", F.col("tree.root").alias("text")))

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.operators.groups import first_per_group
-from tallystar.operators.joins import no_hot_keys, sparse_lookup
+from tallystar.operators.joins import screen, sparse_lookup
 from tallystar.sources.scratch import materialize
+from tallystar.sources.sizes import is_stored
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,8 +46,15 @@ def text_or_empty(column: str = "text") -> Column:
 
 
 def attach(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """Join documents to ``findings`` on some of them. The other texts stay out of the shuffle."""
-    return sparse_lookup(docs, findings, ["doc_id"], how, hot=no_hot_keys)
+    """Join documents to ``findings`` on some of them. The other texts stay out of the shuffle.
+
+    Findings grow with the corpus and so are never broadcast: the plan is the same at every size.
+    ``how`` is ``left``, ``inner`` or ``left_anti``.
+    """
+    findings = findings if is_stored(findings) else materialize(findings, "findings")
+    possible, unmatched = screen(docs, findings, ["doc_id"])
+    joined = possible.join(findings.hint("merge"), "doc_id", how)
+    return joined if how == "inner" else joined.unionByName(unmatched, allowMissingColumns=True)
 
 
 def whole_rows(docs: DataFrame) -> DataFrame:

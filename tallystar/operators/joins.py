@@ -38,8 +38,18 @@ def lookup(
     if not is_stored(table):
         # Estimates for joins and aggregates are far too high; written files show the true size.
         return lookup(rows, materialize(table, "lookup"), keys, how, null_safe=null_safe, hot=hot)
+    return salted_join(rows, table, keys, how, hot() if hot else hot_keys(rows, keys), join)
 
-    found = hot() if hot else hot_keys(rows, keys)
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    found: pa.Table,
+    join: Callable[..., DataFrame] = DataFrame.join,
+) -> DataFrame:
+    """A join that spreads the rows of the keys that ``hot_keys`` has ``found`` over several tasks."""
     if not found.num_rows:
         return join(rows, table, list(keys), how)
 

@@ -3,7 +3,9 @@
 If two sets are similar enough, their first few elements overlap under *any* global order. The
 join uses several orders (Rong et al., "Efficient and Scalable Processing of String Similarity
 Join", 2013). The first puts rare shingles first, and its prefixes are shuffled to bring documents
-together. There the prefix filters of all orders are intersected, and what passes is verified.
+together. There the prefix filters of all orders are intersected, and what passes is verified. So
+that one shared line does not move two whole texts, sizes and parity bitmaps (Sandes, Teodoro and
+Melo, 2020) are compared first. None of the filters can lose a link.
 
 No pairs are ever listed. Equal sets are joined once. A task sees a bounded tile of documents and
 returns one link for each, and near copies that are already connected are not compared again.
@@ -41,6 +43,9 @@ BLOCK_SHINGLES = 500_000
 # A document weighs this many shingles more than it has, which bounds the documents of a tile.
 _DOCUMENT_WEIGHT = 128
 
+# Neighbourhoods up to this size are screened by their bitmaps. Larger ones go on as they are.
+_SCREENED_MEMBERS = 2048
+
 # So many members of a large neighbourhood are compared with all of its blocks at first.
 _PIVOTS = 8
 
@@ -88,12 +93,12 @@ def similar_documents(
     profiles = map_texts(
         texts,
         lambda chunk: _profiles(chunk, shingler, least),
-        "doc_id bigint, n_shingles bigint, digest binary, prefix array<bigint>",
+        "doc_id bigint, n_shingles bigint, digest binary, bitmap binary, prefix array<bigint>",
     )
     profiles = materialize(profiles, "prefixes")
     copies = materialize(_copies(profiles), "copies")
     members = _neighbourhoods(attach(profiles, copies.select("doc_id"), "left_anti"), least)
-    links = _link_neighbourhoods(members, link, block_shingles)
+    links = _link_neighbourhoods(_screen(members, profiles, least), link, block_shingles)
 
     nodes = connected_components(links.select("doc_id", "label").union(copies).toDF("a", "b"))
     least_ids = nodes.groupBy("component").agg(F.min("node").alias("component_id"))
@@ -160,10 +165,17 @@ def _profiles(chunk: pa.RecordBatch, shingler: _Shingler, least: Fraction) -> Co
         "doc_id": chunk["doc_id"],
         "n_shingles": [len(tokens) for tokens in sets],
         "digest": [xxhash.xxh3_128_digest(tokens) if len(tokens) else None for tokens in sets],
+        "bitmap": [_parity_bitmap(tokens) for tokens in sets],
         "prefix": [tokens[: _prefix_size(len(tokens), least)].view(np.int64) for tokens in sets],
     }
 
 
+def _parity_bitmap(tokens: np.ndarray) -> bytes:
+    """Every token flips one of 2^k bits, so two sets differ at least as much as their bitmaps."""
+    bits = 1 << max(len(tokens).bit_length(), 6)
+    return np.packbits(np.bincount((tokens % bits).view(np.int64), minlength=bits) & 1).tobytes()
+
+
 def _copies(profiles: DataFrame) -> DataFrame:
     """``doc_id`` and ``original`` for documents whose set a document with a lesser id also has."""
     sets = profiles.where("digest IS NOT NULL").select("doc_id", "digest")
@@ -202,6 +214,48 @@ def _neighbourhoods(profiles: DataFrame, least: Fraction) -> DataFrame:
     )
 
 
+@stores_only_result
+def _screen(members: DataFrame, profiles: DataFrame, least: Fraction) -> DataFrame:
+    """Split groups into the parts that could hold a link, each named by its least ``doc_id``."""
+    sizes = members.groupBy("group").count().where("count > 1")
+    members = lookup(members, sizes, ["group"], "inner")
+    is_small = F.col("count") <= _SCREENED_MEMBERS
+    small = members.where(is_small).join(profiles.select("doc_id", "bitmap"), "doc_id")
+
+    def work(groups: Iterator[pa.Table]) -> Iterator[Columns]:
+        rows = (row for group in groups for row in _screen_group(group, least))
+        for batch in itertools.batched(rows, _SCREENED_MEMBERS):
+            yield dict(zip(("group", "doc_id", "n_shingles"), zip(*batch)))
+
+    parts = map_groups(small, "group", work, "group bigint, doc_id bigint, n_shingles bigint")
+    return parts.union(members.where(~is_small).select(parts.columns)).distinct()
+
+
+def _screen_group(group: pa.Table, least: Fraction) -> Iterator[tuple[int, int, int]]:
+    members = sorted(zip(*(group[name].to_pylist() for name in ("n_shingles", "doc_id", "bitmap"))))
+    parts, top, bottom = [[own] for own in range(len(members))], least.numerator, least.denominator
+
+    @functools.cache
+    def folded(member: int, width: int) -> int:
+        rows = np.frombuffer(members[member][2], np.uint8).reshape(-1, width)
+        return int.from_bytes(np.bitwise_xor.reduce(rows))
+
+    for own, (size, _, bitmap) in enumerate(members):
+        for other in range(own + 1, len(members)):
+            if members[other][0] * top > size * bottom:
+                break
+            if parts[own] is not parts[other]:
+                differing = (folded(own, len(bitmap)) ^ folded(other, len(bitmap))).bit_count()
+                if differing * (bottom + top) <= (size + members[other][0]) * (bottom - top):
+                    shorter, longer = sorted((parts[own], parts[other]), key=len)
+                    longer += shorter
+                    for member in shorter:
+                        parts[member] = longer
+    for part in {part[0]: part for part in parts if len(part) > 1}.values():
+        name = min(members[member][1] for member in part)
+        yield from ((name, members[member][1], members[member][0]) for member in part)
+
+
 def _link_neighbourhoods(
     members: DataFrame, link: Callable[[DataFrame], DataFrame], budget: int
 ) -> DataFrame:
@@ -211,10 +265,8 @@ def _link_neighbourhoods(
     one text thereby get one label. Only the others then have to meet the members of other blocks.
     """
     weight = F.col("n_shingles") + _DOCUMENT_WEIGHT
-    sizes = members.groupBy("group").agg(
-        F.count("*").alias("n"), F.ceil(F.sum(weight) / budget).alias("blocks")
-    )
-    members = lookup(members, sizes.where("n > 1").drop("n"), ["group"], "inner")
+    sizes = members.groupBy("group").agg(F.ceil(F.sum(weight) / budget).alias("blocks"))
+    members = lookup(members, sizes, ["group"], "inner")
     large = members.where("blocks > 1")
 
     def placed(rows: DataFrame, block: Column) -> DataFrame:

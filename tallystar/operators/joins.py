@@ -54,7 +54,7 @@ def salted_join(
         return join(rows, table, list(keys), how)
 
     spread = F.broadcast(rows.sparkSession.createDataFrame(found))
-    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    key_hash = _key_hash(rows, keys)
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
@@ -78,7 +78,7 @@ def sparse_lookup(
     """A ``lookup`` for wide or numerous ``rows`` of which few have a match.
 
     If the table is too large to broadcast, a Bloom filter of its keys is broadcast instead, and
-    only the rows that pass it are shuffled. The keys must have the same types on both sides.
+    only the rows that pass it are shuffled.
     """
     table = table if is_stored(table) else materialize(table, "lookup")
     if fits_broadcast(table):
@@ -93,7 +93,7 @@ def sparse_lookup(
 
 def screen(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rows that may have a match in ``table`` and those that cannot, by a Bloom filter."""
-    key_hash = F.xxhash64(*keys)
+    key_hash = _key_hash(rows, keys)
     word = F.pmod(key_hash, F.lit(FILTER_WORDS)).alias("_word")
     one = F.lit(1).cast("bigint")
     picks = (F.call_function("shiftleft", one, F.hash(key_hash, F.lit(seed))) for seed in range(3))
@@ -160,3 +160,8 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of several frames that have the same columns."""
     return functools.reduce(DataFrame.unionByName, frames)
+
+
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Hashes depend on types, so both sides of a join take those of ``rows``."""
+    return F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tallystar.operators.joins import hot_keys, join_null_safe, lookup
+from tallystar.operators import joins
+from tallystar.operators.joins import hot_keys, join_null_safe, lookup, ordered_join, sparse_lookup
 from tests.comparison import physical_plan, rows
 from tests.made_up import frame
 
@@ -28,6 +29,22 @@ def test_salting_changes_no_result(skewed, labels, as_if_large, how):
     assert rows(lookup(skewed, labels, ["key"], how)) == rows(skewed.join(labels, "key", how))
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_screening_changes_no_result_however_crowded_the_filter(
+    skewed, labels, as_if_large, monkeypatch, how
+):
+    monkeypatch.setattr(joins, "FILTER_WORDS", 2)
+    screened = sparse_lookup(skewed, labels, ["key"], how)
+    assert rows(screened) == rows(skewed.join(labels, "key", how))
+
+
+def test_an_ordered_join_returns_the_matches_in_order(spark, as_if_large):
+    left = frame(spark, "key int, a int", [(3, 1), (None, 2), (1, 3), (2, 4)])
+    right = frame(spark, "key int, b int", [(1, None), (9, 6), (3, 7), (None, 8)])
+    joined = ordered_join(left, right, ["key"]).collect()
+    assert [*map(tuple, joined)] == [(None, 2, 8), (1, 3, None), (3, 1, 7)]
+
+
 def test_a_null_safe_lookup_matches_null_keys(skewed, labels, as_if_large):
     found = lookup(skewed, labels, ["key"], null_safe=True)
     assert found.where("label = 'none'").count() == 400

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -24,6 +25,10 @@ REMEMBERED_WORDS = 600_000
 _DIVIDER = "^"
 _WORDS_PER_CALL = 200
 
+# A plain word is a run of these Latin-1 letters, and perhaps some marks behind it.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_MARKS = '!"#$%&()*+,./:;=?@'
+
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 
@@ -93,26 +98,59 @@ class _Encoder:
 
 
 class _WordEncoder(_Encoder):
-    """Encodes distinct words, and puts the texts together from them."""
+    """Encodes distinct words, and puts the texts together from them.
+
+    Most of a tokenizer's time goes into normalising and splitting. If a probe shows that all it
+    does to a plain word is to lower its case, respell each letter and detach the marks, that is
+    done in bulk, and only the tokenizer's model is called.
+    """
 
     def __init__(self, definition: str, id_type: str):
         super().__init__(definition, id_type)
         self._known: dict[str, bytes] = {}
         self._divider_ids = self._ids(_DIVIDER)
+        self._respelling = {ord(letter): "".join(self._split(letter)) for letter in _LETTERS}
+        probe, expected = _LETTERS + _MARKS, [_LETTERS.lower().translate(self._respelling), _MARKS]
+        self._knows_plain_words = self._split(f"{probe} {probe}") == expected * 2
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words.split(texts)
-        spellings = words.vocabulary.to_numpy(zero_copy_only=False)
+        is_plain = pc.match_substring_regex(words.vocabulary, f"^[{_LETTERS}]+[{_MARKS}]*$")
+        is_plain = pc.and_(is_plain, self._knows_plain_words)
+        plain = pc.utf8_lower(pc.if_else(is_plain, words.vocabulary, ""))
+        stems = self._recall(pc.ascii_rtrim(plain, _MARKS), self._encode_stems)
+        rests = pc.if_else(is_plain, pc.utf8_ltrim(plain, _LETTERS), words.vocabulary)
+        encoded = pc.binary_join_element_wise(stems, self._recall(rests, self._encode_words), b"")
+
+        data, word_bounds = flat_bytes(encoded.cast(pa.large_binary()).take(words.codes))
+        return data.view(self._id_type), word_bounds[words.bounds] // self._id_type.itemsize
+
+    def _recall(self, words: pa.Array, encode: Callable[[list[str]], list[bytes]]) -> pa.Array:
+        """The ids of each word as bytes. Only words that are not remembered are encoded."""
+        distinct = words.dictionary_encode()
+        spellings = distinct.dictionary.to_numpy(zero_copy_only=False)
         encoded = np.fromiter(map(self._known.get, spellings), object, len(spellings))
         new = np.flatnonzero(np.equal(encoded, None))
         for start in range(0, len(new), _WORDS_PER_CALL):
             some = new[start : start + _WORDS_PER_CALL]
-            encoded[some] = np.fromiter(self._encode_words(spellings[some].tolist()), object)
+            encoded[some] = np.fromiter(encode(spellings[some].tolist()), object)
         remembered = new[: REMEMBERED_WORDS - len(self._known)]
         self._known.update(zip(spellings[remembered], encoded[remembered]))
-
-        data, word_bounds = flat_bytes(pa.array(encoded, pa.large_binary()).take(words.codes))
-        return data.view(self._id_type), word_bounds[words.bounds] // self._id_type.itemsize
+        return pa.array(encoded, pa.binary()).take(distinct.indices)
+
+    def _split(self, text: str) -> list[str]:
+        """What the tokenizer hands to its model."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer is not None else text
+        return [text] if splitter is None else [part for part, _ in splitter.pre_tokenize_str(text)]
+
+    def _encode_stems(self, stems: list[str]) -> list[bytes]:
+        tokenize, ids, ends = self._tokenizer.model.tokenize, [], [0]
+        for stem in " ".join(stems).translate(self._respelling).split(" "):
+            ids += [token.id for token in tokenize(stem)]
+            ends.append(len(ids))
+        data, width = np.array(ids, self._id_type).tobytes(), self._id_type.itemsize
+        return [data[start * width : end * width] for start, end in itertools.pairwise(ends)]
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         ids = self._ids(f" {_DIVIDER} ".join(words))

@@ -51,6 +51,7 @@ def test_the_sequences_hold_the_ids_of_the_whole_texts(spark, as_if_large, name,
     texts = {doc_id: prose(doc_id, 3 * doc_id, "bb") for doc_id in range(1, 40)}
     texts |= {40: None, 41: "", 42: prose(0, 8_000), 43: "a " * 127, 44: "a " * 128}
     texts[45] = "It's ^ a^b e\u0301 \u0301 ΟΔΟΣ x\u00a0y\x1cz\x0b <|endoftext|>! <|ENDOFTEXT|> 😀 2024"
+    texts[46] = "Straße, ÀÉÎ!!! ÿ. Ÿ. A.b ... x×y 'tis J\u030c. word<|endoftext|> Word%%% word"
     pieces = token_pieces(documents(spark, with_odd_rows(texts)), tokenizer_file(name), 1, 128, by_word=by_word)
     placed = pack_pieces(with_clashing_columns(pieces), 128)
     sequences = {row.sequence_id: row for row in assemble_sequences(placed).collect()}

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallystar.functions.incidents import is_located
 from tallystar.operators.cleaning import null_placeholders
 from tallystar.plans import ingest
-from tallystar.queries.inputs import delivery_folder, open_warehouse
+from tallystar.queries.inputs import delivery_folder, open_warehouse, output_folder
 from tallystar.schema import REPORT_TYPES, SIDE_COLUMNS, UNKNOWN
 from tallystar.sources import csv
 from tallystar.sources.tables import read_changes, read_deliveries, read_reports
@@ -27,7 +27,8 @@ def export_csv_to_parquet(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Convert the Latin-1 CSV deliveries into one typed Parquet table, without bad records."""
-    return ingest.export_csv(delivery_folder(spark, data_dir), open_warehouse(spark, output_dir))
+    output_dir = output_folder(spark, output_dir)
+    return ingest.export_csv(spark, delivery_folder(spark, data_dir), output_dir)
 
 
 def export_csv_with_inferred_types(
@@ -36,7 +37,7 @@ def export_csv_with_inferred_types(
     """Convert the deliveries without a declared schema: a column with any odd value stays text."""
     folder = delivery_folder(spark, data_dir)
     types = csv.inferred_types(spark, folder)
-    return ingest.export_csv(folder, open_warehouse(spark, output_dir), types)
+    return ingest.export_csv(spark, folder, output_folder(spark, output_dir), types)
 
 
 def import_csv_to_raw_table(
@@ -50,9 +51,8 @@ def import_csv_to_raw_table(
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out the type of every CSV column from its values alone."""
-    columns = list(REPORT_TYPES)
-    records = csv.read_folder(spark, delivery_folder(spark, data_dir), columns)
-    return csv.value_kinds(records, columns)
+    records = csv.read_folder(spark, delivery_folder(spark, data_dir))
+    return csv.value_kinds(records, list(REPORT_TYPES))
 
 
 def snapshot_and_replace_table(

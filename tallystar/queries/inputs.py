@@ -31,4 +31,9 @@ def delivery_folder(spark: SparkSession, data_dir: str) -> str:
 
 def open_warehouse(spark: SparkSession, output_dir: str | None) -> Warehouse:
     """The warehouse at ``output_dir``, or an empty one in scratch space."""
-    return Warehouse(spark, output_dir or scratch_path(spark, "warehouse"))
+    return Warehouse(spark, output_folder(spark, output_dir))
+
+
+def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """``output_dir``, or a new folder in scratch space."""
+    return output_dir or scratch_path(spark, "output")

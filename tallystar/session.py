@@ -19,6 +19,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# By default a file stream silently skips a file that is a week older than the newest it has seen,
+# as a file that was moved or copied with its modification time may well be.
+ANY_FILE_AGE = {"maxFileAge": "3650000d"}
+
 _SETTINGS_LOCK = threading.RLock()
 
 

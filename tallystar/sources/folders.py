@@ -35,14 +35,18 @@ class Folder:
 
     def add_text(self, name: str, text: str) -> None:
         """Add a file that appears whole or not at all. An existing file is never overwritten."""
-        pending = self._child(f".{uuid.uuid4().hex}.pending")
-        stream = self._fs.create(pending, False)
+        pending = f".{uuid.uuid4().hex}.pending"
+        stream = self._fs.create(self._child(pending), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if name in self or not self._fs.rename(pending, self._child(name)):
-            raise FileExistsError(self._child(name).toString())
+        self.rename(pending, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or folder a name that is still free."""
+        if new_name in self or not self._fs.rename(self._child(name), self._child(new_name)):
+            raise FileExistsError(self._child(new_name).toString())
 
     def create_temporary(self) -> None:
         """If the folder is missing, create it and have it removed when the application ends."""
@@ -51,7 +55,7 @@ class Folder:
             self._fs.deleteOnExit(self._path)
 
     def remove(self) -> None:
-        """Delete the folder and all in it. Only for folders that this run made and named itself."""
+        """Delete whatever is at this path. Only for paths that this run made and named itself."""
         self._fs.delete(self._path, True)
 
     def _child(self, name: str):

@@ -32,6 +32,15 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """``rows``, saved in the checkpoint folder when first computed. Their order is kept."""
+    context = rows.sparkSession.sparkContext
+    folder = _checkpoint_folder(rows.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return rows.checkpoint(eager=False)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove, on leaving the block, the scratch results that this thread made within it."""

@@ -3,28 +3,42 @@
 Spark's overwrite mode deletes a table before it writes the new one, so a failed job leaves
 nothing, and a table cannot be rewritten from its own rows. Here every write goes to a new folder,
 and a small numbered manifest says which folders make up each table. Adding the next manifest
-publishes any number of tables at once. Nothing is deleted: readers of an earlier version finish
-undisturbed, and ``Warehouse.unused_folders`` tells a retention job what it may reclaim.
+publishes any number of tables at once. Readers of an earlier version finish undisturbed, and
+``Warehouse.unused_folders`` tells a retention job what it may reclaim.
+
+A table may be written in numbered *ranges*, such as years, each in a folder of its own. Ranges can
+then be read or replaced without opening the others.
 """
 
 from __future__ import annotations
 
+import itertools
 import json
 import posixpath
+import re
 import threading
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallystar.concurrency import map_concurrently
+from tallystar.operators.groups import first_per_group
 from tallystar.schema import ddl
+from tallystar.session import listing_settings, temporary_defaults
 from tallystar.sources.folders import Folder
 
+# So many appended folders of one tier are merged into one folder of the next.
+FOLDERS_PER_TIER = 8
+
+# ``Warehouse.expire`` spares what the last so many versions use, for readers that are under way.
+KEPT_VERSIONS = 100
+
 
 class TableExistsError(ValueError):
     """A table was to be created under a name that is taken."""
@@ -36,7 +50,7 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A manifest entry: column types, data folders or files, and whatever the writer noted."""
+    """A manifest entry: column types, data folders, and whatever the writer noted."""
 
     types: dict[str, str]
     parts: list[str]
@@ -54,14 +68,16 @@ class Snapshot:
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
-    def read(self, name: str) -> DataFrame:
-        """The rows of a table."""
+    def read(self, name: str, ranges: Collection[int] | None = None) -> DataFrame:
+        """The rows of a table, or only those that were written to some of its ``ranges``."""
         if name not in self:
             raise LookupError(f"There is no table named {name}.")
-        return self._scan(self.tables[name])
+        table = self.tables[name]
+        parts = [part for part in table.parts if ranges is None or _range_of(part) in ranges]
+        return self._scan(StoredTable(table.types, parts, table.notes))
 
     def paths(self, name: str) -> list[str]:
-        """The Parquet folders and files of a table, for tools that read them directly."""
+        """The Parquet folders of a table."""
         return [self._path(part) for part in self.tables[name].parts]
 
     def notes(self, name: str) -> dict[str, Any]:
@@ -72,7 +88,12 @@ class Snapshot:
         if not table.parts:
             nulls = (F.lit(None).cast(kind).alias(name) for name, kind in table.types.items())
             return self.spark.range(0).select(*nulls)
-        return self.spark.read.schema(ddl(table.types)).parquet(*map(self._path, table.parts))
+        reader = self.spark.read.schema(ddl(table.types)).option("recursiveFileLookup", "true")
+        with temporary_defaults(self.spark, listing_settings(self.spark)):
+            rows = reader.parquet(*map(self._path, table.parts))
+        if "keys" in table.notes and len(table.parts) > 1:
+            return _winners(rows, table.notes["keys"], table.notes["order"])
+        return rows
 
     def _path(self, part: str) -> str:
         return posixpath.join(self._data_root, part)
@@ -81,24 +102,26 @@ class Snapshot:
 class Transaction(Snapshot):
     """Changes to several tables. It reads its own writes; nobody else does until it commits."""
 
+    def __init__(self, spark: SparkSession, data_root: str, tables: Mapping[str, StoredTable]):
+        super().__init__(spark, data_root, tables)
+        self.written: list[str] = []
+
     def declare(self, name: str, types: Mapping[str, str], exist_ok: bool = False) -> None:
         """Create an empty table with the given column types."""
         if not exist_ok:
             self._require_free(name)
         self.tables.setdefault(name, StoredTable(dict(types), [], {}))
 
-    def create(self, name: str, rows: DataFrame) -> None:
-        """Create a table from ``rows``."""
+    def create(self, name: str, rows: DataFrame, ranges: Column | None = None) -> None:
+        """Create a table from ``rows``. ``ranges`` gives each row's range, a non-null integer."""
         self._require_free(name)
-        self.replace(name, rows)
+        self.replace(name, rows, ranges)
 
-    def replace(self, name: str, rows: DataFrame) -> None:
+    def replace(self, name: str, rows: DataFrame, ranges: Column | None = None) -> None:
         """Let ``rows``, which may derive from the table itself, be its only content."""
-        folder = uuid.uuid4().hex
-        rows.write.parquet(self._path(folder))
-        self.tables[name] = StoredTable(dict(rows.dtypes), [folder], self.notes(name))
+        self.tables[name] = StoredTable(dict(rows.dtypes), self._write(rows, ranges), self.notes(name))
 
-    def append(self, name: str, rows: DataFrame) -> None:
+    def append(self, name: str, rows: DataFrame, ranges: Column | None = None) -> None:
         """Add ``rows`` to a table, creating it if need be.
 
         Columns are matched by name and converted to the table's types. Those left out are null,
@@ -106,10 +129,18 @@ class Transaction(Snapshot):
         """
         if name in self:
             self._require_columns(name, rows.columns)
-            rows = rows.to(self.read(name).schema)
-        folder = uuid.uuid4().hex
-        rows.write.parquet(self._path(folder))
-        self._add_folder(name, dict(rows.dtypes), folder)
+            rows = rows.to(StructType.fromDDL(ddl(self.tables[name].types)))
+        self._add_folder(name, dict(rows.dtypes), *self._write(rows, ranges))
+
+    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
+        """Let a table show, for every key, the first row in ``order`` that was ever written to it.
+
+        ``order`` names columns, with a leading ``-`` for descending; null is least. The rows are
+        appended, and every read of the table skips those that are outranked.
+        """
+        self.declare(name, dict(rows.dtypes), exist_ok=True)
+        self.note(name, keys=list(keys), order=list(order))
+        self.append(name, _winners(rows, keys, order))
 
     def distribute(
         self, rows: DataFrame, destination: Column, columns: Mapping[str, Sequence[str]]
@@ -124,7 +155,7 @@ class Transaction(Snapshot):
             if name in self and not types[name].items() <= self.tables[name].types.items():
                 raise ValueError(f"The rows do not have the columns and types of {name}.")
 
-        parent = uuid.uuid4().hex
+        parent = self._new_folder(tier=0)
         routed = rows.withColumn("for_table", destination)
         routed.write.partitionBy("for_table").parquet(self._path(parent))
         written = Folder(self.spark, self._path(parent))
@@ -141,18 +172,15 @@ class Transaction(Snapshot):
         added = {column: kind for column, kind in types.items() if column not in table.types}
         self.tables[name] = StoredTable(table.types | added, table.parts, table.notes)
 
-    def take_out(self, name: str, files: Iterable[str]) -> DataFrame:
-        """Remove some files from a table and return their rows, to be rewritten and appended.
+    def take_out(self, name: str, ranges: Collection[int | None]) -> DataFrame:
+        """Remove some ranges from a table and return their rows, to be rewritten and appended.
 
-        The files are named as in the table's ``_metadata.file_path``.
+        The range None stands for all rows that were not written in ranges.
         """
-        table = self.tables[name]
-        taken = {_part_of(file) for file in files}
-        opened = {posixpath.dirname(part) for part in taken}.intersection(table.parts)
-        siblings = self._scan(StoredTable(table.types, list(opened), {})).inputFiles()
-        kept = {*table.parts, *map(_part_of, siblings)} - opened - taken
-        self.tables[name] = StoredTable(table.types, sorted(kept), table.notes)
-        return self._scan(StoredTable(table.types, sorted(taken), {}))
+        table, taken = self.tables[name], self.read(name, ranges)
+        kept = [part for part in table.parts if _range_of(part) not in ranges]
+        self.tables[name] = StoredTable(table.types, kept, table.notes)
+        return taken
 
     def note(self, name: str, **notes: Any) -> None:
         """Record JSON values, such as a job's progress, together with a table's content."""
@@ -163,13 +191,39 @@ class Transaction(Snapshot):
         """Give a table a new name, displacing any table that had it."""
         self.tables[new_name] = self.tables.pop(name)
 
+    def pin(self, name: str, pinned_name: str) -> None:
+        """Keep a table's present content under a second name, without copying any file."""
+        self.tables[pinned_name] = self.tables[name]
+
     def drop(self, name: str) -> None:
         """Forget a table if there is one. Its files stay where they are."""
         self.tables.pop(name, None)
 
+    def _new_folder(self, tier: int) -> str:
+        folder = f"{uuid.uuid4().hex}.{tier}"
+        self.written.append(self._path(folder))
+        return folder
+
+    def _write(self, rows: DataFrame, ranges: Column | None = None, tier: int = 0) -> list[str]:
+        folder = self._new_folder(tier)
+        if ranges is None:
+            rows.write.parquet(self._path(folder))
+            return [folder]
+        rows.withColumn("in_range", ranges).write.partitionBy("in_range").parquet(self._path(folder))
+        written = (f"{folder}/{name}" for name in Folder(self.spark, self._path(folder)).names())
+        return sorted(part for part in written if _range_of(part) is not None)
+
     def _add_folder(self, name: str, types: dict[str, str], *folders: str) -> None:
+        """After n appends a table has O(log n) folders, and a row was rewritten O(log n) times."""
         table = self.tables.get(name, StoredTable(types, [], {}))
-        self.tables[name] = StoredTable(table.types, [*table.parts, *folders], table.notes)
+        parts = [*table.parts, *folders]
+        for tier in itertools.count():
+            full = [part for part in parts if _range_of(part) is None and _tier_of(part) == tier]
+            if len(full) < FOLDERS_PER_TIER:
+                break
+            merged = self._write(self._scan(StoredTable(table.types, full, table.notes)), tier=tier + 1)
+            parts = [*(part for part in parts if part not in full), *merged]
+        self.tables[name] = StoredTable(table.types, parts, table.notes)
 
     def _require_free(self, name: str) -> None:
         if name in self:
@@ -196,11 +250,14 @@ class Warehouse:
         self._lock = threading.RLock()
         self._version = 0
         self._tables: dict[str, StoredTable] = {}
+        # The manifests and data folders that this instance wrote, with the last version to use each.
+        self._own_paths: dict[str, int] = {}
 
     def snapshot(self) -> Snapshot:
         """The tables as last published."""
         with self._lock:
-            if _manifest_name(self._version + 1) in self._manifests or not self._version:
+            current, following = (_manifest_name(self._version + step) for step in (0, 1))
+            if following in self._manifests or current not in self._manifests:
                 self._load_latest()
             return Snapshot(self.spark, self._data_root, self._tables)
 
@@ -211,6 +268,8 @@ class Warehouse:
         transaction = Transaction(self.spark, self._data_root, before)
         yield transaction
         self.commit(before, transaction.tables)
+        with self._lock:
+            self._own_paths.update(dict.fromkeys(transaction.written, self._version))
 
     def commit(self, before: Mapping[str, StoredTable], after: Mapping[str, StoredTable]) -> None:
         """Publish the difference between two states, unless others changed the same tables."""
@@ -227,6 +286,8 @@ class Warehouse:
             manifest = json.dumps({name: asdict(table) for name, table in tables.items()})
             self._manifests.add_text(_manifest_name(self._version + 1), manifest)
             self._version, self._tables = self._version + 1, tables
+            manifest_path = posixpath.join(self.root, "manifests", _manifest_name(self._version))
+            self._own_paths[manifest_path] = self._version
 
     def read(self, name: str) -> DataFrame:
         """The rows of a table as last published."""
@@ -251,10 +312,26 @@ class Warehouse:
 
     def unused_folders(self) -> list[str]:
         """Data folders that no table uses: earlier versions, and failed or running writes."""
-        tables = self.snapshot().tables.values()
-        used = {part.split("/")[0] for table in tables for part in table.parts}
         present = Folder(self.spark, self._data_root).names()
-        return [posixpath.join(self._data_root, name) for name in sorted(set(present) - used)]
+        return sorted({posixpath.join(self._data_root, name) for name in present} - self._in_use())
+
+    def expire(self) -> None:
+        """Remove what this very instance wrote and none of the last ``KEPT_VERSIONS`` uses.
+
+        A job that commits without end calls this after every commit.
+        """
+        with self._lock:
+            in_use = self._in_use()
+            for path, last_used in list(self._own_paths.items()):
+                if path in in_use:
+                    self._own_paths[path] = self._version
+                elif last_used + KEPT_VERSIONS <= self._version:
+                    Folder(self.spark, path).remove()
+                    del self._own_paths[path]
+
+    def _in_use(self) -> set[str]:
+        parts = (part for table in self.snapshot().tables.values() for part in table.parts)
+        return {posixpath.join(self._data_root, part.split("/")[0]) for part in parts}
 
     def _load_latest(self) -> None:
         names = [name for name in self._manifests.names() if name.endswith(".json")]
@@ -264,9 +341,17 @@ class Warehouse:
             self._tables = {name: StoredTable(**entry) for name, entry in entries.items()}
 
 
-def _part_of(file: str) -> str:
-    """The path of a data file below the warehouse's data folder."""
-    return file.rpartition("/data/")[2]
+def _winners(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    return first_per_group(rows, keys, [F.desc(c[1:]) if c.startswith("-") else c for c in order])
+
+
+def _range_of(part: str) -> int | None:
+    found = re.search(r"/in_range=(-?[0-9]+)$", part)
+    return int(found[1]) if found else None
+
+
+def _tier_of(part: str) -> int:
+    return int(part.split("/")[0].partition(".")[2] or 0)
 
 
 def _manifest_name(version: int) -> str:

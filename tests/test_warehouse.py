@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tallystar.sources.scratch import materialize
+from tallystar.sources.scratch import materialize, stores_only_result
 from tallystar.sources.warehouse import ConcurrentWriteError, TableExistsError, Warehouse
 from tests.comparison import rows
 
@@ -73,3 +73,16 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert all(os.path.normpath(named.removeprefix("file:")) in f for f in stored.inputFiles())
     assert stored.count() == 3
+
+
+def test_a_job_frees_its_intermediate_results_but_not_its_input(spark):
+    steps = [materialize(spark.range(3), "input")]
+
+    @stores_only_result
+    def job():
+        steps.append(materialize(steps[0], "step"))
+        return steps[-1]
+
+    steps.append(job())
+    present = [os.path.exists(step.inputFiles()[0].removeprefix("file:")) for step in steps]
+    assert present == [True, False, True]

@@ -36,7 +36,7 @@ def stream_dedup_reports(
 ) -> DataFrame:
     """Pass each incident on once as reports stream in, however late its duplicates come."""
     warehouse = open_warehouse(spark, output_dir)
-    feed = read_reports(spark, data_dir).select(*IDENTIFYING_COLUMNS)
+    feed = read_reports(spark, data_dir)
     replay(feed, "src_row_id", lambda stream: reports.deduplicate(stream, warehouse))
     return warehouse.read(reports.DISTINCT_REPORTS)
 
@@ -58,7 +58,7 @@ def stream_deadliest_by_group(
     warehouse = open_warehouse(spark, output_dir)
     feed = read_reports(spark, data_dir).select(*reports.CONTENDER_COLUMNS)
     replay(feed, "src_row_id", lambda stream: reports.track_deadliest_by_group(stream, warehouse))
-    return reports.group_leader_table(warehouse).compact()
+    return reports.group_leader_table(warehouse).read()
 
 
 def stream_apply_changes(
@@ -69,7 +69,7 @@ def stream_apply_changes(
     content = ("country_id", "city", "group_name", "n_kills")
     feed = read_changes(spark, data_dir).select(*_CHANGE_HEADER, *content)
     replay(feed, "received_at", lambda stream: changes.apply_changes(stream, warehouse))
-    latest = changes.latest_change_table(warehouse).compact()
+    latest = changes.latest_change_table(warehouse).read()
     return latest.select("src_row_id", "change_id", "changed_at", "deleted", *content)
 
 

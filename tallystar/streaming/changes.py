@@ -9,15 +9,17 @@ from pyspark.sql.streaming import StreamingQuery
 from tallystar.functions.dates import utc_day
 from tallystar.functions.incidents import is_delete
 from tallystar.operators.cleaning import null_placeholders
-from tallystar.operators.joins import star_join
-from tallystar.plans.maintenance import latest_first
+from tallystar.operators.joins import no_hot_keys, sparse_lookup, star_join
 from tallystar.schema import UNKNOWN
+from tallystar.sources.scratch import materialize
 from tallystar.sources.warehouse import Transaction, Warehouse
 from tallystar.streaming import sinks
-from tallystar.streaming.repeats import drop_repeats, thin_out
+from tallystar.streaming.repeats import drop_repeats
 
 KEYED_CHANGES = "keyed_changes"
 CLOSED_DAYS = "closed_days"
+DAILY_CHANGES = "daily_changes"
+COUNTED_CHANGES = "counted_changes"
 
 # Each name of a change, with the dimension that knows it and that dimension's key.
 NAME_KEYS = {
@@ -26,10 +28,19 @@ NAME_KEYS = {
     "group_name": ("dim_groups", "group_name_id"),
 }
 
+_DAILY_TYPES = {
+    "day": "date",
+    "is_final": "boolean",
+    "n_changes": "bigint",
+    "n_deletes": "bigint",
+    "n_too_late": "bigint",
+}
+
 
 def latest_change_table(warehouse: Warehouse) -> sinks.KeyedTable:
     """The table that ``apply_changes`` maintains."""
-    return sinks.KeyedTable(warehouse, "latest_changes", ["src_row_id"], latest_first())
+    latest_first = ["-changed_at", "-change_id"]
+    return sinks.KeyedTable(warehouse, "latest_changes", ["src_row_id"], latest_first)
 
 
 def apply_changes(
@@ -100,68 +111,59 @@ def close_days(
     warehouse: Warehouse,
     interval: str | None = None,
     wait_days: int = 1,
-    max_disorder: str = "1 hour",
+    max_delay_days: int = 30,
 ) -> StreamingQuery:
     """Publish the final number of changes of each UTC day, ``wait_days`` after it has ended.
 
-    The watermark runs on ``received_at``, which a log follows to within ``max_disorder``, rather
-    than on ``changed_at``. So the state holds only the ids received within that span and the
-    counts of the current day of arrival, yet a change that is days late is still counted, as too
-    late. A repeated row keeps its first ``received_at``: it is either remembered or behind the
-    watermark. A closed day's row is appended once and never changes.
+    Every distinct change is counted once: as too late if it was received after that wait or its
+    day is closed already, and else as in time. A day closes when a batch brings a change that was
+    received after its wait, and its counts never change again. A change received in the future, or
+    over ``max_delay_days`` after it was made, is counted like any other but closes no day.
+
+    Nothing is kept in memory between batches, and no watermark drops a row. Repeats are recognised
+    from a stored list of ids, of which a batch reads the days that it concerns.
     """
-    timed = changes.select("change_id", "change_type", "changed_at", "received_at")
-    arrivals = (
-        thin_out(timed, "change_id")
-        .withWatermark("received_at", max_disorder)
-        .dropDuplicates(["change_id", "received_at"])
-        .groupBy(F.window("received_at", "1 day"), utc_day(F.col("changed_at")).alias("day"))
-        .agg(*_change_counts(), F.max("received_at").alias("last_received_at"))
-        .withColumn("arrival_day", utc_day(F.col("window.start")))
-        .drop("window")
-    )
-    ledger = _arrival_table(warehouse)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        ledger.upsert(batch, batch_id)
-        counts, deadline = ledger.read(), F.date_add("day", wait_days)
-        watermark = F.max("last_received_at") - F.expr(f"INTERVAL {max_disorder}")
-        due = counts.where(deadline < counts.agg(utc_day(watermark)).scalar())
-        in_time = (F.col("arrival_day") <= deadline).cast("int")
-        final = due.groupBy("day").agg(
-            *(F.sum(in_time * F.col(count)).alias(count) for count in ("n_changes", "n_deletes"))
-        )
-        with warehouse.transaction() as transaction:
-            if CLOSED_DAYS in transaction:
-                closed = transaction.read(CLOSED_DAYS)
-                final = closed.unionByName(final.join(closed, "day", "left_anti"))
-            transaction.replace(CLOSED_DAYS, final)
 
-    return sinks.start(arrivals, write, warehouse, CLOSED_DAYS, interval)
+    def count(transaction: Transaction, batch: DataFrame) -> None:
+        new = materialize(_uncounted(transaction, batch), "new-changes")
+        transaction.append(COUNTED_CHANGES, new.select("day", "change_id").sortWithinPartitions("day"))
+        credible = (F.col("delay") <= max_delay_days) & (F.col("received_at") <= F.now())
+        [today] = new.where(credible).agg(utc_day(F.max("received_at"))).first()
+
+        transaction.declare(DAILY_CHANGES, _DAILY_TYPES, exist_ok=True)
+        known = transaction.read(DAILY_CHANGES)
+        in_time = (F.col("delay") <= wait_days) & F.expr("is_final IS NOT TRUE")
+        weights = (flag.cast("bigint") for flag in (in_time, in_time & is_delete(), ~in_time))
+        added = new.join(known, "day", "left").select("day", F.lit(False), *weights)
+        is_due = F.date_add("day", wait_days) < F.lit(today).cast("date")
+        is_final = (F.max("is_final") | is_due).eqNullSafe(True).alias("is_final")
+        sums = (F.sum(name).alias(name) for name in known.columns[2:])
+        transaction.replace(DAILY_CHANGES, known.union(added).groupBy("day").agg(is_final, *sums))
+        closed = transaction.read(DAILY_CHANGES).where("is_final")
+        transaction.replace(CLOSED_DAYS, closed.select("day", "n_changes", "n_deletes"))
+
+    day = utc_day(F.col("changed_at")).alias("day")
+    delay = F.date_diff(utc_day(F.col("received_at")), day).alias("delay")
+    timed = changes.select("change_id", "change_type", "received_at", day, delay)
+    write = sinks.exactly_once(warehouse, DAILY_CHANGES, count)
+    return sinks.start(timed, write, warehouse, DAILY_CHANGES, interval)
 
 
 def daily_counts(warehouse: Warehouse) -> DataFrame:
-    """What ``close_days`` knows of every day, and whether its counts are final.
-
-    ``n_too_late`` counts the changes that arrived after their day was closed.
-    """
-    arrived = (
-        _arrival_table(warehouse)
-        .read()
-        .groupBy("day")
-        .agg(F.sum("n_changes").alias("all_changes"), F.sum("n_deletes").alias("all_deletes"))
-    )
-    return arrived.join(warehouse.read(CLOSED_DAYS), "day", "left").selectExpr(
-        "day",
-        "n_changes IS NOT NULL AS is_final",
-        "coalesce(n_changes, all_changes) AS n_changes",
-        "coalesce(n_deletes, all_deletes) AS n_deletes",
-        "coalesce(all_changes - n_changes, 0) AS n_too_late",
-    )
-
-
-def _arrival_table(warehouse: Warehouse) -> sinks.KeyedTable:
-    return sinks.totals_table(warehouse, "change_arrivals", ["day", "arrival_day"])
+    """What ``close_days`` knows of every day, and whether its counts are final."""
+    return warehouse.read(DAILY_CHANGES)
+
+
+def _uncounted(transaction: Transaction, batch: DataFrame) -> DataFrame:
+    """The distinct changes of a batch that no earlier batch had."""
+    if COUNTED_CHANGES not in transaction:
+        return batch.distinct()
+    offered = materialize(batch.distinct(), "offered-changes")
+    first, last = offered.agg(F.min("day"), F.max("day")).first()
+    counted = transaction.read(COUNTED_CHANGES).where(F.col("day").between(first, last))
+    ids = offered.select("change_id")
+    repeated = sparse_lookup(counted, ids, ["change_id"], "left_semi", hot=no_hot_keys)
+    return offered.join(repeated, "change_id", "left_anti")
 
 
 def _change_counts() -> list[Column]:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def drop_repeats(stream: DataFrame, key: str) -> DataFrame:
@@ -15,12 +18,14 @@ def thin_out(stream: DataFrame, key: str) -> DataFrame:
     """Drop the repeats within every Arrow batch, before anything is shuffled.
 
     Unlike its batch form, streaming ``dropDuplicates`` has no map-side step, so a row that is
-    repeated very often would otherwise send all its copies to one task.
+    repeated very often would otherwise send all its copies to one task. Only the keys go through
+    Python; the rows wait in the JVM.
     """
 
-    def first_of_each_key(batches):
-        for batch in batches:
-            keys = batch.column(key)
-            yield batch.take(pc.index_in(pc.unique(keys), keys))
+    @F.arrow_udf("boolean")
+    def is_first(keys: pa.Array) -> pa.Array:
+        firsts = np.zeros(len(keys), bool)
+        firsts[pc.index_in(pc.unique(keys), keys)] = True
+        return pa.array(firsts)
 
-    return stream.mapInArrow(first_of_each_key, stream.schema)
+    return stream.where(is_first.asNondeterministic()(key))

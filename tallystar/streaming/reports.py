@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallystar.plans import cleaning, ingest
 from tallystar.plans.cleaning import REPORT_KEY
-from tallystar.plans.facts import deadliest_first
 from tallystar.plans.reports import totals_by_year
 from tallystar.schema import DUPLICATE_KEY
 from tallystar.sources import csv
@@ -51,8 +50,10 @@ def deduplicate(
     """
     identity = F.coalesce(REPORT_KEY, F.col("src_row_id").cast("string").cast("binary"))
     keyed = cleaning.keyed_reports(reports).withColumn(REPORT_KEY, identity)
-    first_seen = drop_repeats(keyed, REPORT_KEY)
     is_undated = cleaning.has_impossible_date()
+    # Only the quarantine keeps whole reports, so the others travel without their further columns.
+    further = {c: F.when(is_undated, F.col(c)) for c in reports.columns if c not in DUPLICATE_KEY}
+    first_seen = drop_repeats(keyed.withColumns(further), REPORT_KEY)
     destination = F.when(is_undated, UNDATED_REPORTS).otherwise(DISTINCT_REPORTS)
     tables = {DISTINCT_REPORTS: DUPLICATE_KEY, UNDATED_REPORTS: reports.columns}
 
@@ -81,7 +82,7 @@ def total_by_country_year(
 
 def group_leader_table(warehouse: Warehouse) -> sinks.KeyedTable:
     """The table that ``track_deadliest_by_group`` maintains."""
-    order = deadliest_first(LEADER_COLUMNS)
+    order = ["-n_kills", *cleaning.INCIDENT_ORDER]
     return sinks.KeyedTable(warehouse, "deadliest_by_group", ["group_name"], order)
 
 

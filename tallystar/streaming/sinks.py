@@ -6,12 +6,12 @@ import posixpath
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallystar.operators.groups import first_per_group
 from tallystar.session import listing_settings, temporary_defaults
+from tallystar.sources.scratch import scratch_scope
 from tallystar.sources.warehouse import Transaction, Warehouse
 
 BatchWriter = Callable[[DataFrame, int], None]
@@ -37,12 +37,18 @@ def start(
     """Start writing the new and changed rows of ``stream``, or resume where job ``name`` stopped.
 
     With an ``interval`` such as ``"1 minute"`` the job runs until it is stopped. Without one it
-    ends once it has caught up.
+    ends once it has caught up. After each batch it frees what it has written and no longer needs.
     """
+
+    def write_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            write(batch, batch_id)
+        warehouse.expire()
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(write)
+        .foreachBatch(write_and_tidy)
         .option("checkpointLocation", posixpath.join(warehouse.root, "streams", name))
         .trigger(**trigger)
     )
@@ -72,41 +78,28 @@ def exactly_once(
 class KeyedTable:
     """A table that shows, for every key, the first row in ``order`` that was ever written to it.
 
-    The outcome depends neither on the order of batches nor on their being repeated. A batch is
-    appended as it comes and outranked rows are skipped when reading; only every ``max_parts``-th
-    batch rewrites the table without them. Small tables can afford to do that every time.
+    The outcome does not depend on the order of batches, and a replayed batch is skipped.
     """
 
     warehouse: Warehouse
     name: str
     keys: Sequence[str]
-    order: Sequence[str | Column]
-    max_parts: int = 32
+    order: Sequence[str]
 
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one batch into the table."""
-        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        with self.warehouse.transaction() as transaction:
-            if self.name in transaction and len(transaction.paths(self.name)) >= self.max_parts:
-                everything = rows.unionByName(transaction.read(self.name))
-                transaction.replace(self.name, self._winners(everything))
-            else:
-                transaction.append(self.name, self._winners(rows))
 
-    def compact(self) -> DataFrame:
-        """Rewrite the table with one row per key, for readers of its files, and return those."""
-        with self.warehouse.transaction() as transaction:
-            transaction.replace(self.name, self._winners(transaction.read(self.name)))
-        return transaction.read(self.name).drop("batch_id")
+        def merge(transaction: Transaction, rows: DataFrame) -> None:
+            rows = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            transaction.upsert(self.name, rows, self.keys, self.order)
+
+        exactly_once(self.warehouse, self.name, merge)(batch, batch_id)
 
     def read(self) -> DataFrame:
         """One row per key."""
-        return self._winners(self.warehouse.read(self.name)).drop("batch_id")
-
-    def _winners(self, rows: DataFrame) -> DataFrame:
-        return first_per_group(rows, self.keys, self.order)
+        return self.warehouse.read(self.name).drop("batch_id")
 
 
 def totals_table(warehouse: Warehouse, name: str, keys: Sequence[str]) -> KeyedTable:
-    """A small table of running aggregates, in which a later batch overrides an earlier one."""
-    return KeyedTable(warehouse, name, keys, [F.desc("batch_id")], max_parts=1)
+    """A table of running aggregates, in which a later batch overrides an earlier one."""
+    return KeyedTable(warehouse, name, keys, ["-batch_id"])

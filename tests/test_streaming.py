@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime
+import os
 import random
+import time
 from collections import Counter
 from pathlib import Path
 
@@ -12,6 +14,7 @@ import pytest
 
 from tallystar.queries.streams import stream_close_days_with_cutoff
 from tallystar.schema import CHANGE_TYPES, REPORT_TYPES, ddl
+from tallystar.sources import warehouse as storage
 from tallystar.streaming import changes, reports, sinks
 from tallystar.streaming.sources import watch_folder
 from tests.comparison import assert_same, defined, rows
@@ -26,9 +29,10 @@ class Feed:
         self.inbox = Path(warehouse.root).with_name("inbox")
         self.inbox.mkdir()
 
-    def send(self, batch):
+    def send(self, batch, age_days=0):
         name = f"{len(list(self.inbox.iterdir()))}.parquet"
         pq.write_table(table(batch, self.types), self.inbox / name)
+        os.utime(self.inbox / name, (time.time() - age_days * 86_400,) * 2)
         stream = watch_folder(self.warehouse.spark, str(self.inbox), ddl(self.types))
         query = self.job(stream, self.warehouse)
         query.awaitTermination()
@@ -84,21 +88,53 @@ def test_change_streams_survive_disorder_and_a_crash(warehouse, awkward_dir, nam
     assert_same(output(warehouse).read().select(*expected.column_names), expected)
 
 
+def test_attached_keys_survive_disorder_and_a_crash(spark, warehouse, awkward_dir):
+    names = [name for name, _ in changes.NAME_KEYS.values()]
+    warehouse.publish({name: spark.createDataFrame(defined(name, awkward_dir)) for name in names})
+    job = changes.attach_keys
+    run_shuffled_with_a_crash(warehouse, awkward_dir, "incident_changes", CHANGE_TYPES, job)
+    assert_same(warehouse.read(changes.KEYED_CHANGES), defined("stream_attach_keys", awkward_dir))
+
+
+def test_a_withdrawal_in_an_old_file_hides_the_report_from_every_reader(warehouse):
+    feed = Feed(warehouse, CHANGE_TYPES, changes.apply_changes)
+    feed.send([change(1, 1, made=0)])
+    feed.forget_last_commit()
+    feed.send([change(2, 1, made=1, change_type="delete")], age_days=30)
+    assert rows(warehouse.read("latest_changes"), "src_row_id", "deleted") == [(1, True)]
+
+
 def test_every_report_with_an_impossible_date_is_set_aside(warehouse):
-    twins = [{"src_row_id": n, "year": 2001, "month": 2, "day": 30} for n in (1, 2)]
+    twins = [{"src_row_id": n, "year": 2001, "month": 2, "day": 30, "motive": "m"} for n in (1, 2)]
     query = Feed(warehouse, REPORT_TYPES, reports.deduplicate).send(twins)
-    assert rows(warehouse.read(reports.UNDATED_REPORTS), "src_row_id", "day") == [(1, 30), (2, 30)]
+    assert_same(warehouse.read(reports.UNDATED_REPORTS), table(twins))
     assert warehouse.read(reports.DISTINCT_REPORTS).count() == 0
     assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
 
 
-def test_a_keyed_table_keeps_its_winners_through_compaction(spark, warehouse):
-    lowest = sinks.KeyedTable(warehouse, "lowest", ["key"], ["value"], max_parts=2)
+def test_a_keyed_table_keeps_its_winners_in_a_bounded_number_of_folders(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(storage, "FOLDERS_PER_TIER", 2)
+    monkeypatch.setattr(storage, "KEPT_VERSIONS", 1)
+    earlier = storage.Warehouse(spark, warehouse.root).replace("other", spark.range(1))
+    warehouse.replace("other", spark.range(2))
+
+    lowest = sinks.KeyedTable(warehouse, "lowest", ["key"], ["value"])
     batches = [[("a", 5), (None, 1)], [("a", 3), ("a", 4)], [("a", 9), ("b", 2)], [(None, 0)]]
-    for batch_id, batch in enumerate(batches):
+    for batch_id, batch in enumerate([*batches, [("b", 7)]]):
         lowest.upsert(frame(spark, "key string, value int", batch), batch_id)
+        warehouse.expire()
         assert len(warehouse.snapshot().paths("lowest")) <= 2
     assert rows(lowest.read()) == [(None, 0), ("a", 3), ("b", 2)]
+    assert len(warehouse.unused_folders()) == earlier.count() == 1
+    assert len(list(Path(warehouse.root).glob("manifests/*.json"))) == 2
+
+
+def test_disordered_and_far_future_changes_are_all_counted(warehouse):
+    feed = Feed(warehouse, CHANGE_TYPES, changes.close_days)
+    feed.send([change(1, 1, made=1, arrived=20), change(2, 1, made=1, arrived=700_000)])
+    feed.forget_last_commit()
+    feed.send([change(3, 1, made=2), change(1, 1, made=1, arrived=20), change(4, 1, made=3)])
+    assert [row[1:] for row in rows(changes.daily_counts(warehouse))] == [(False, 3, 0, 1)]
 
 
 def test_a_closed_day_never_changes_and_the_state_stays_small(warehouse):

@@ -1,9 +1,9 @@
 """Next year's monthly incidents per region.
 
-A region's daily rate is its last year's, plus a multiple of how that rate last changed. The
-multiple is fitted to all regions' history: it comes out positive where changes persist, and
-negative where they are mostly noise, which smooths them away. The rate is spread over the months
-by their lengths and by the region's seasonality, as far as that exceeds chance.
+A region's daily rate is followed from year to year by Holt's smoothing of level and trend. How fast
+either adapts is fitted to all regions' history: fast where changes persist, and slowly where they
+are mostly noise. The rate is spread over the months by their lengths and by the region's
+seasonality, as far as that exceeds chance.
 """
 
 from __future__ import annotations
@@ -17,9 +17,20 @@ from tallystar.sources.scratch import materialize
 
 _DAYS_IN_MONTH = "day(last_day(make_date(year, month, 1)))"
 
-# No season is believed to be more than this many times as busy as a usual month.
+# A month is a burst if it is this many times as busy as both its year and its season suggest.
 _BURST_FACTOR = 4
 
+# The shares of a year's surprise that may enter the level, and of that, the trend.
+_LEVEL_GAINS = [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0]
+_TREND_GAINS = [0.0, 0.05, 0.1, 0.2, 0.4, 0.7, 1.0]
+
+_SMOOTHED = """
+    aggregate(rates, struct(rates[0] AS expected, 0D AS trend, 0D AS error), (s, rate) -> struct(
+        s.expected + s.trend + level_gain * (1 + trend_gain) * (rate - s.expected) AS expected,
+        s.trend + level_gain * trend_gain * (rate - s.expected) AS trend,
+        s.error + abs(rate - s.expected) AS error)) AS smoothed
+"""
+
 
 def forecast_regions(incidents: DataFrame, year: int = CALENDAR_END.year) -> Outcome:
     """Forecast every month of ``year`` from the years before it, beside what happened.
@@ -42,7 +53,7 @@ def forecast_regions(incidents: DataFrame, year: int = CALENDAR_END.year) -> Out
             count_in(year - 1).alias("previous"),
             F.max_by("days", "year").alias("days"),
         )
-        .join(_next_rates(history, year), "region_id")
+        .join(_next_rates(history), "region_id")
         .join(_seasonality(history), ["region_id", "month"])
         .select("region_id", "month", "actual", "previous", forecast.alias("forecast"))
     )
@@ -68,26 +79,36 @@ def _with_quiet_months(monthly: DataFrame, year: int) -> DataFrame:
 
 
 def _without_bursts(history: DataFrame) -> DataFrame:
-    """Count a month far above the rest of its year as usual: one event is no trend or season."""
+    """Count a one-off peak as a normal month of its kind: one event is no trend or season.
+
+    A peak that the same month also shows the year before or after is a season, however high.
+    """
     usual = F.median("count").over(Window.partitionBy("region_id", "year"))
-    is_burst = F.col("count") > (usual + 2) * _BURST_FACTOR
-    return history.withColumn("count", F.when(is_burst, usual).otherwise(F.col("count")))
-
-
-def _next_rates(history: DataFrame, year: int) -> DataFrame:
-    """Per region, the expected incidents per day: an autoregression on yearly changes."""
-    in_order = Window.partitionBy("region_id").orderBy("year")
-    years = (
-        history.groupBy("region_id", "year")
-        .agg((F.sum("count") / F.sum("days")).alias("rate"))
-        .withColumn("change", F.col("rate") - F.lag("rate").over(in_order))
-        .withColumn("earlier_change", F.lag("change").over(in_order))
+    same_month = Window.partitionBy("region_id", "month").orderBy("year")
+    height = F.col("count") / (F.col("usual") + 2)
+    season = F.greatest(F.lag(height).over(same_month), F.lead(height).over(same_month))
+    is_burst = height > _BURST_FACTOR * F.greatest(season, F.lit(1.0))
+    normal = F.greatest("usual", season * (F.col("usual") + 2))
+    calmed = F.when(is_burst, normal).otherwise(F.col("count"))
+    return history.withColumn("usual", usual).withColumn("count", calmed)
+
+
+def _next_rates(history: DataFrame) -> DataFrame:
+    """Per region, the expected incidents per day, under the gains that forecast the past best."""
+    years = history.groupBy("region_id", "year").agg((F.sum("count") / F.sum("days")).alias("rate"))
+    rates = F.sort_array(F.collect_list(F.struct("year", "rate")))["rate"].alias("rates")
+    tried = (
+        years.groupBy("region_id")
+        .agg(rates)
+        .withColumn("level_gain", F.explode(F.lit(_LEVEL_GAINS)))
+        .withColumn("trend_gain", F.explode(F.lit(_TREND_GAINS)))
+        .select("region_id", F.struct("level_gain", "trend_gain").alias("gains"), F.expr(_SMOOTHED))
+    )
+    errors = tried.groupBy("gains").agg(F.round(F.sum("smoothed.error"), 9).alias("error"))
+    best = errors.agg(F.min(F.struct("error", "gains"))["gains"]).scalar()
+    return tried.where(F.col("gains") == best).selectExpr(
+        "region_id", "greatest(smoothed.expected, 0D) AS next_rate"
     )
-    slope = "median(try_divide(change, earlier_change))"
-    persistence = years.selectExpr(f"least(greatest(coalesce({slope}, 0), -1), 1)").scalar()
-    rate = F.col("rate") + persistence * F.coalesce("change", F.lit(0.0))
-    latest = years.where(F.col("year") == year - 1)
-    return latest.select("region_id", F.greatest(rate, F.lit(0.0)).alias("next_rate"))
 
 
 def _seasonality(history: DataFrame) -> DataFrame:

@@ -23,8 +23,7 @@ from tallystar.sources.scratch import materialize
 # Each name column, with the columns that make up the area in which its variants must meet.
 AREAS = {"group_name": ("country_id",), "city": ("country_id", "state")}
 
-# Among shorter names, too many real ones are one edit apart.
-_MIN_TYPO_LENGTH = 5
+_POSITION = ("latitude", "longitude")
 
 # A wildcard in place of a letter, a wildcard between two, or two neighbours in either order.
 # Spellings hold no "*" or "|". Digits get no wildcard: "Unit 12" is not a typo of "Unit 13".
@@ -39,21 +38,20 @@ _PATTERNS_AT_I = """
 
 
 def name_variants(
-    incidents: DataFrame, kinds: Sequence[str] = tuple(AREAS), min_ratio: float = 4.0
+    incidents: DataFrame,
+    kinds: Sequence[str] = tuple(AREAS),
+    min_ratio: float = 4.0,
+    short_length: int = 4,
 ) -> DataFrame:
     """One row per ``kind`` (the name's column) and ``name``, with its ``canonical_name``.
 
     ``relation`` is ``canonical``, ``restyled`` or ``misspelt``. ``n_incidents`` counts the name as
     written and ``n_merged`` all names with that canonical name. A typo's target must be at least
-    ``min_ratio`` times as common as the typo.
+    ``min_ratio`` times as common as the typo. Among spellings of up to ``short_length`` characters
+    many real names are one edit apart, so these must also occur at the very same coordinates.
     """
-    triples = ", ".join(f"'{kind}', {kind}, xxhash64({', '.join(AREAS[kind])})" for kind in kinds)
-    uses = (
-        incidents.selectExpr(f"stack({len(kinds)}, {triples}) AS (kind, name, area)")
-        .where(F.col("name").isNotNull())
-        .groupBy("kind", "name", "area")
-        .count()
-    )
+    mentions = _mentions(incidents, kinds)
+    uses = mentions.groupBy("kind", "name", "area").count()
     uses = materialize(uses.withColumn("spelling", _spelling("name")), "name-uses")
     names = uses.groupBy("kind", "spelling", "name").agg(F.sum("count").alias("n_incidents"))
     usual_name = F.min(F.struct(-F.col("n_incidents"), "name"))["name"]
@@ -63,7 +61,8 @@ def name_variants(
     numbered = spellings.withColumn("id", F.monotonically_increasing_id())
     spellings = materialize(numbered, "spellings")
 
-    typos = materialize(_typos(spellings, uses, min_ratio), "typos")
+    meetings = _meeting_places(mentions, uses, short_length)
+    typos = materialize(_typos(spellings, meetings, min_ratio), "typos")
     gained = typos.groupBy(F.col("target").alias("id")).agg(F.sum("weight").alias("gained"))
     canonical = spellings.join(gained, "id", "left").selectExpr(
         "id AS target", "usual_name AS canonical_name", "weight + coalesce(gained, 0) AS n_merged"
@@ -103,6 +102,25 @@ def merged_group_ranks(incidents: DataFrame) -> DataFrame:
     return ranked.select("position", *groups.columns)
 
 
+def _mentions(incidents: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """Every use of a name, with its ``area`` and its ``spot``, which is null without coordinates."""
+    spot = F.lit(None).cast("bigint")
+    if set(_POSITION) <= set(incidents.columns):
+        spot = F.when(F.expr("abs(latitude) + abs(longitude) > 0"), F.xxhash64(*_POSITION))
+    triples = ", ".join(f"'{kind}', {kind}, xxhash64({', '.join(AREAS[kind])})" for kind in kinds)
+    names = F.expr(f"stack({len(kinds)}, {triples}) AS (kind, name, area)")
+    return incidents.select(spot.alias("spot"), names).where(F.col("name").isNotNull())
+
+
+def _meeting_places(mentions: DataFrame, uses: DataFrame, short_length: int) -> DataFrame:
+    """Each ``area`` in which a spelling may meet its variants; for a short one, single spots."""
+    length = F.length("spelling")
+    near_short = uses.where(length <= short_length + 1).select("kind", "name", "area", "spelling")
+    spots = lookup(mentions.where("spot IS NOT NULL"), near_short, ["kind", "name", "area"], "inner")
+    spots = spots.select("kind", "spelling", F.xxhash64("area", "spot").alias("area"))
+    return uses.where(length > short_length).select(spots.columns).union(spots).distinct()
+
+
 def _spelling(name: str) -> Column:
     """A name in lower case without accents, with single spaces between its words."""
 
@@ -115,15 +133,14 @@ def _spelling(name: str) -> Column:
     return F.trim(F.regexp_replace(unaccented, r"[^\p{L}\p{M}\p{N}]+", " "))
 
 
-def _typos(spellings: DataFrame, uses: DataFrame, min_ratio: float) -> DataFrame:
+def _typos(spellings: DataFrame, meetings: DataFrame, min_ratio: float) -> DataFrame:
     """``id`` and ``weight`` of each misspelling, and the ``target`` that it stands for.
 
     A pattern leaves one character open, so no more spellings share it than there are characters.
     """
     commonest = F.max(F.struct("weight", "tie_break", "id")).over(Window.partitionBy("pattern"))
     nominations = (
-        spellings.where(F.length("spelling") >= _MIN_TYPO_LENGTH)
-        .join(uses.select("kind", "spelling", "area").distinct(), ["kind", "spelling"])
+        spellings.join(meetings, ["kind", "spelling"])
         .selectExpr("*", "explode(sequence(1, length(spelling) + 1)) AS i")
         .selectExpr("*", "substr(spelling, i, 1) AS this", "substr(spelling, i + 1, 1) AS next")
         .withColumn("shape", F.explode(F.expr(_PATTERNS_AT_I)))

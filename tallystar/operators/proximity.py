@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import itertools
 import math
 from collections.abc import Sequence
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallystar.operators.graph import connected_components
 from tallystar.operators.joins import hot_keys, lookup, union_all
-from tallystar.sources.scratch import materialize
+from tallystar.sources.scratch import materialize, stores_only_result
 
 _AXES = ("x", "y", "z")
 
@@ -19,11 +20,12 @@ _AXES = ("x", "y", "z")
 _TILE_RADII = 8
 
 # A closer look cuts every edge of a cell in four. After this many, a cell is as small as the
-# floating-point error of the positions.
+# floating-point error of the positions, and is cut into its distinct positions instead.
 _ZOOM = 4
 _MAX_ZOOMS = 20
 
 
+@stores_only_result
 def cluster_nearby(
     points: DataFrame, point_id: str, keys: Sequence[str], radius: float, max_days: int
 ) -> DataFrame:
@@ -73,6 +75,8 @@ def cluster_nearby(
 
 def _cell_of(side: float, zooms: int) -> Column:
     """Scaling by a power of two is exact, so the cells of all zoom levels nest."""
+    if zooms > _MAX_ZOOMS:
+        return F.struct(*_AXES)
     return F.struct(*(F.floor(F.col(axis) / side * _ZOOM**zooms).alias(axis) for axis in _AXES))
 
 
@@ -133,7 +137,7 @@ def _links(
     """
     found = []
     points = members.select(point_id, *_AXES, F.col("node").alias("part"))
-    for zooms in range(1, _MAX_ZOOMS + 2):
+    for zooms in itertools.count(1):
         found.append(pairs.where("linked").select("a", "b"))
         undecided = pairs.drop("linked").join(found[-1], ["a", "b"], "left_anti")
         undecided = materialize(undecided, "pairs")

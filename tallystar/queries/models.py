@@ -61,12 +61,13 @@ def forecast_region_incidents(
 
 def resolve_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map every restyled or misspelt group and city name to the name that it stands for."""
-    return names.name_variants(incidents_of(spark, data_dir))
+    columns = ("group_name", "city", "state", "country_id", "latitude", "longitude")
+    return names.name_variants(star_of(spark, data_dir, *columns).incidents)
 
 
 def rank_merged_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total and rank the known groups once the variants of their names are merged."""
-    star = star_of(spark, data_dir, "group_name", "country_id", "n_kills")
+    star = star_of(spark, data_dir, "group_name", "country_id", "n_kills", "latitude", "longitude")
     return names.merged_group_ranks(star.incidents)
 
 

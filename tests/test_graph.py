@@ -85,8 +85,10 @@ def test_group_centrality_solves_its_equations(spark, request, tables):
     assert scores == pytest.approx(exact_page_rank(weights), rel=0.005)
 
 
-def test_proximity_clusters_equal_those_from_all_pairs(spark):
+@pytest.mark.parametrize("max_zooms", [20, 0])
+def test_proximity_clusters_equal_those_from_all_pairs(spark, monkeypatch, max_zooms):
     """Clumps lie about one radius apart, so that many cells must be cut up to decide."""
+    monkeypatch.setattr("tallystar.operators.proximity._MAX_ZOOMS", max_zooms)
     rng = random.Random(3)
     centres = [(n * 1.55, rng.uniform(-0.3, 0.3), rng.uniform(7.7, 8.3)) for n in range(-15, 15)]
     places = [[c + rng.uniform(-0.35, 0.35) for c in rng.choice(centres)] for _ in range(900)]

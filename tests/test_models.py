@@ -161,6 +161,27 @@ def test_the_forecast_follows_trend_and_season_but_not_the_future(spark):
     assert_same(blind.drop("actual"), found.drop("actual"))
 
 
+@pytest.mark.parametrize("peak", [6, 20])
+def test_a_high_peak_that_comes_every_year_is_forecast(spark, peak):
+    incidents = spark.range(2005 * 12, 2022 * 12).selectExpr(
+        "1 AS region_id",
+        "make_date(id div 12, id % 12 + 1, 5) AS date",
+        f"explode(sequence(1, if(id % 12 = 6, {peak}, 1) * 30 + hash(id) % 6)) AS n",
+    )
+    quality = forecast.forecast_regions(incidents).quality.first()
+    assert quality.mean_absolute_error <= 1.1 * quality.baseline_mean_absolute_error
+
+
+def test_short_names_merge_only_at_the_same_coordinates(spark):
+    # Made-up towns; "Arm" and "An" are typos of "Arn", and "Orn" lies elsewhere.
+    uses = [*[("Arn", 5.0)] * 9, ("Arm", 5.0), ("An", 5.0), ("Orn", 6.0), ("Ern", None)]
+    incidents = frame(spark, "city string, latitude double", uses).selectExpr(
+        "*", "7D AS longitude", "1 AS country_id", "'North' AS state"
+    )
+    merged = names.name_variants(incidents, ["city"]).where("relation = 'misspelt'")
+    assert rows(merged, "name", "canonical_name") == [("An", "Arn"), ("Arm", "Arn")]
+
+
 def test_one_burst_of_incidents_does_not_derail_the_forecast(spark):
     incidents = spark.range(1990 * 12, 2022 * 12).selectExpr(
         "1 AS region_id",

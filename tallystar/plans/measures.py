@@ -8,7 +8,7 @@ measure is then a small query over those totals.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,6 +35,9 @@ MEASURED_COLUMNS = (
 # The code lists that are ranked by deaths, with their slicers. A ranking looks past its own one.
 _RANKED = {ATTACK_TYPES: "attack_types", TARGET_TYPES: "target_types"}
 
+# A context that fixes a type holds its id under another name, apart from the ids that it ranks.
+_SHOWN_NAMES = {f"own_{codes.id}": codes.id for codes in _RANKED}
+
 _ADDITIVE = ("n_incidents", "n_deaths", "n_with_outcome", "n_bridge_rows")
 
 
@@ -43,7 +46,8 @@ class Measures:
     """Measures over one star. Each method returns one row per context, unless it says otherwise.
 
     As on a dashboard, a count of nothing is null, and a text shows only its fixed parts when its
-    value is null.
+    value is null. A context may be a single attack or target type. That narrows it just as the
+    type's slicer would, so rankings and denominators that look past the slicer look past it too.
     """
 
     star: Star
@@ -59,9 +63,11 @@ class Measures:
         sums, lifted = dict.fromkeys(_ADDITIVE, F.sum), list(_RANKED.values())
         incidents = _contributions(slicers.candidates(star.incidents))
         cells = slicers.aggregate(incidents, grain, sums, lifted=lifted)
-        cells, keys = materialize(cells, "measure-cells"), ["selection_id", *by]
-        contexts = cells.where(" AND ".join(lifted)).select(*keys).distinct() if by else slicers.ids
-        return cls(star, keys, contexts, cells, slicers)
+        cells = materialize(cells, "measure-cells")
+        whole = cls(star, ["selection_id"], slicers.ids, cells, slicers)
+        if not by:
+            return whole
+        return whole._within(cells.where(" AND ".join(lifted)).select("selection_id", *by).distinct())
 
     @classmethod
     def per_group(cls, star: Star, by: Sequence[str]) -> Measures:
@@ -75,7 +81,15 @@ class Measures:
         )
         unfiltered = dict.fromkeys(_RANKED.values(), F.lit(True))
         cells = materialize(cells, "measure-cells").withColumns(unfiltered)
-        return cls(star, list(by), cells.select(*by).distinct(), cells, None)
+        contexts = cells.select(*by).distinct()
+        return cls(star, list(by), contexts, cells, None)._within(contexts)
+
+    def by_type(self, codes: CodeList) -> DataFrame:
+        """Each visible attack or target type of every context: its rank and its ``headlines``."""
+        ranked = materialize(self.ranking(codes).where("visible").drop("visible"), "ranked-types")
+        keys = [*self._shown_keys(), codes.id]
+        headlines = self._within(ranked.select(keys)).headlines()
+        return join_null_safe(ranked.drop("n_deaths"), headlines, keys, "inner")
 
     def totals(self) -> DataFrame:
         """The number of incidents and their deaths."""
@@ -94,19 +108,12 @@ class Measures:
 
         All types compete, also those without incidents and those that the context's own slicer on
         this list hides; ``visible`` is false for the latter. Ties share a rank and leave gaps.
+        A context that is itself one of the types has only that type's row.
         """
-        if codes.id in self.keys:
-            raise ValueError(f"A context that fixes {codes.id} has no other types to rank against.")
-        other_slicers = " AND ".join(name for other, name in _RANKED.items() if other != codes)
-        deaths = (
-            self.cells.where(other_slicers)
-            .groupBy(*self.keys, codes.id)
-            .agg(F.sum("n_deaths").alias("n_deaths"))
-        )
-        order = Window.partitionBy(*self.keys).orderBy(F.coalesce("n_deaths", F.lit(0)).desc())
-        members = join_null_safe(self._members(codes), deaths, [*self.keys, codes.id], "left")
-        rank = F.rank().over(order).alias("death_rank")
-        return members.select(*self.keys, codes.id, codes.label, "n_deaths", rank, "visible")
+        ranked = self._ranking(codes)
+        if _own(codes) in self.keys:
+            ranked = ranked.where(F.col(codes.id) == F.col(_own(codes))).drop(_own(codes))
+        return ranked.withColumnsRenamed(_SHOWN_NAMES)
 
     def top_attack(self) -> DataFrame:
         """The deadliest attack type, if visible, and the largest share among the visible ones."""
@@ -130,11 +137,45 @@ class Measures:
         figures = [_kidnapping_pct(), *_leader("attack"), *_leader("target"), *_top_two()]
         return self._per_context(parts, "n_incidents", "n_deaths", *figures)
 
+    def _within(self, contexts: DataFrame) -> Measures:
+        """The measures of narrower contexts. One that fixes a type gets the cells of all types."""
+        fixed = [codes for codes in _RANKED if codes.id in contexts.columns]
+        contexts = contexts.withColumnsRenamed({codes.id: _own(codes) for codes in fixed})
+        cells = self.cells
+        if added := [key for key in contexts.columns if key not in cells.columns]:
+            shared = [key for key in contexts.columns if key not in added]
+            types = contexts.groupBy(*shared).agg(F.collect_list(F.struct(*added)).alias("types"))
+            if shared:
+                cells = join_null_safe(cells, types, shared, "inner")
+            else:
+                cells = cells.withColumn("types", types.scalar())
+            cells = cells.select(*self.cells.columns, F.inline("types"))
+        narrowed = {_RANKED[codes]: F.col(codes.id).eqNullSafe(F.col(_own(codes))) for codes in fixed}
+        cells = cells.withColumns(narrowed)
+        return replace(self, keys=contexts.columns, contexts=contexts, cells=cells)
+
+    def _shown_keys(self) -> list[str]:
+        return [_SHOWN_NAMES.get(key, key) for key in self.keys]
+
+    def _ranking(self, codes: CodeList) -> DataFrame:
+        other_slicers = " AND ".join(name for other, name in _RANKED.items() if other != codes)
+        deaths = (
+            self.cells.where(other_slicers)
+            .groupBy(*self.keys, codes.id)
+            .agg(F.sum("n_deaths").alias("n_deaths"))
+        )
+        order = Window.partitionBy(*self.keys).orderBy(F.coalesce("n_deaths", F.lit(0)).desc())
+        members = join_null_safe(self._members(codes), deaths, [*self.keys, codes.id], "left")
+        if _own(codes) in self.keys:
+            members = members.withColumn("visible", F.col(codes.id).eqNullSafe(F.col(_own(codes))))
+        rank = F.rank().over(order).alias("death_rank")
+        return members.select(*self.keys, codes.id, codes.label, "n_deaths", rank, "visible")
+
     def _per_context(self, parts: Sequence[DataFrame], *figures: str | Column) -> DataFrame:
         joined = self.contexts
         for part in parts:
             joined = join_null_safe(joined, part, self.keys, "left")
-        return joined.select(*self.keys, *figures)
+        return joined.select(*self.keys, *figures).withColumnsRenamed(_SHOWN_NAMES)
 
     def _sums(self) -> DataFrame:
         selected = (F.sum(F.when(F.col("target_types"), F.col(n))).alias(n) for n in _ADDITIVE)
@@ -164,7 +205,11 @@ class Measures:
             F.max(deaths).alias("most_deaths"),
             F.sum(deaths).alias("all_deaths"),
         )
-        return self.ranking(codes).where("visible").groupBy(*self.keys).agg(podium.alias(name))
+        return self._ranking(codes).where("visible").groupBy(*self.keys).agg(podium.alias(name))
+
+
+def _own(codes: CodeList) -> str:
+    return f"own_{codes.id}"
 
 
 def _contributions(incidents: DataFrame) -> DataFrame:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallystar.operators.joins import union_all
 from tallystar.plans import cards, pages, reports
 from tallystar.plans.dimensions import GROUP_COLUMNS
 from tallystar.plans.facts import COUNTRY_CARD_COLUMNS, GROUP_CARD_COLUMNS, WEAPON_COLUMNS
@@ -11,7 +13,7 @@ from tallystar.plans.measures import MEASURED_COLUMNS, Measures
 from tallystar.plans.slicers import SLICED_COLUMNS, Slicers
 from tallystar.plans.star import Star
 from tallystar.queries.inputs import open_warehouse, star_of
-from tallystar.schema import ATTACK_TYPES, COUNTRIES, WEAPON_TYPES
+from tallystar.schema import ATTACK_TYPES, COUNTRIES, TARGET_TYPES, WEAPON_TYPES
 from tallystar.sources.tables import read_selections
 
 
@@ -82,6 +84,18 @@ def measures_by_country_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures.headlines().withColumnRenamed("calendar_year", "year")
 
 
+def measures_by_attack_and_target_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Break all headline figures down by attack type and by target type, under every selection."""
+    measures = _measures(spark, data_dir)
+    axes = union_all(
+        measures.by_type(codes)
+        .withColumnsRenamed({codes.id: "type_id", codes.label: "label"})
+        .withColumn("axis", F.lit(codes.label))
+        for codes in (ATTACK_TYPES, TARGET_TYPES)
+    )
+    return axes.select(*dict.fromkeys(["selection_id", "axis", *axes.columns]))
+
+
 def measure_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every saved selection its chosen country, group and year, and its titles."""
     star = star_of(spark, data_dir, "group_name", *COUNTRIES.columns)

@@ -8,7 +8,7 @@ from tallystar.plans import cards
 from tallystar.plans.measures import Measures
 from tallystar.plans.slicers import Slicers, selections_of
 from tallystar.plans.star import Star
-from tallystar.schema import ATTACK_TYPES, INCIDENT_COLUMNS
+from tallystar.schema import ATTACK_TYPES, INCIDENT_COLUMNS, TARGET_TYPES
 from tests.comparison import physical_plan, rows
 from tests.made_up import distinct_reports
 
@@ -91,6 +91,29 @@ def test_a_selection_can_be_broken_down_further(spark, star):
     assert ranks == [(2002, "C", 3), (2003, "C", 3)]
 
 
+def test_ranks_and_denominators_look_past_the_type_of_their_row(spark, star):
+    # Deaths in 2003: A 16, B 3 and C 1; on target X they are A 6, B 3 and C 1, and on Y, A 10.
+    measures = Measures.per_selection(star, Slicers(star, selections_of(spark, {"years": [2003]})))
+    shown = ("death_rank", "n_deaths", "top_attack", "top_two", "top_two_share")
+    assert rows(measures.by_type(ATTACK_TYPES), "attack_type", *shown) == [
+        ("A", 1, 16, "A", "A Or ", "100%"),
+        ("B", 2, 3, None, " Or B", "100%"),
+        ("C", 3, 1, None, " Or ", "%"),
+    ]
+    assert rows(measures.by_type(TARGET_TYPES), "target_type", *shown) == [
+        ("X", 1, 10, "A", "A Or B", "45%"),
+        ("Y", 1, 10, "A", "A Or C", "50%"),
+    ]
+
+
+def test_any_grouping_may_include_a_ranked_type(spark, star):
+    ranks = Measures.per_group(star, ["attack_type_id"]).ranking(ATTACK_TYPES)
+    assert rows(ranks, "attack_type", "death_rank") == [("A", 1), ("B", 2), ("C", 3)]
+    slicers = Slicers(star, selections_of(spark, {"years": [2003], "target_types": ["X"]}))
+    measures = Measures.per_selection(star, slicers, by=["calendar_year", "target_type_id"])
+    assert rows(measures.top_two_attacks()) == [(1, 2003, ord("X"), "A Or B", "45%")]
+
+
 def test_titles_name_a_country_only_if_it_is_the_only_one(spark, star):
     selections = selections_of(spark, {"countries": ["Aland"]}, {"countries": ["Aland", "Bland"]})
     titles = cards.titles(star, Slicers(star, selections))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallystar.functions.text import Matching, exact
 from tallystar.schema import UNKNOWN
 
 
@@ -18,9 +19,9 @@ def merged_totals() -> list[Column]:
     return [F.sum("n_incidents").alias("n_incidents"), F.sum("n_deaths").alias("n_deaths")]
 
 
-def is_known(name: str) -> Column:
+def is_known(name: str, matching: Matching = exact) -> Column:
     """Whether a name column holds a real name, rather than null or the placeholder."""
-    return F.col(name).isNotNull() & (F.col(name) != UNKNOWN)
+    return F.col(name).isNotNull() & (matching(F.col(name)) != matching(F.lit(UNKNOWN)))
 
 
 def is_located() -> Column:

@@ -1,10 +1,25 @@
-"""The texts that a dashboard shows: captions, short dates and whole percentages."""
+"""How texts are compared, and those that a dashboard shows: captions, dates and percentages."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Gives the form in which a text is compared and sorted.
+Matching = Callable[[Column], Column]
+
+
+def exact(text: Column) -> Column:
+    """Case, white space and Unicode form all matter."""
+    return text
+
+
+def folded(text: Column) -> Column:
+    """Case and trailing spaces do not matter. "I" is "i" in every locale."""
+    return F.lower(F.replace(F.rtrim(text), F.lit("I"), F.lit("i")))
+
 
 def caption(template: str, *values: Column) -> Column:
     """Fill each ``{}`` of a template. A null adds nothing, so the result is never null."""

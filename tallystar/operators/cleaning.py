@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.dates import real_date
+from tallystar.functions.text import Matching, exact
 
 
 def repair_date_parts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -21,9 +22,12 @@ def assemble_date(rows: DataFrame, year: str, month: str, day: str, name: str) -
     return rows.withColumn(name, real_date(year, month, day))
 
 
-def null_placeholders(rows: DataFrame, columns: Sequence[str], placeholder: Any) -> DataFrame:
+def null_placeholders(
+    rows: DataFrame, columns: Sequence[str], placeholder: Any, matching: Matching = exact
+) -> DataFrame:
     """Replace a value that stands for "not known" by null."""
-    return rows.withColumns({c: F.when(F.col(c) != placeholder, F.col(c)) for c in columns})
+    unknown = matching(F.lit(placeholder))
+    return rows.withColumns({c: F.when(matching(F.col(c)) != unknown, F.col(c)) for c in columns})
 
 
 def clamp_min(rows: DataFrame, column: str, floor: int | float) -> DataFrame:
@@ -32,9 +36,12 @@ def clamp_min(rows: DataFrame, column: str, floor: int | float) -> DataFrame:
     return rows.withColumn(column, F.when(F.col(column) < lowest, lowest).otherwise(F.col(column)))
 
 
-def recode_by_label(rows: DataFrame, code: str, label: str, codes: Mapping[str, int]) -> DataFrame:
+def recode_by_label(
+    rows: DataFrame, code: str, label: str, codes: Mapping[str, int], matching: Matching = exact
+) -> DataFrame:
     """Overwrite ``code`` wherever ``codes`` knows the right one for the row's ``label``."""
-    corrected = (F.when(F.col(label) == text, number) for text, number in codes.items())
+    own = matching(F.col(label))
+    corrected = (F.when(own == matching(F.lit(text)), number) for text, number in codes.items())
     return rows.withColumn(code, F.coalesce(*corrected, F.col(code)))
 
 

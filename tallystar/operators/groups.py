@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallystar.functions.text import Matching, exact
 from tallystar.operators.joins import hot_keys, lookup
 from tallystar.sources.scratch import materialize
 
@@ -23,10 +24,12 @@ def first_per_group(
     return rows.withColumn("_position", position).where(f"_position <= {count}").drop("_position")
 
 
-def most_frequent(counts: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:
+def most_frequent(
+    counts: DataFrame, keys: Sequence[str], value: str, weight: str, matching: Matching = exact
+) -> DataFrame:
     """Per group, the ``value`` with the highest total ``weight``. Ties go to the lowest value."""
     totals = counts.groupBy(*keys, value).agg(F.sum(weight).alias(weight))
-    return first_per_group(totals, keys, [F.desc(weight), value]).drop(weight)
+    return first_per_group(totals, keys, [F.desc(weight), matching(F.col(value))]).drop(weight)
 
 
 def top_rows(rows: DataFrame, order: Sequence[str | Column], count: int) -> DataFrame:

@@ -6,6 +6,7 @@ other value is rewritten, so two reports that differ only in ``Unknown`` versus
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,11 +15,13 @@ from pyspark.sql import functions as F
 from tallystar.functions.dates import is_real_date
 from tallystar.functions.fingerprints import fingerprint
 from tallystar.functions.incidents import is_located
+from tallystar.functions.text import Matching, exact
 from tallystar.operators import cleaning as rules
 from tallystar.operators.groups import first_per_group, mark_repeats
-from tallystar.operators.joins import lookup, no_hot_keys
+from tallystar.operators.joins import hot_keys, lookup, no_hot_keys, sparse_lookup
 from tallystar.operators.ordering import number_rows
 from tallystar.schema import DUPLICATE_KEY, EXTENT_CODES, INCIDENT_COLUMNS, SIDE_COLUMNS, UNKNOWN
+from tallystar.sources.scratch import materialize, stores_only_result
 from tallystar.sources.sizes import partitions_for
 
 # The fingerprint of a report's duplicate key. It identifies an incident across loads and builds.
@@ -74,9 +77,14 @@ def usable_reports(reports: DataFrame) -> DataFrame:
     return dated_reports(reports).where(is_located() & ~has_impossible_date())
 
 
-def with_report_key(usable: DataFrame) -> DataFrame:
+def with_report_key(usable: DataFrame, matching: Matching = exact) -> DataFrame:
     """Add the ``report_key`` to ``usable_reports``."""
-    return usable.withColumn(REPORT_KEY, fingerprint(usable, DUPLICATE_KEY))
+    if matching is exact:
+        return usable.withColumn(REPORT_KEY, fingerprint(usable, DUPLICATE_KEY))
+    forms = {c: f"_{c}" for c, kind in usable.dtypes if c in DUPLICATE_KEY and kind == "string"}
+    compared = usable.withColumns({form: matching(F.col(c)) for c, form in forms.items()})
+    key = fingerprint(compared, [forms.get(column, column) for column in DUPLICATE_KEY])
+    return compared.withColumn(REPORT_KEY, key).drop(*forms.values())
 
 
 def impossible_dates(reports: DataFrame) -> DataFrame:
@@ -84,14 +92,16 @@ def impossible_dates(reports: DataFrame) -> DataFrame:
     return dated_reports(reports).where(has_impossible_date()).drop("date", "date_status")
 
 
-def clean_reports(reports: DataFrame, tie_break: Sequence[str] = ()) -> DataFrame:
+def clean_reports(
+    reports: DataFrame, tie_break: Sequence[str] = (), matching: Matching = exact
+) -> DataFrame:
     """One cleaned row per incident, not yet numbered: its report with the lowest ``src_row_id``.
 
     The plan is lazy and has one shuffle, which carries the ``report_key`` and only those columns
     that the caller goes on to use.
     """
-    keyed = with_report_key(usable_reports(reports))
-    return _tidy(first_per_group(keyed, [REPORT_KEY], ["src_row_id", *tie_break]))
+    keyed = with_report_key(usable_reports(reports), matching)
+    return tidy(first_per_group(keyed, [REPORT_KEY], ["src_row_id", *tie_break]), matching)
 
 
 def number_incidents(incidents: DataFrame, columns: Sequence[str], start: int = 1) -> DataFrame:
@@ -102,20 +112,27 @@ def number_incidents(incidents: DataFrame, columns: Sequence[str], start: int =
     return numbered.select("incident_id", *columns)
 
 
-def working_table(reports: DataFrame, unique_ids: bool = False) -> DataFrame:
+def working_table(
+    reports: DataFrame, unique_ids: bool = False, matching: Matching = exact
+) -> DataFrame:
     """All incidents with all their columns, numbered.
 
     Duplicates are found and ids are counted on the keys alone. The wide rows then fetch their id
     in one join, which is their only shuffle. If ``src_row_id`` is known to be filled and unique,
-    ``unique_ids`` makes that join about a third cheaper.
+    ``unique_ids`` makes that join about a third cheaper. Names that ``matching`` takes for
+    equal get one spelling.
     """
-    incidents = clean_reports(reports)
+    incidents = clean_reports(reports, matching=matching)
     if unique_ids:
-        return incidents_by_row_id(reports, number_incidents(incidents, INCIDENT_ORDER))
-    return incidents_by_report_key(reports, number_incidents(incidents, [REPORT_KEY]))
+        whole = incidents_by_row_id(reports, number_incidents(incidents, INCIDENT_ORDER), matching)
+    else:
+        whole = incidents_by_report_key(reports, number_incidents(incidents, [REPORT_KEY]), matching)
+    return whole if matching is exact else _unify_names(materialize(whole, "incidents"), matching)
 
 
-def incidents_by_row_id(reports: DataFrame, ids: DataFrame) -> DataFrame:
+def incidents_by_row_id(
+    reports: DataFrame, ids: DataFrame, matching: Matching = exact
+) -> DataFrame:
     """The whole cleaned rows of the incidents that ``ids`` lists by date and ``src_row_id``.
 
     They gain its other columns. Joining on the date as well leaves the files of a large table
@@ -123,10 +140,12 @@ def incidents_by_row_id(reports: DataFrame, ids: DataFrame) -> DataFrame:
     """
     usable = usable_reports(reports)
     numbered = lookup(usable, ids, INCIDENT_ORDER, "inner", null_safe=True, hot=no_hot_keys)
-    return _tidy(numbered).select(*dict.fromkeys([*INCIDENT_COLUMNS, *ids.columns]))
+    return tidy(numbered, matching).select(*dict.fromkeys([*INCIDENT_COLUMNS, *ids.columns]))
 
 
-def incidents_by_report_key(reports: DataFrame, ids: DataFrame) -> DataFrame:
+def incidents_by_report_key(
+    reports: DataFrame, ids: DataFrame, matching: Matching = exact
+) -> DataFrame:
     """The whole cleaned rows of the incidents that ``ids`` lists by ``report_key``.
 
     Removing duplicates leaves the rows partitioned and sorted by that key, so the join does not
@@ -134,22 +153,33 @@ def incidents_by_report_key(reports: DataFrame, ids: DataFrame) -> DataFrame:
     survivor in every run.
     """
     others = [c for c in INCIDENT_COLUMNS if c in reports.columns and c not in DUPLICATE_KEY]
-    incidents = clean_reports(reports, tie_break=others)
+    incidents = clean_reports(reports, others, matching)
     numbered = incidents.join(ids.select(REPORT_KEY, "incident_id"), REPORT_KEY)
     return numbered.select(*INCIDENT_COLUMNS)
 
 
 def rejected_reports(reports: DataFrame) -> DataFrame:
-    """The whole reports that cleaning removes, with a ``reason`` and what a duplicate repeats."""
+    """The whole reports that cleaning removes, with a ``reason`` and what a duplicate repeats.
+
+    ``src_row_id`` must be unique. Reports are judged by their keys, and the few rejected ones are
+    then picked from a second scan.
+    """
+    found = sparse_lookup(reports, _rejections(reports), ["src_row_id"], "inner", hot=no_hot_keys)
+    return found.select(*reports.columns, "reason", "duplicate_of", "n_same_key")
+
+
+@stores_only_result
+def _rejections(reports: DataFrame) -> DataFrame:
+    keys = keyed_reports(reports).select("src_row_id", REPORT_KEY, is_located().alias("located"))
     is_duplicate = F.col("src_row_id") > F.col("first_id")
     reason = (
-        F.when(has_impossible_date(), "impossible_date")
+        F.when(F.col(REPORT_KEY).isNull(), "impossible_date")
         .when(is_duplicate, "duplicate")
-        .when(~is_located(), "no_location")
+        .when(~F.col("located"), "no_location")
     )
-    marked = mark_repeats(keyed_reports(reports), REPORT_KEY, "src_row_id")
+    marked = mark_repeats(materialize(keys, "report-keys"), REPORT_KEY, "src_row_id")
     return marked.select(
-        *reports.columns,
+        "src_row_id",
         reason.alias("reason"),
         F.when(is_duplicate, F.col("first_id")).alias("duplicate_of"),
         F.when(is_duplicate, F.col("n_same_key")).alias("n_same_key"),
@@ -198,12 +228,25 @@ def cleaning_audit(reports: DataFrame) -> DataFrame:
     )
 
 
-def _tidy(incidents: DataFrame) -> DataFrame:
+def tidy(incidents: DataFrame, matching: Matching = exact) -> DataFrame:
     """The rules that rewrite values, which apply once duplicates have been recognised."""
     incidents = rules.repair_date_parts(incidents, ["month", "day"])
-    incidents = rules.null_placeholders(incidents, ["state", "city"], UNKNOWN)
+    incidents = rules.null_placeholders(incidents, ["state", "city"], UNKNOWN, matching)
     incidents = rules.clamp_min(incidents, "prop_value", 0)
     incidents = rules.recode_by_label(
-        incidents, "prop_dam_extent_id", "prop_dam_extent", EXTENT_CODES
+        incidents, "prop_dam_extent_id", "prop_dam_extent", EXTENT_CODES, matching
     )
     return incidents.drop("date_status", *SIDE_COLUMNS)
+
+
+def _unify_names(incidents: DataFrame, matching: Matching) -> DataFrame:
+    """Write all equal state, city and group names in the least of their spellings."""
+    unified = incidents
+    for name in ("state", "city", "group_name"):
+        spellings = incidents.select(name, matching(F.col(name)).alias("form")).distinct()
+        least = spellings.groupBy("form").agg(F.min(name).alias("least"))
+        others = spellings.join(least, "form").where(F.col(name) != F.col("least")).drop("form")
+        hot = functools.partial(hot_keys, incidents, [name])
+        unified = sparse_lookup(unified, others, [name], hot=hot)
+        unified = unified.withColumn(name, F.coalesce("least", name)).select(incidents.columns)
+    return unified

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.dates import CALENDAR_END, CALENDAR_START, calendar_attributes
 from tallystar.functions.incidents import is_known, totals
+from tallystar.functions.text import Matching, exact
 from tallystar.operators.groups import most_frequent
 from tallystar.operators.joins import lookup
 from tallystar.operators.ordering import number_rows, preceding_total
@@ -32,14 +33,21 @@ def calendar(
     return dates.withColumns(calendar_attributes())
 
 
-def code_uses(rows: DataFrame, code_lists: Sequence[CodeList]) -> DataFrame:
+def code_uses(
+    rows: DataFrame, code_lists: Sequence[CodeList], matching: Matching = exact
+) -> DataFrame:
     """How often each (``code_list``, ``id``, ``label``) occurs in any slot, from a single pass."""
-    uses = [f"'{codes.label}', {slot}_id, {slot}" for codes in code_lists for slot in codes.slots]
-    return (
-        rows.selectExpr(f"stack({len(uses)}, {', '.join(uses)}) AS (code_list, id, label)")
+    slots = [f"'{codes.label}', {slot}_id, {slot}" for codes in code_lists for slot in codes.slots]
+    uses = (
+        rows.selectExpr(f"stack({len(slots)}, {', '.join(slots)}) AS (code_list, id, label)")
         .groupBy("code_list", "id", "label")
         .agg(F.count("*").alias("n_uses"))
     )
+    if matching is exact:
+        return uses
+    spelling = F.min("label").over(Window.partitionBy("code_list", matching(F.col("label"))))
+    unified = uses.withColumn("label", spelling).groupBy("code_list", "id", "label")
+    return unified.agg(F.sum("n_uses").alias("n_uses"))
 
 
 def code_dimension(uses: DataFrame, codes: CodeList) -> DataFrame:
@@ -62,37 +70,43 @@ def country_dimension(uses: DataFrame) -> DataFrame:
     return counted.select("country_id", "country", rank.cast("int").alias("rank_terror_attacks"))
 
 
-def display_labels(dimension: DataFrame, codes: CodeList) -> DataFrame:
+def display_labels(dimension: DataFrame, codes: CodeList, matching: Matching = exact) -> DataFrame:
     """One label per id, the greatest, so that showing labels never repeats a fact row."""
     with_id = dimension.where(F.col(codes.id).isNotNull())
-    return with_id.groupBy(codes.id).agg(F.max(codes.label).alias(codes.label))
+    greatest = F.max_by(codes.label, matching(F.col(codes.label)))
+    return with_id.groupBy(codes.id).agg(greatest.alias(codes.label))
 
 
-def place_dimension(incidents: DataFrame, place: str) -> DataFrame:
+def place_dimension(incidents: DataFrame, place: str, matching: Matching = exact) -> DataFrame:
     """The distinct names in the column ``place``, with ids in name order.
 
     An id is 1 + the number of incidents with an earlier name, so ids have gaps and change with
     the data. Places in different countries that share a name share an id.
     """
     names = incidents.where(F.col(place).isNotNull()).groupBy(place).count()
-    counted = preceding_total(names, [place], "count", "earlier")
+    counted = preceding_total(names, [matching(F.col(place))], "count", "earlier")
     return counted.select((F.col("earlier") + 1).alias(f"{place}_id"), place)
 
 
-def group_profiles(incidents: DataFrame, countries: DataFrame) -> DataFrame:
+def group_profiles(
+    incidents: DataFrame, countries: DataFrame, matching: Matching = exact
+) -> DataFrame:
     """Totals per group and, for a known group, the country label with most of its incidents."""
-    presence = incidents.where(is_known("group_name")).groupBy("group_name", "country_id").count()
+    known = incidents.where(is_known("group_name", matching))
+    presence = known.groupBy("group_name", "country_id").count()
     labels = countries.select("country_id", F.col("country").alias("prevalent_country"))
     labelled = lookup(presence, labels, ["country_id"], "inner")
-    prevalent = most_frequent(labelled, ["group_name"], "prevalent_country", "count")
+    prevalent = most_frequent(labelled, ["group_name"], "prevalent_country", "count", matching)
     return incidents.groupBy("group_name").agg(*totals()).join(prevalent, "group_name", "left")
 
 
-def group_dimension(incidents: DataFrame, countries: DataFrame) -> DataFrame:
+def group_dimension(
+    incidents: DataFrame, countries: DataFrame, matching: Matching = exact
+) -> DataFrame:
     """All groups, ``Unknown`` and the null name too, numbered by incidents and by deaths."""
-    groups = group_profiles(incidents, countries)
-    groups = number_rows(groups, [F.desc_nulls_last("n_deaths"), "group_name"], "by_deaths")
-    groups = number_rows(groups, [F.desc("n_incidents"), "group_name"], "group_name_id")
+    groups, name = group_profiles(incidents, countries, matching), matching(F.col("group_name"))
+    groups = number_rows(groups, [F.desc_nulls_last("n_deaths"), name], "by_deaths")
+    groups = number_rows(groups, [F.desc("n_incidents"), name], "group_name_id")
     return groups.select(
         "group_name_id",
         "group_name",

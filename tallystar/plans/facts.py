@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from tallystar.operators.cleaning import mask_rows
 from tallystar.operators.groups import first_per_group
-from tallystar.operators.joins import star_join
+from tallystar.operators.joins import ordered_join, star_join
 from tallystar.operators.slots import null_repeated_slots, slot_rows
 from tallystar.plans.cleaning import INCIDENT_ORDER
-from tallystar.plans.dimensions import display_labels
 from tallystar.schema import ATTACK_TYPES, COUNTRIES, WEAPON_SUBTYPES, WEAPON_TYPES
 from tallystar.wording import NO_SUMMARY, NOT_APPLICABLE
 
@@ -56,8 +55,9 @@ FACT_COLUMNS = (
 )
 
 # The columns of the working table that the weapon lists and the two kinds of card are built from.
-WEAPON_COLUMNS = (*WEAPON_TYPES.slot_ids, *WEAPON_SUBTYPES.slot_ids, "weap_detail")
-GROUP_CARD_COLUMNS = ("src_row_id", "date", "city", "summary", "group_name", "n_kills")
+# They hold no free text: the few winners fetch their summary afterwards.
+WEAPON_COLUMNS = (*WEAPON_TYPES.slot_ids, *WEAPON_SUBTYPES.slot_ids)
+GROUP_CARD_COLUMNS = ("src_row_id", "date", "city", "group_name", "n_kills")
 COUNTRY_CARD_COLUMNS = (
     *GROUP_CARD_COLUMNS,
     *COUNTRIES.columns,
@@ -78,6 +78,20 @@ def main_fact(incidents: DataFrame, places: dict[str, DataFrame]) -> DataFrame:
     return keyed.select(*(column for column in FACT_COLUMNS if column in present))
 
 
+def main_fact_in_order(rows: DataFrame, keys: DataFrame, identity: str) -> DataFrame:
+    """The main fact in order of ``incident_id``, and so of date, from one shuffle of wide ``rows``.
+
+    ``keys`` holds each incident's ``date``, its ``identity`` in the rows and the ids that they lack.
+    """
+    sides = (side.withColumn("_year", year_range()) for side in (rows, keys))
+    return main_fact(ordered_join(*sides, ["_year", "date", identity]), {})
+
+
+def year_range() -> Column:
+    """The range in which the main fact stores an incident: its year, or 0 if it has no date."""
+    return F.coalesce(F.year("date"), F.lit(0))
+
+
 def attack_slots(rows: DataFrame, carry: Sequence[str]) -> DataFrame:
     """One row per distinct attack type of a row. The first slot counts even if it is empty."""
     slots = ATTACK_TYPES.slot_ids
@@ -89,7 +103,9 @@ def attack_bridge(fact: DataFrame) -> DataFrame:
     return attack_slots(fact, ["country_id", "city_id", "incident_id"]).drop("slot")
 
 
-def weapon_bridge(rows: DataFrame, place: str = "city_id") -> DataFrame:
+def weapon_bridge(
+    rows: DataFrame, place: str = "city_id", details: Sequence[str] = ("weap_detail",)
+) -> DataFrame:
     """The weapon list that the dashboard counts, which has no incident column.
 
     It lists the second weapon slot exactly if the incident has a second *attack type*. That loses
@@ -98,8 +114,8 @@ def weapon_bridge(rows: DataFrame, place: str = "city_id") -> DataFrame:
     """
     guards = ATTACK_TYPES.slot_ids[:2]
     distinct = null_repeated_slots(rows, guards)
-    slots = slot_rows(distinct, [place, "weap_detail"], _WEAPON_SLOTS, guards)
-    return slots.select(place, *_WEAPON_SLOTS, "weap_detail")
+    slots = slot_rows(distinct, [place, *details], _WEAPON_SLOTS, guards)
+    return slots.select(place, *_WEAPON_SLOTS, *details)
 
 
 def incident_weapons(fact: DataFrame) -> DataFrame:
@@ -119,28 +135,32 @@ def deadliest_first(columns: Sequence[str]) -> list[str | Column]:
 
 
 def deadliest_per(incidents: DataFrame, *keys: str) -> DataFrame:
-    """The deadliest incident of every group of ``keys``."""
-    return first_per_group(incidents, keys, deadliest_first(incidents.columns))
+    """The deadliest incident of every group of ``keys``, without its summary."""
+    return first_per_group(incidents.drop("summary"), keys, deadliest_first(incidents.columns))
+
+
+def country_finalists(incidents: DataFrame) -> DataFrame:
+    """Per country id, the deadliest incident that has a city, an attack type and a weapon."""
+    shown = {"incident_id", "country_id", ATTACK_TYPES.id, *GROUP_CARD_COLUMNS}
+    finalists = deadliest_per(incidents.where(_fills_a_card()), "country_id")
+    return finalists.select(*(column for column in finalists.columns if column in shown))
 
 
 def deadliest_by_country(
-    incidents: DataFrame, countries: DataFrame, attack_types: DataFrame
+    finalists: DataFrame, countries: DataFrame, attack_labels: DataFrame
 ) -> DataFrame:
-    """Per country label, the deadliest incident that has a city, an attack type and a weapon.
+    """Per country label, the deadliest of the ``country_finalists``, with its summary if given.
 
     If nobody died in it, its details are hidden. An unknown count shows as 0 with the details.
     """
-    finalists = deadliest_per(incidents.where(_fills_a_card()), "country_id")
-    labels = {
-        "country_id": countries.select("country_id", "country"),
-        ATTACK_TYPES.id: display_labels(attack_types, ATTACK_TYPES),
-    }
-    winners = deadliest_per(star_join(finalists.drop("country", "attack_type"), labels), "country")
-    details = ["city", "summary", "attack_type", "group_name"]
+    labels = {"country_id": countries.select("country_id", "country"), ATTACK_TYPES.id: attack_labels}
+    labelled = star_join(finalists, labels)
+    winners = first_per_group(labelled, ["country"], deadliest_first(finalists.columns))
+    details = [c for c in ("city", "summary", "attack_type", "group_name") if c in winners.columns]
     shown = winners.select("country_id", "country", "date", *details, "n_kills")
     hidden = {"date": None, **dict.fromkeys(details, NOT_APPLICABLE)}
-    masked = mask_rows(shown, F.col("n_kills") == 0, hidden)
-    return masked.fillna({"summary": NO_SUMMARY, "n_kills": 0})
+    masked = mask_rows(shown, F.col("n_kills") == 0, hidden).fillna({"n_kills": 0})
+    return masked.fillna({"summary": NO_SUMMARY}) if "summary" in details else masked
 
 
 def deadliest_by_country_complete(incidents: DataFrame) -> DataFrame:
@@ -160,10 +180,16 @@ def deadliest_by_country_complete(incidents: DataFrame) -> DataFrame:
     )
 
 
-def deadliest_by_group(incidents: DataFrame, groups: DataFrame, cities: DataFrame) -> DataFrame:
-    """Per group, its deadliest incident. Incidents without a group name give a null id."""
+def group_finalists(incidents: DataFrame) -> DataFrame:
+    """Per group name, the deadliest of numbered incidents."""
+    winners = deadliest_per(incidents, "group_name")
+    return winners.select("incident_id", "country_id", *GROUP_CARD_COLUMNS)
+
+
+def deadliest_by_group(finalists: DataFrame, groups: DataFrame, cities: DataFrame) -> DataFrame:
+    """The ``group_finalists`` with their summaries, keyed. A null group name gives a null id."""
     keys = {"group_name": groups.select("group_name", "group_name_id"), "city": cities}
-    return star_join(deadliest_per(incidents, "group_name"), keys).select(
+    return star_join(finalists, keys).select(
         "group_name_id", "incident_id", "country_id", "date", "city_id", "n_kills", "summary"
     )
 

@@ -125,9 +125,9 @@ def top_groups(star: Star, count: int = 2) -> DataFrame:
 
 def deadliest_leaderboards(star: Star) -> DataFrame:
     """All countries, then all groups, in order of their deadliest incident."""
-    groups = star.group_leaders()
+    groups = star.group_leaders(summaries=False)
     entries = (
-        star["fact_deadliest_by_country"]
+        star.country_leaders()
         .selectExpr("'country' AS board", "country AS name", "date", "n_kills")
         .union(groups.selectExpr("'group'", "group_name", "date", "n_kills"))
     )
@@ -270,6 +270,6 @@ def weapon_mix(star: Star, slicers: Slicers) -> DataFrame:
 
     The bridge does not lead back to incidents, so only the city and weapon slicers reach it.
     """
-    uses = facts.weapon_bridge(star.incidents, place="city").withColumn("n_uses", F.lit(1))
+    uses = facts.weapon_bridge(star.incidents, "city", details=()).withColumn("n_uses", F.lit(1))
     reach = {"cities": "city", "weapon_types": "weap_type_id"}
     return slicers.aggregate(uses, ["weap_type_id", "weap_subtype_id"], {"n_uses": F.sum}, reach)

@@ -8,15 +8,19 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from tallystar.concurrency import map_concurrently
-from tallystar.operators.joins import star_join
+from tallystar.functions.text import Matching, exact
+from tallystar.operators.joins import no_hot_keys, sparse_lookup, star_join
 from tallystar.plans import cleaning, dimensions, facts
-from tallystar.schema import CODE_LISTS, COUNTRIES, CodeList
+from tallystar.schema import ATTACK_TYPES, CODE_LISTS, COUNTRIES, CodeList
 from tallystar.sources.scratch import materialize
 from tallystar.sources.warehouse import Warehouse
 
 WORKING_TABLE = "clean_incidents"
 MAIN_FACT = "fact_incidents"
 
+# The working table as it was when the star was built. Later appends do not show in it.
+STAR_INCIDENTS = "star_incidents"
+
 PLACE_DIMENSIONS = {"state": "dim_states", "city": "dim_cities"}
 
 DIMENSION_KEYS = {
@@ -39,11 +43,19 @@ class Star:
     """The working table and the 18 tables that follow from it; ``star[name]`` gives any of them.
 
     Tables that are stored are read. The others are derived when first asked for, so a one-off
-    question pays only for the tables it uses.
+    question pays only for the tables it uses. If the working table holds no summaries, they come
+    from ``reports``. ``matching`` says how derived tables compare and sort text.
     """
 
-    def __init__(self, tables: Mapping[str, DataFrame]):
+    def __init__(
+        self,
+        tables: Mapping[str, DataFrame],
+        reports: DataFrame | None = None,
+        matching: Matching = exact,
+    ):
         self.incidents = tables[WORKING_TABLE]
+        self.matching = matching
+        self._reports = reports
         self._tables = dict(tables)
         self._code_uses: DataFrame | None = None
         self._code_uses_lock = threading.Lock()
@@ -52,19 +64,20 @@ class Star:
     def load(cls, warehouse: Warehouse) -> Star:
         """The star that was last published in a warehouse."""
         published = warehouse.snapshot()
-        return cls({name: published.read(name) for name in (WORKING_TABLE, *STAR_TABLES)})
+        tables = {name: published.read(name) for name in STAR_TABLES}
+        return cls({WORKING_TABLE: published.read(STAR_INCIDENTS), **tables})
 
     @classmethod
     def from_reports(cls, reports: DataFrame, columns: Sequence[str]) -> Star:
-        """A temporary star over some ``columns`` of the working table.
+        """A temporary star over some ``columns`` of the working table of reports with unique ids.
 
         The reports are cleaned once, and numbered only if ``incident_id`` is among the columns.
         """
         incidents = cleaning.clean_reports(reports)
         others = [column for column in dict.fromkeys(columns) if column != "incident_id"]
         if "incident_id" in columns:
-            return cls({WORKING_TABLE: cleaning.number_incidents(incidents, others)})
-        return cls({WORKING_TABLE: materialize(incidents.select(*others), "incidents")})
+            return cls({WORKING_TABLE: cleaning.number_incidents(incidents, others)}, reports)
+        return cls({WORKING_TABLE: materialize(incidents.select(*others), "incidents")}, reports)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
@@ -82,7 +95,7 @@ class Star:
             if self._code_uses is None:
                 columns = set(self.incidents.columns)
                 present = [codes for codes in CODE_LISTS if columns.issuperset(codes.columns)]
-                uses = dimensions.code_uses(self.incidents, present)
+                uses = dimensions.code_uses(self.incidents, present, self.matching)
                 self._code_uses = materialize(uses, "code-uses")
             return self._code_uses
 
@@ -98,15 +111,33 @@ class Star:
             return self["dim_groups"].select("group_name")
         return self.incidents.select("group_name").distinct()
 
-    def group_leaders(self, *further: str) -> DataFrame:
+    def with_summaries(self, winners: DataFrame) -> DataFrame:
+        """Add the summary to a few incidents. Those of all others are neither moved nor stored."""
+        stored = self._reports is None
+        key, source = ("incident_id", self.incidents) if stored else ("src_row_id", self._reports)
+        return sparse_lookup(source.select(key, "summary"), winners, [key], "inner", hot=no_hot_keys)
+
+    def country_leaders(self, summaries: bool = False) -> DataFrame:
+        """The rows of ``fact_deadliest_by_country``, sure to have ``summaries`` only if asked."""
+        if "fact_deadliest_by_country" in self._tables:
+            return self["fact_deadliest_by_country"]
+        finalists = facts.country_finalists(self.incidents)
+        finalists = self.with_summaries(finalists) if summaries else finalists
+        attacks = dimensions.display_labels(self.pairs(ATTACK_TYPES), ATTACK_TYPES, self.matching)
+        return facts.deadliest_by_country(finalists, self.pairs(COUNTRIES), attacks)
+
+    def group_leaders(self, *further: str, summaries: bool = True) -> DataFrame:
         """Each group's deadliest incident with names instead of ids, and ``further`` columns.
 
         A stored star looks the names up; any other picks the incidents and needs no ids at all.
         """
-        shown = ["group_name", "city", "date", "n_kills", "summary"]
+        shown = ["group_name", "city", "date", "n_kills", *(["summary"] if summaries else [])]
         further = [column for column in dict.fromkeys(further) if column not in shown]
         if "fact_deadliest_by_group" not in self._tables:
-            return facts.deadliest_per(self.incidents, "group_name").select(*shown, *further)
+            winners = facts.deadliest_per(self.incidents, "group_name")
+            needed = {"incident_id", "src_row_id", *shown, *further}
+            winners = winners.select(*(column for column in winners.columns if column in needed))
+            return (self.with_summaries(winners) if summaries else winners).select(*shown, *further)
         names = {"group_name_id": self["dim_groups"], "city_id": self["dim_cities"]}
         leaders = star_join(self["fact_deadliest_by_group"], names).select("incident_id", *shown)
         if further:
@@ -128,16 +159,18 @@ _DERIVATIONS: dict[str, Callable[[Star], DataFrame]] = {
     },
     "dim_dates": lambda star: dimensions.calendar(star.incidents.sparkSession),
     "dim_countries": lambda star: dimensions.country_dimension(star.code_uses()),
-    "dim_states": lambda star: dimensions.place_dimension(star.incidents, "state"),
-    "dim_cities": lambda star: dimensions.place_dimension(star.incidents, "city"),
-    "dim_groups": lambda star: dimensions.group_dimension(star.incidents, star.pairs(COUNTRIES)),
+    "dim_states": lambda star: dimensions.place_dimension(star.incidents, "state", star.matching),
+    "dim_cities": lambda star: dimensions.place_dimension(star.incidents, "city", star.matching),
+    "dim_groups": lambda star: dimensions.group_dimension(
+        star.incidents, star.pairs(COUNTRIES), star.matching
+    ),
     MAIN_FACT: lambda star: facts.main_fact(star.incidents, star.places()),
     "bridge_attack_types": lambda star: facts.attack_bridge(star[MAIN_FACT]),
     "bridge_weapon_types": lambda star: facts.weapon_bridge(star[MAIN_FACT]),
-    "fact_deadliest_by_country": lambda star: facts.deadliest_by_country(
-        star.incidents, star.pairs(COUNTRIES), star["dim_attack_types"]
-    ),
+    "fact_deadliest_by_country": lambda star: star.country_leaders(summaries=True),
     "fact_deadliest_by_group": lambda star: facts.deadliest_by_group(
-        star.incidents, star["dim_groups"], star["dim_cities"]
+        star.with_summaries(facts.group_finalists(star.incidents)),
+        star["dim_groups"],
+        star["dim_cities"],
     ),
 }

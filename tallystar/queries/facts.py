@@ -6,17 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.plans import build, facts, reports
 from tallystar.plans.dimensions import GROUP_COLUMNS
-from tallystar.plans.facts import COUNTRY_CARD_COLUMNS
+from tallystar.plans.facts import COUNTRY_CARD_COLUMNS, GROUP_CARD_COLUMNS, WEAPON_COLUMNS
 from tallystar.plans.star import MAIN_FACT
 from tallystar.queries.inputs import open_warehouse, star_of
 from tallystar.schema import ATTACK_TYPES, CODE_COLUMNS
+from tallystar.sources.scratch import checkpoint
 from tallystar.sources.tables import read_reports
 
 
 def fact_incidents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the main fact table, in which dimension keys stand for labels and place names."""
-    fact = build.main_fact_alone(read_reports(spark, data_dir))
-    return open_warehouse(spark, output_dir).replace(MAIN_FACT, fact).orderBy("incident_id")
+    # The checkpoint keeps the order, which a scan of the stored files would have to restore.
+    fact = checkpoint(build.main_fact_alone(read_reports(spark, data_dir)))
+    with open_warehouse(spark, output_dir).transaction() as transaction:
+        transaction.replace(MAIN_FACT, fact, facts.year_range())
+    return fact
 
 
 def bridge_attack_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,13 +31,13 @@ def bridge_attack_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bridge_weapon_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's weapon list, which ties the second weapon to a second attack type."""
-    star = star_of(spark, data_dir, "city", *facts.WEAPON_COLUMNS, *ATTACK_TYPES.slot_ids)
+    star = star_of(spark, data_dir, "city", *WEAPON_COLUMNS, "weap_detail", *ATTACK_TYPES.slot_ids)
     return star["bridge_weapon_types"]
 
 
 def bridge_incident_weapons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corrected weapon list, which keeps every second weapon and names its incident."""
-    star = star_of(spark, data_dir, "incident_id", "country_id", *facts.WEAPON_COLUMNS)
+    star = star_of(spark, data_dir, "incident_id", "country_id", *WEAPON_COLUMNS, "weap_detail")
     return facts.incident_weapons(star[MAIN_FACT])
 
 
@@ -44,7 +48,7 @@ def fact_deadliest_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_deadliest_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each group's deadliest incident."""
-    star = star_of(spark, data_dir, "incident_id", "date", "city", "summary", *GROUP_COLUMNS)
+    star = star_of(spark, data_dir, "incident_id", *GROUP_CARD_COLUMNS, *GROUP_COLUMNS)
     return star["fact_deadliest_by_group"]
 
 

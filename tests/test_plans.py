@@ -5,9 +5,10 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tallystar.plans import cleaning
-from tallystar.queries import checks, dashboard, reports
+from tallystar.plans import build, cleaning
+from tallystar.queries import checks, dashboard, facts, reports
 from tallystar.sources.tables import read_reports
 from tests.comparison import physical_plan
 
@@ -40,3 +41,44 @@ def test_wide_rows_are_shuffled_once(spark, small_dir, as_if_large, unique_ids):
 )
 def test_no_rows_are_paired_without_a_key_or_sent_to_python(spark, small_dir, job):
     assert not re.search("Cartesian|NestedLoop|Python", physical_plan(job(spark, small_dir)))
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The paths of all Parquet tables that a test writes, intermediate ones included."""
+    paths, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path):
+        paths.append(path)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return paths
+
+
+@pytest.mark.parametrize(
+    ("job", "shows_text"),
+    [
+        (dashboard.country_view_page, False),
+        (dashboard.report_weapon_mix, False),
+        (facts.deadliest_leaderboards, False),
+        (facts.fact_deadliest_by_country, True),
+        (facts.fact_deadliest_by_group, True),
+        (dashboard.group_view_page, True),
+    ],
+)
+def test_free_text_is_stored_for_winners_only(spark, awkward_dir, written, job, shows_text):
+    n_shown = job(spark, awkward_dir).count()
+    for stored in map(spark.read.parquet, written):
+        if {"summary", "weap_detail"} & set(stored.columns):
+            assert shows_text and stored.count() <= n_shown
+
+
+def test_the_fact_is_joined_and_sorted_in_one_wide_shuffle(spark, awkward_dir, as_if_large):
+    plan = physical_plan(build.main_fact_alone(read_reports(spark, awkward_dir)), "formatted")
+    assert len(re.findall(r"\) Exchange", plan)) == 1 and "rangepartitioning" in plan
+
+
+def test_only_screened_reports_are_joined_to_their_rejections(spark, awkward_dir, as_if_large):
+    plan = physical_plan(cleaning.rejected_reports(read_reports(spark, awkward_dir)))
+    assert "bit_or" in plan and "sha2" not in plan

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.plans import build, ingest, maintenance, pages
+from tallystar.plans import build, ingest, maintenance, pages, publication
 from tallystar.plans.star import Star
 from tallystar.schema import CHANGE_TYPES, REPORT_TYPES, SELECTION_TYPES, ddl
 from tallystar.session import create_session
@@ -26,9 +26,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _export(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
-    """Convert a folder of CSV files into one Parquet table, replacing an earlier export."""
+    """Convert CSV files into Parquet at export/records, replacing an earlier export."""
     types = csv.inferred_types(warehouse.spark, options.folder) if options.infer else REPORT_TYPES
-    return ingest.export_csv(options.folder, warehouse, types).agg(F.count("*").alias("n_exported"))
+    exported = ingest.export_csv(warehouse.spark, options.folder, warehouse.root, types)
+    return exported.agg(F.count("*").alias("n_exported"))
 
 
 def _import(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
@@ -44,7 +45,8 @@ def _build(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
         reports = warehouse.spark.read.parquet(options.reports)
     else:
         reports = warehouse.read(ingest.RAW_TABLE)
-    build.build_star(reports, warehouse, resume=options.resume, strict=options.strict)
+    flags = {name: getattr(options, name) for name in ("resume", "strict", "ignore_case")}
+    build.build_star(reports, warehouse, **flags)
     return build.star_inventory(warehouse)
 
 
@@ -54,6 +56,19 @@ def _refresh(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     return maintenance.refresh_star(warehouse, changes).where("changed")
 
 
+def _update(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    """Import new CSV files, merge a change log, and publish the star with its pages."""
+    changes = warehouse.spark.read.schema(ddl(CHANGE_TYPES)).parquet(options.changes)
+    maintenance.update_dashboard(warehouse, options.folder, changes)
+    return warehouse.read("country_page").orderBy("rank_terror_attacks")
+
+
+def _publish(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    """Hand the stored star to other tools as plain Parquet and as named tables."""
+    paths = publication.publish_star(Star.load(warehouse), options.folder, options.database)
+    return publication.published_rows(warehouse.spark, paths, options.database)
+
+
 def _pages(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Publish the tables behind the dashboard's pages from the stored star."""
     star = Star.load(warehouse)
@@ -86,6 +101,13 @@ def _parser() -> argparse.ArgumentParser:
     building.add_argument("--reports", help="Parquet reports to use instead of the raw table")
     building.add_argument("--resume", action="store_true", help="finish an interrupted build")
     building.add_argument("--strict", action="store_true", help="refuse to publish broken keys")
+    building.add_argument("--ignore-case", action="store_true", help="and trailing spaces too")
+    updating = command("update", _update)
+    updating.add_argument("folder", help="the folder with the CSV files")
+    updating.add_argument("changes", help="the change log, as Parquet")
+    publishing = command("publish", _publish)
+    publishing.add_argument("folder", help="the folder in which star/<table> is written")
+    publishing.add_argument("--database", default="tallystar", help="where to name the tables")
     command("refresh", _refresh).add_argument("changes", help="the change log, as Parquet")
     command("pages", _pages).add_argument("selections", help="the saved selections, as Parquet")
     showing = command("show", _show)

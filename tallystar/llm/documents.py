@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.operators.groups import first_per_group
-from tallystar.operators.joins import screen, sparse_lookup
+from tallystar.operators.joins import hot_keys, salted_join, screen, sparse_lookup
 from tallystar.sources.scratch import materialize
 from tallystar.sources.sizes import is_stored
 
@@ -57,6 +57,17 @@ def attach(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame
     return joined if how == "inner" else joined.unionByName(unmatched, allowMissingColumns=True)
 
 
+def occurrences_of(repeated: DataFrame, occurrences: DataFrame, key: str) -> DataFrame:
+    """The ``occurrences`` whose ``key`` is among the ``repeated`` ones, with what is known of it.
+
+    ``repeated`` has one row per key, and its number of occurrences as ``n``. Most other occurrences
+    are screened out before the shuffle, and those of frequent keys are spread over several tasks.
+    """
+    possible, _ = screen(occurrences, repeated, [key])
+    known = repeated.drop("n").hint("merge")
+    return salted_join(possible, known, [key], "inner", hot_keys(repeated, [key], "n"))
+
+
 def whole_rows(docs: DataFrame) -> DataFrame:
     """Each document's ``doc_id`` and its ``row`` as one struct, which keeps its names private."""
     return distinct_documents(docs).select(

@@ -25,12 +25,11 @@ from pyspark.sql import functions as F
 
 from tallystar.llm.arrays import flat_bytes, odd_multipliers, owners_of, sorted_set
 from tallystar.llm.batches import Columns, map_groups, map_texts
-from tallystar.llm.documents import attach, texts_of
+from tallystar.llm.documents import attach, occurrences_of, texts_of
 from tallystar.llm.sketch import count_hashes, counter_of, crowding_levels
 from tallystar.llm.spans import cut_spans, merge_spans, shorten_documents, spans_per_document
 from tallystar.llm.suffix_array import permuted_common_prefixes, suffix_array
 from tallystar.llm.tiles import deal_into_tiles
-from tallystar.operators.joins import hot_keys, sparse_lookup
 from tallystar.sources.scratch import materialize, stores_only_result
 
 SHARD_BYTES = 1 << 19
@@ -116,8 +115,7 @@ def _candidate_regions(texts: DataFrame, length: int) -> DataFrame:
     counted = runs.groupBy("anchor").agg(F.sum("occurrences").alias("n"), F.min(zone).alias("zone"))
     group = F.when(F.col("n") > _CROWDED, F.col("anchor")).otherwise(F.col("zone")).alias("group")
     shared = materialize(counted.where("n > 1").select("anchor", "n", group), "shared-anchors")
-    hot = functools.partial(hot_keys, shared, ["anchor"], "n")
-    matched = sparse_lookup(runs, shared.drop("n"), ["anchor"], "inner", hot=hot)
+    matched = occurrences_of(shared, runs, "anchor")
 
     starts = F.sequence("start", F.col("end") - length, F.lit(_SLICE_WINDOWS))
     return (

@@ -13,9 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.llm.batches import Columns, map_texts
-from tallystar.llm.documents import distinct_documents, text_or_empty, texts_of
+from tallystar.llm.documents import distinct_documents, occurrences_of, text_or_empty, texts_of
 from tallystar.llm.spans import cut_spans, spans_per_document
-from tallystar.operators.joins import hot_keys, sparse_lookup
 from tallystar.sources.scratch import materialize, stores_only_result
 
 # What ends a unit of each kind. The ending belongs to the unit and is removed with it.
@@ -62,10 +61,8 @@ def repeated_units(
     first = F.min(F.struct("rank", "doc_id", "start")).alias("first")
     counted = units.groupBy("digest").agg(first, F.count("*").alias("n")).where("n > 1")
     kept = counted.selectExpr("digest", "n", "first.doc_id kept_doc_id", "first.start kept_start")
-    kept = materialize(kept, "kept-units")
-    hot = functools.partial(hot_keys, kept, ["digest"], "n")
     return spans_per_document(
-        sparse_lookup(units.drop("rank"), kept.drop("n"), ["digest"], "inner", hot=hot)
+        occurrences_of(materialize(kept, "kept-units"), units.drop("rank"), "digest")
         .where("doc_id != kept_doc_id OR start != kept_start")
         .drop("digest")
     )

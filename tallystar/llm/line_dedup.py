@@ -1,15 +1,20 @@
-"""Removing repeated lines, paragraphs or sentences by hashing them."""
+"""Removing repeated lines or paragraphs by hashing them.
+
+A passage is often pasted into the middle of a line, where no whole line repeats. So the sentences
+within a line are hashed too, short ones together with those before them.
+"""
 
 from __future__ import annotations
 
-import functools
+import itertools
 import re
 import unicodedata
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystar.llm.batches import Columns, map_texts
@@ -18,53 +23,65 @@ from tallystar.llm.spans import cut_spans, spans_per_document
 from tallystar.sources.scratch import materialize, stores_only_result
 
 # What ends a unit of each kind. The ending belongs to the unit and is removed with it.
-UNIT_ENDS = {
-    "line": re.compile(rb"\n"),
-    "paragraph": re.compile(rb"\n\s*\n"),
-}
+LINE_END = re.compile(rb"\n")
+PARAGRAPH_END = re.compile(rb"\n\s*\n")
+_SENTENCE_END = re.compile(rb"[.!?] +")
+
+
+class Units(NamedTuple):
+    """How texts are cut: at every ``ending``, and if ``sentences``, also within those units.
+
+    A unit with fewer than ``min_chars`` characters, once normalised, recurs by chance and stays.
+    """
+
+    ending: re.Pattern = LINE_END
+    sentences: bool = True
+    min_chars: int = 40
 
 
 def remove_repeated_units(
-    docs: DataFrame, unit: str = "line", min_chars: int = 40, rank: Column | None = None
+    docs: DataFrame, units: Units = Units(), rank: Column | None = None
 ) -> DataFrame:
     """Cut out what ``repeated_units`` finds.
 
     Returns for every document ``doc_id``, the remaining ``text`` (empty for a null one) and the
-    ``removed`` units, whose offsets refer to the original text.
+    ``removed`` spans, whose offsets refer to the original text.
     """
-    cut = cut_spans(texts_of(docs), repeated_units(docs, unit, min_chars, rank))
+    cut = cut_spans(texts_of(docs), repeated_units(docs, units, rank))
     return cut.select("doc_id", F.col("kept").cast("string").alias("text"), "removed")
 
 
 @stores_only_result
-def repeated_units(
-    docs: DataFrame, unit: str = "line", min_chars: int = 40, rank: Column | None = None
-) -> DataFrame:
-    """``doc_id`` and the ``spans`` of all units that repeat an earlier one anywhere in the corpus.
+def repeated_units(docs: DataFrame, units: Units = Units(), rank: Column | None = None) -> DataFrame:
+    """``doc_id`` and the disjoint ``spans`` of all units that repeat an earlier one in the corpus.
 
-    Units are equal if their ``normalise``d forms are. Those with fewer than ``min_chars``
-    characters in that form recur by chance and always stay. The earliest occurrence is that with
-    the least ``rank``, a numeric expression over ``docs`` with nulls last; ties go by ``doc_id``
-    and position. Each span names it as ``kept_doc_id`` and ``kept_start``.
+    Units are equal if their ``normalise``d forms are. The earliest occurrence is that with the
+    least ``rank``, a numeric expression over ``docs`` with nulls last; ties go by ``doc_id`` and
+    position. Each span names it as ``kept_doc_id`` and ``kept_start``.
     """
     rank = F.lit(0.0) if rank is None else F.coalesce(rank.cast("double"), F.lit(float("inf")))
     ranked = distinct_documents(docs).select(
         F.col("doc_id").cast("bigint"), text_or_empty(), rank.alias("rank")
     )
-    units = map_texts(
+    hashed = map_texts(
         ranked,
-        functools.partial(_hash_units, UNIT_ENDS[unit], max(min_chars, 1)),
+        lambda chunk: _hash_units(chunk, units),
         "rank double, doc_id bigint, start int, end int, digest binary",
     )
-    units = materialize(units, "units")
+    hashed = materialize(hashed, "units")
 
     first = F.min(F.struct("rank", "doc_id", "start")).alias("first")
-    counted = units.groupBy("digest").agg(first, F.count("*").alias("n")).where("n > 1")
+    counted = hashed.groupBy("digest").agg(first, F.count("*").alias("n")).where("n > 1")
     kept = counted.selectExpr("digest", "n", "first.doc_id kept_doc_id", "first.start kept_start")
+    repeats = occurrences_of(materialize(kept, "kept-units"), hashed.drop("rank"), "digest")
+
+    outer_first = Window.partitionBy("doc_id").orderBy("start", F.desc("end"))
+    covered = F.max("end").over(outer_first.rowsBetween(Window.unboundedPreceding, -1))
     return spans_per_document(
-        occurrences_of(materialize(kept, "kept-units"), units.drop("rank"), "digest")
-        .where("doc_id != kept_doc_id OR start != kept_start")
+        repeats.where("doc_id != kept_doc_id OR start != kept_start")
         .drop("digest")
+        .withColumn("start", F.greatest("start", covered))
+        .where("start < end")
     )
 
 
@@ -73,28 +90,38 @@ def normalise(unit: str) -> str:
     return " ".join(unicodedata.normalize("NFKC", unit).casefold().split())
 
 
-def _hash_units(ending: re.Pattern, min_chars: int, chunk: pa.RecordBatch) -> Columns:
+def _hash_units(chunk: pa.RecordBatch, units: Units) -> Columns:
     rows, starts, ends, digests = [], [], [], []
     for row, data in enumerate(chunk["text"].cast(pa.large_binary()).to_pylist()):
-        for start, end in _unit_spans(ending, data):
-            if len(form := normalise(data[start:end].decode(errors="replace"))) >= min_chars:
-                rows.append(row)
-                starts.append(start)
-                ends.append(end)
-                digests.append(xxhash.xxh3_128_digest(form.encode()))
-    owners = chunk.select(["rank", "doc_id"]).take(pa.array(rows, pa.int32()))
-    return {
-        "rank": owners["rank"],
-        "doc_id": owners["doc_id"],
-        "start": starts,
-        "end": ends,
-        "digest": digests,
-    }
-
-
-def _unit_spans(ending: re.Pattern, data: bytes) -> Iterator[tuple[int, int]]:
-    start = 0
-    for found in ending.finditer(data):
-        yield start, found.end()
-        start = found.end()
-    yield start, len(data)
+        for start, end, form in _units_of(data, units):
+            rows.append(row)
+            starts.append(start)
+            ends.append(end)
+            digests.append(xxhash.xxh3_128_digest(form.encode()))
+    owners = {name: chunk[name].take(pa.array(rows, pa.int32())) for name in ("rank", "doc_id")}
+    return owners | {"start": starts, "end": ends, "digest": digests}
+
+
+def _units_of(data: bytes, units: Units) -> Iterator[tuple[int, int, str]]:
+    """The span and the normal form of every unit that is long enough."""
+    shortest = max(units.min_chars, 1)
+    for start, end in itertools.pairwise(_cuts(units.ending, data, 0, len(data))):
+        cuts = _cuts(_SENTENCE_END, data, start, end) if units.sentences else [start, end]
+        forms = [normalise(data[a:b].decode(errors="replace")) for a, b in itertools.pairwise(cuts)]
+        if len(whole := " ".join(forms).rstrip()) < shortest:
+            continue
+        yield start, end, whole
+
+        # The line break goes only with the whole line.
+        cuts[-1] = start + len(data[start:end].rstrip(b"\r\n"))
+        for last, form in enumerate(forms):
+            first = last
+            while first and 0 < len(form) < shortest:
+                first -= 1
+                form = f"{forms[first]} {form}"
+            if shortest <= len(form) < len(whole):
+                yield cuts[first], cuts[last + 1], form
+
+
+def _cuts(ending: re.Pattern, data: bytes, start: int, end: int) -> list[int]:
+    return [start, *(found.end() for found in ending.finditer(data, start, end)), end]

@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tallystar.llm.line_dedup import normalise, remove_repeated_units
+from tallystar.llm.line_dedup import PARAGRAPH_END, Units, normalise, remove_repeated_units
 from tests.comparison import rows
 from tests.llm.corpora import documents, prose, with_odd_rows
 
@@ -29,7 +29,7 @@ def test_the_result_is_that_of_one_pass_over_all_lines(spark, as_if_large):
 def test_the_best_ranked_paragraph_stays_and_offsets_refer_to_the_original(spark):
     texts = {1: "é\n\nSame  ﬁne\nwords\n\nend", 2: "same fine words", 3: "SAME FINE WORDS"}
     docs = documents(spark, texts, priority=["2", None, "1"])
-    found = remove_repeated_units(docs, "paragraph", min_chars=5, rank=F.col("priority")).collect()
+    found = remove_repeated_units(docs, Units(PARAGRAPH_END, min_chars=5), F.col("priority")).collect()
     assert sorted((row.doc_id, row.text, [*map(tuple, row.removed)]) for row in found) == [
         (1, "é\n\nend", [(4, 23, 3, 0)]),
         (2, "", [(0, 15, 3, 0)]),
@@ -37,5 +37,13 @@ def test_the_best_ranked_paragraph_stays_and_offsets_refer_to_the_original(spark
     ]
 
 
+def test_sentences_pasted_into_a_line_go_and_its_line_break_stays(spark):
+    passage = f"Ka. {prose(1, 12)}. Lo mi! {prose(2, 12)}. Nu."
+    texts = {1: f"One. {passage} More", 2: f"Two. {passage}\nKa. Nu.", 3: f"One. {passage} More\nx"}
+    found = remove_repeated_units(documents(spark, texts))
+    # The short opening sentence counts together with the one before it, which is new.
+    assert rows(found, "doc_id", "text") == [(1, texts[1]), (2, "Two. Ka. \nKa. Nu."), (3, "x")]
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_units(documents(spark, {})).collect() == []

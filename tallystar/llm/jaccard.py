@@ -29,13 +29,13 @@ from pyspark.sql import functions as F
 
 from tallystar.llm.arrays import bounds_of, mix, odd_multipliers, owners_of, ranges, sorted_set
 from tallystar.llm.batches import Columns, map_groups, map_texts
-from tallystar.llm.documents import attach, texts_of, without
+from tallystar.llm.documents import attach, occurrences_of, texts_of, without
 from tallystar.llm.sketch import count_hashes, counter_of, crowding_levels
 from tallystar.llm.tiles import deal_into_tiles
 from tallystar.llm.words import Words
 from tallystar.operators.graph import connected_components
 from tallystar.operators.groups import first_per_group
-from tallystar.operators.joins import hot_keys, lookup, sparse_lookup
+from tallystar.operators.joins import lookup
 from tallystar.sources.scratch import materialize, stores_only_result
 
 BLOCK_SHINGLES = 500_000
@@ -205,9 +205,8 @@ def _neighbourhoods(profiles: DataFrame, least: Fraction) -> DataFrame:
         F.max("reach").alias("largest"),
     )
     shared = materialize(lists.where("n > 1 AND smallest IS NOT NULL"), "shared-tokens")
-    hot = functools.partial(hot_keys, shared, ["token"], "n")
     return (
-        sparse_lookup(postings, shared.drop("n"), ["token"], "inner", hot=hot)
+        occurrences_of(shared, postings, "token")
         .where("reach >= smallest AND n_shingles <= largest")
         .select("group", "doc_id", size)
         .distinct()

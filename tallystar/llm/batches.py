@@ -22,6 +22,8 @@ CHUNK_BYTES = 2 << 20
 # Below this many stored bytes per core, a scan has too few splits to keep all cores busy.
 _BYTES_PER_CORE = 4 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Columns = Mapping[str, object]
 
 # Tasks carry this package's code with them, so it need not be installed on the executors.
@@ -54,7 +56,13 @@ def map_groups(
 def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """``mapInArrow`` for work that yields plain columns by name."""
+    """``mapInArrow`` for work that yields plain columns by name.
+
+    Unless the session sets it, the size of Arrow batches is lowered to that of a few chunks: an
+    executor holds several copies of each batch outside its heap.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES, str(2 * CHUNK_BYTES))
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
@@ -80,7 +88,7 @@ def _avoid_huge_pages() -> None:
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy()
-        yield from _runs(batch, np.cumsum(sizes) // CHUNK_BYTES)
+        yield from _runs(batch, (np.cumsum(sizes) - sizes) // CHUNK_BYTES)
 
 
 def _groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:

@@ -33,11 +33,11 @@ def format_reply_trees(messages: DataFrame, branches: int | None = 1) -> DataFra
     assistant text lies in ``formatted``, from 0, in code points and in UTF-8 bytes.
 
     A message whose parent is null or absent is a root; messages on or below a cycle are on no path.
-    Rows without ``conv_id`` or ``message_id`` are ignored, and rows that share both are one message,
+    Rows without ``conv_id`` or ``message_id`` are ignored; rows that share both are one message,
     the best scored. A null role or text is empty and a null score 0. Other columns are ignored, and
     an empty table gives an empty result.
     """
-    score = F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0)).alias("score")
+    score = F.expr("coalesce(nanvl(double(score), 0D), 0D) AS score")
     known = messages.where("conv_id IS NOT NULL AND message_id IS NOT NULL").select(
         "conv_id", "message_id", "parent_id", score, text_or_empty("role"), text_or_empty()
     )
@@ -75,7 +75,8 @@ def masked_texts(formatted: Column, loss_mask: Column) -> Column:
     def under(data: Column, span: Column) -> Column:
         return unescape(F.substring(data, span["byte_start"] + 1, span["bytes"]).cast("string"))
 
-    return let(formatted.cast("binary"), lambda data: F.transform(loss_mask, lambda s: under(data, s)))
+    data = formatted.cast("binary")
+    return let(data, lambda bound: F.transform(loss_mask, lambda span: under(bound, span)))
 
 
 def escape(text: Column) -> Column:
@@ -147,7 +148,7 @@ def _jump_tables(messages: DataFrame) -> list[DataFrame]:
 
 
 def _is_advancing(level: DataFrame) -> bool:
-    """If no message has just reached its root, those that remain never will: they lead to a cycle."""
+    """If no message has just reached its root, the rest never will: they lead to a cycle."""
     n_messages, n_open = level.agg(F.count("*"), F.count("above")).first()
     return 0 < n_open < n_messages
 

@@ -56,7 +56,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Words are compared by their letters and digits in lower case; others do not count. Returns one
     row per ``doc_id``, item and alignment: ``first_word`` in the document, ``n_words`` up to the
     last overlapping one, ``n_matching`` among them, ``item_id`` and ``item_first_word``. Null and
-    empty texts overlap nothing. Repeated items count once, and a null ``item_id`` is reported as is.
+    empty texts overlap nothing. Repeated items count once, and a null ``item_id`` stays null.
     """
     readable = F.make_valid_utf8(text_or_empty()).alias("text")
     texts = texts_of(docs).select("doc_id", readable)
@@ -89,7 +89,8 @@ def _seeds(texts: DataFrame, owner: str, screen: np.ndarray | None = None) -> Da
         rows, positions, seeds = map(np.concatenate, zip(*found))
         return {owner: chunk[owner].take(rows), "position": positions, "seed": seeds.view(np.int64)}
 
-    return map_texts(texts.select(owner, "text"), find, f"{owner} bigint, position int, seed bigint")
+    schema = f"{owner} bigint, position int, seed bigint"
+    return map_texts(texts.select(owner, "text"), find, schema)
 
 
 def _chunk_seeds(words: Words, screen: np.ndarray | None) -> Iterator[tuple[np.ndarray, ...]]:

@@ -106,7 +106,7 @@ def _sections(leaves: Column) -> Column:
 
 
 def _leaf_keys(tree: Column) -> Column:
-    """Each leaf as its digest followed by its size; Spark intersects strings fast, but not structs."""
+    """Each leaf as its digest and then its size. Spark intersects strings fast, but not structs."""
     leaves = F.flatten(tree["sections"]["paragraphs"])
     return F.transform(leaves, lambda leaf: F.concat(leaf["digest"], leaf["chars"].cast("string")))
 

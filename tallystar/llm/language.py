@@ -61,7 +61,8 @@ def fit_languages(docs: DataFrame, documents_per_language: int = 500) -> Languag
     """
     labelled = distinct_documents(docs).where("lang IS NOT NULL")
     order = [F.xxhash64("doc_id"), "doc_id"]
-    chosen = first_per_group(labelled.select("doc_id", "lang"), ["lang"], order, documents_per_language)
+    labels = labelled.select("doc_id", "lang")
+    chosen = first_per_group(labels, ["lang"], order, documents_per_language)
     with scratch_scope():
         sample = attach(labelled.select("doc_id", _readable_text()), chosen, "inner")
         drawn = map_texts(sample, _draw_excerpts, "lang string, words array<string>").collect()

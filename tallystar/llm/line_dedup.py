@@ -52,7 +52,9 @@ def remove_repeated_units(
 
 
 @stores_only_result
-def repeated_units(docs: DataFrame, units: Units = Units(), rank: Column | None = None) -> DataFrame:
+def repeated_units(
+    docs: DataFrame, units: Units = Units(), rank: Column | None = None
+) -> DataFrame:
     """``doc_id`` and the disjoint ``spans`` of all units that repeat an earlier one in the corpus.
 
     Units are equal if their ``normalise``d forms are. The earliest occurrence is that with the

@@ -46,7 +46,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(placed: DataFrame, id_type: str = "<u4") -> DataFrame:
-    """One row per ``sequence_id``: its ``token_ids``, and its pieces' ``doc_ids`` and ``lengths``."""
+    """Per ``sequence_id`` its ``token_ids``, and its pieces' ``doc_ids`` and ``lengths``."""
 
     def assemble(sequences: Iterator[pa.Table]) -> Iterator[Columns]:
         for batch in itertools.batched(sequences, _SEQUENCES_PER_BATCH):

@@ -51,7 +51,13 @@ def score_quality(
     scored = pool_evidence(map_texts(placed, judge, schema), classifier.quality.base_rate)
     keep = (F.col("score") >= cutoff) & (F.col("toxicity") < 0.5)
     return scored.select(
-        "doc_id", keep.alias("keep"), "score", "text_quality", "toxicity", "host_quality", "path_quality"
+        "doc_id",
+        keep.alias("keep"),
+        "score",
+        "text_quality",
+        "toxicity",
+        "host_quality",
+        "path_quality",
     )
 
 

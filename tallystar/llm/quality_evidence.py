@@ -39,7 +39,12 @@ class Logistic(NamedTuple):
 
     @classmethod
     def fit(
-        cls, features: np.ndarray, labels: np.ndarray, penalty: float, prior: float, passes: int = 40
+        cls,
+        features: np.ndarray,
+        labels: np.ndarray,
+        penalty: float,
+        prior: float,
+        passes: int = 40,
     ) -> Logistic:
         """Fit with an L1 ``penalty`` by coordinate descent. Rows whose label is NaN are left out.
 
@@ -60,7 +65,8 @@ class Logistic(NamedTuple):
                 weights[index] += step
                 margins[rows] += step * values
             chances = _sigmoid(np.append(margins, intercept))
-            step = np.clip((labels.sum() + prior - chances.sum()) / (chances @ (1 - chances)), -1, 1)
+            missing = labels.sum() + prior - chances.sum()
+            step = np.clip(missing / (chances @ (1 - chances)), -1, 1)
             intercept, margins = intercept + step, margins + step
         return cls(weights, float(intercept), float(base_rate))
 
@@ -85,7 +91,9 @@ class TextClassifier(NamedTuple):
         }
 
 
-def fit_classifier(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000) -> TextClassifier:
+def fit_classifier(
+    docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000
+) -> TextClassifier:
     """Learn from at most ``max_labelled`` documents, chosen by hash among those with a label.
 
     ``labels`` has ``doc_id`` and the flags ``quality`` and ``toxic``. A null flag teaches nothing,
@@ -107,7 +115,9 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_00
             known = {name: chunk[name] for name in ("doc_id", "quality", "toxic")}
             return known | {"form": list(_form(words)), "marked": marked}
 
-        schema = "doc_id bigint, quality double, toxic double, form array<double>, marked array<int>"
+        schema = (
+            "doc_id bigint, quality double, toxic double, form array<double>, marked array<int>"
+        )
         table = map_texts(sample, describe, schema).toArrow().sort_by("doc_id")
 
     width = _form(Words.split(pa.array([""]))).shape[1]

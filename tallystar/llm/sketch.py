@@ -28,7 +28,9 @@ def counter_of(hashes: np.ndarray) -> np.ndarray:
 
 
 def count_hashes(
-    texts: DataFrame, hashes: Callable[[pa.Array], Iterable[tuple[int, np.ndarray]]], tables: int = 1
+    texts: DataFrame,
+    hashes: Callable[[pa.Array], Iterable[tuple[int, np.ndarray]]],
+    tables: int = 1,
 ) -> np.ndarray:
     """One row of counters for each of ``tables``; ``hashes`` yields (table, hashes) for some texts.
 

@@ -22,7 +22,8 @@ def deal_into_tiles(
     def blocks(chosen: Column) -> Column:
         return F.ceil(F.sum(F.when(chosen, weight).otherwise(0)) / budget)
 
-    sizes = rows.groupBy("group").agg(blocks(~settled).alias("_open"), blocks(settled).alias("_done"))
+    counts = blocks(~settled).alias("_open"), blocks(settled).alias("_done")
+    sizes = rows.groupBy("group").agg(*counts)
     cut = sizes.where("_open != 1 OR _done != 0")
     sized = lookup(rows, cut, ["group"]).fillna({"_open": 1, "_done": 0}).where("_open > 0")
 

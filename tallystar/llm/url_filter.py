@@ -138,10 +138,11 @@ def _learn_templates(urls: DataFrame, settings: TreeSettings) -> DataFrame:
     growing = _smooth(roots, settings)
     finished = growing.where("depth = 0")
     for depth in range(1, min(deepest, settings.max_depth) + 1):
-        growing = _smooth(_descend(growing.where(F.col("depth") >= depth), depth, settings), settings)
+        growing = growing.where(F.col("depth") >= depth)
+        growing = _smooth(_descend(growing, depth, settings), settings)
         finished = finished.unionByName(growing.where(F.col("depth") == depth))
     deeper = growing.where(F.col("depth") > settings.max_depth)
-    finished = finished.unionByName(deeper.withColumn("template", F.concat("template", F.lit("/**"))))
+    finished = finished.unionByName(deeper.withColumn("template", F.expr("template || '/**'")))
     return finished.select("host", "shape", "template", "purity")
 
 

@@ -25,10 +25,13 @@ CLASHING = (
 def prose(seed: int, words: int, lang: str = "aa") -> str:
     """Random words of one invented language, on a single line."""
     draw = random.Random(seed)
-    return " ".join("".join(draw.choices(SYLLABLES[lang], k=draw.randint(1, 4))) for _ in range(words))
+    drawn = (draw.choices(SYLLABLES[lang], k=draw.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
-def documents(spark: SparkSession, rows: Mapping | Sequence[tuple], **columns: Sequence) -> DataFrame:
+def documents(
+    spark: SparkSession, rows: Mapping | Sequence[tuple], **columns: Sequence
+) -> DataFrame:
     """Documents from (id, text) pairs, with further ``columns`` and many whose names clash."""
     pairs = list(rows.items() if isinstance(rows, Mapping) else rows)
     table = {

@@ -46,7 +46,8 @@ def test_the_same_pairs_are_found_as_by_trying_every_alignment(spark, as_if_larg
     for doc_id in range(120):
         words = draw.choice([*items.values()]).split()[draw.randrange(3) :]
         copied = [word if draw.random() > 0.2 else "other" for word in words]
-        texts[doc_id] = " ".join([prose(100 + doc_id, doc_id % 5), *copied, prose(doc_id, doc_id % 3)])
+        before, after = prose(100 + doc_id, doc_id % 5), prose(doc_id, doc_id % 3)
+        texts[doc_id] = " ".join([before, *copied, after])
     expected = {
         (doc_id, item_id)
         for (doc_id, text), (item_id, item) in itertools.product(texts.items(), items.items())

@@ -18,7 +18,7 @@ def test_roots_are_equal_exactly_if_texts_are(spark):
     texts += ["word. " * 30_000, "x" * 200_000]
     trees = fingerprint_documents(documents(spark, [*enumerate(texts), (3, "a"), (None, "a")]))
     assert "Python" not in physical_plan(trees) and "Exchange" not in physical_plan(trees)
-    found = [("a" if doc_id is None else texts[doc_id] or "", tree) for doc_id, tree in trees.collect()]
+    found = [("a" if n is None else texts[n] or "", tree) for n, tree in trees.collect()]
     assert len(found) == len(texts) + 2
     pairs = {(text, tree.root) for text, tree in found}
     assert len(pairs) == len({text for text, _ in pairs}) == len({root for _, root in pairs})
@@ -26,7 +26,8 @@ def test_roots_are_equal_exactly_if_texts_are(spark):
 
 
 def test_an_inserted_paragraph_changes_only_its_own_section(spark):
-    texts = {1: "".join(PARAGRAPHS[:300]), 2: "".join([*PARAGRAPHS[:5], "new\n", *PARAGRAPHS[5:300]])}
+    head, tail = "".join(PARAGRAPHS[:5]), "".join(PARAGRAPHS[5:300])
+    texts = {1: head + tail, 2: f"{head}new\n{tail}"}
     trees = fingerprint_documents(documents(spark, texts)).orderBy("doc_id").collect()
     old, new = ({section.digest for section in row.tree.sections} for row in trees)
     assert len(old) > 20 and len(old - new) <= 1

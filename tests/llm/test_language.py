@@ -39,7 +39,7 @@ def test_forward_backward_equals_summing_over_all_labellings():
 def test_switches_are_found_within_a_text(spark, model):
     text = f"{prose(201, 30, 'aa')} 42 {prose(202, 10, 'cc')}, {prose(203, 10, 'bb').upper()}!"
     [row] = identify_languages(documents(spark, {1: text}), model).collect()
-    assert [tuple(segment) for segment in row.segments] == [("aa", 0, 30), ("cc", 30, 10), ("bb", 40, 10)]
+    assert [*map(tuple, row.segments)] == [("aa", 0, 30), ("cc", 30, 10), ("bb", 40, 10)]
     assert (row.lang_pred, row.score) == ("aa", pytest.approx(0.6, abs=0.03))
 
 

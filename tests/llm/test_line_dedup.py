@@ -29,7 +29,8 @@ def test_the_result_is_that_of_one_pass_over_all_lines(spark, as_if_large):
 def test_the_best_ranked_paragraph_stays_and_offsets_refer_to_the_original(spark):
     texts = {1: "é\n\nSame  ﬁne\nwords\n\nend", 2: "same fine words", 3: "SAME FINE WORDS"}
     docs = documents(spark, texts, priority=["2", None, "1"])
-    found = remove_repeated_units(docs, Units(PARAGRAPH_END, min_chars=5), F.col("priority")).collect()
+    paragraphs = Units(PARAGRAPH_END, min_chars=5)
+    found = remove_repeated_units(docs, paragraphs, F.col("priority")).collect()
     assert sorted((row.doc_id, row.text, [*map(tuple, row.removed)]) for row in found) == [
         (1, "é\n\nend", [(4, 23, 3, 0)]),
         (2, "", [(0, 15, 3, 0)]),

@@ -50,18 +50,22 @@ def test_billions_of_pieces_need_a_small_plan_with_almost_no_slack():
 def test_the_sequences_hold_the_ids_of_the_whole_texts(spark, as_if_large, name, by_word):
     texts = {doc_id: prose(doc_id, 3 * doc_id, "bb") for doc_id in range(1, 40)}
     texts |= {40: None, 41: "", 42: prose(0, 8_000), 43: "a " * 127, 44: "a " * 128}
-    texts[45] = "It's ^ a^b e\u0301 \u0301 ΟΔΟΣ x\u00a0y\x1cz\x0b <|endoftext|>! <|ENDOFTEXT|> 😀 2024"
+    texts[45] = "It's ^ a^b e\u0301 \u0301 ΟΔΟΣ x\u00a0y\x1cz\x0b"
+    texts[45] += " <|endoftext|>! <|ENDOFTEXT|> 😀 2024"
     texts[46] = "Straße, ÀÉÎ!!! ÿ. Ÿ. A.b ... x×y 'tis J\u030c. word<|endoftext|> Word%%% word"
-    pieces = token_pieces(documents(spark, with_odd_rows(texts)), tokenizer_file(name), 1, 128, by_word=by_word)
+    docs = documents(spark, with_odd_rows(texts))
+    pieces = token_pieces(docs, tokenizer_file(name), 1, 128, by_word=by_word)
     placed = pack_pieces(with_clashing_columns(pieces), 128)
     sequences = {row.sequence_id: row for row in assemble_sequences(placed).collect()}
 
     found = defaultdict(list)
     for piece in placed.orderBy("doc_id", "piece").collect():
         assert piece.start == len(found[piece.doc_id]) == 128 * piece.piece
-        found[piece.doc_id] += sequences[piece.sequence_id].token_ids[piece.offset :][: piece.length]
+        ids = sequences[piece.sequence_id].token_ids
+        found[piece.doc_id] += ids[piece.offset : piece.offset + piece.length]
     encode = Tokenizer.from_file(tokenizer_file(name)).encode
-    assert found == {n: [*encode(t or "", add_special_tokens=False).ids, 1] for n, t in texts.items()}
+    expected = {n: [*encode(t or "", add_special_tokens=False).ids, 1] for n, t in texts.items()}
+    assert found == expected
     sizes = [row.n_tokens for row in sequences.values()]
     assert sum(sizes) == sum(map(len, found.values())) and max(sizes) <= 128
     assert len(sizes) <= math.ceil(sum(sizes) / 128) + 3

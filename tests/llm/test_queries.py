@@ -57,6 +57,6 @@ def test_packed_pieces(spark, small_dir, texts):
 
 def test_every_verbatim_benchmark_item_is_found(spark, small_dir, texts):
     items = rows(pq.read_table(f"{small_dir}/benchmark.parquet"))
-    verbatim = {(n, item_id) for n, text in texts.items() for item_id, item in items if item in text}
+    verbatim = {(n, item_id) for n in texts for item_id, item in items if item in texts[n]}
     found = queries.contaminated_documents(spark, small_dir).collect()
     assert verbatim and verbatim <= {(row.doc_id, n) for row in found for n in row.item_ids}

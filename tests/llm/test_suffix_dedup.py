@@ -8,7 +8,6 @@ import re
 from collections import defaultdict
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -29,7 +28,7 @@ def brute_force(texts, length, keep_first=False):
     for found in places.values():
         for doc_id, start in found[keep_first:] if len(found) > 1 else []:
             marks[doc_id][start : start + length] = b"x" * length
-    return {doc_id: [run.span() for run in re.finditer(b"x+", own)] for doc_id, own in marks.items()}
+    return {n: [run.span() for run in re.finditer(b"x+", own)] for n, own in marks.items()}
 
 
 def tangled_texts():

@@ -18,7 +18,7 @@ def pages(spark, labelled):
 
 def test_the_longest_rule_that_fits_decides(spark):
     cases = [
-        ("https://WWW.Example.ORG/en/12?a=/b", "www.example.org", "/en/12", "example.org/en/1", "block"),
+        ("http://W.Example.ORG/en/12?a=/b", "w.example.org", "/en/12", "example.org/en/1", "block"),
         ("https://example.org/en/2#x", "example.org", "/en/2", "org/", "allow"),
         ("https://badexample.org/es/", "badexample.org", "/es/", "org/", "allow"),
         ("https://example.org?u=http://a.com/de/", "example.org", "", None, "allow"),
@@ -50,7 +50,8 @@ def test_a_bad_branch_is_rejected_and_similar_ones_merge(spark, as_if_large):
         "http://b.test/once/2": ("/*/{n}", "allow"),
         "http://c.test/0123456789abcdef0123": ("/{id}", "allow"),
     }
-    table = [*((0, *labelled) for labelled in urls), *((n, url, None) for n, url in enumerate(probes, 1))]
+    table = [(0, *labelled) for labelled in urls]
+    table += [(n, url, None) for n, url in enumerate(probes, start=1)]
     found = judge_urls(pages(spark, table), settings=TreeSettings(max_depth=2)).where("page_id > 0")
     assert [row[1:] for row in rows(found, "page_id", "template", "verdict")] == [*probes.values()]
 

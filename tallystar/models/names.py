@@ -103,7 +103,7 @@ def merged_group_ranks(incidents: DataFrame) -> DataFrame:
 
 
 def _mentions(incidents: DataFrame, kinds: Sequence[str]) -> DataFrame:
-    """Every use of a name, with its ``area`` and its ``spot``, which is null without coordinates."""
+    """Every use of a name, with its ``area`` and, if it has coordinates, its ``spot``."""
     spot = F.lit(None).cast("bigint")
     if set(_POSITION) <= set(incidents.columns):
         spot = F.when(F.expr("abs(latitude) + abs(longitude) > 0"), F.xxhash64(*_POSITION))
@@ -116,7 +116,8 @@ def _meeting_places(mentions: DataFrame, uses: DataFrame, short_length: int) ->
     """Each ``area`` in which a spelling may meet its variants; for a short one, single spots."""
     length = F.length("spelling")
     near_short = uses.where(length <= short_length + 1).select("kind", "name", "area", "spelling")
-    spots = lookup(mentions.where("spot IS NOT NULL"), near_short, ["kind", "name", "area"], "inner")
+    located = mentions.where("spot IS NOT NULL")
+    spots = lookup(located, near_short, ["kind", "name", "area"], "inner")
     spots = spots.select("kind", "spelling", F.xxhash64("area", "spot").alias("area"))
     return uses.where(length > short_length).select(spots.columns).union(spots).distinct()
 

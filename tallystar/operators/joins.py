@@ -49,7 +49,7 @@ def salted_join(
     found: pa.Table,
     join: Callable[..., DataFrame] = DataFrame.join,
 ) -> DataFrame:
-    """A join that spreads the rows of the keys that ``hot_keys`` has ``found`` over several tasks."""
+    """A join that spreads the rows of each key that ``hot_keys`` ``found`` over several tasks."""
     if not found.num_rows:
         return join(rows, table, list(keys), how)
 

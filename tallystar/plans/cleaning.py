@@ -126,7 +126,8 @@ def working_table(
     if unique_ids:
         whole = incidents_by_row_id(reports, number_incidents(incidents, INCIDENT_ORDER), matching)
     else:
-        whole = incidents_by_report_key(reports, number_incidents(incidents, [REPORT_KEY]), matching)
+        ids = number_incidents(incidents, [REPORT_KEY])
+        whole = incidents_by_report_key(reports, ids, matching)
     return whole if matching is exact else _unify_names(materialize(whole, "incidents"), matching)
 
 

@@ -81,7 +81,7 @@ def main_fact(incidents: DataFrame, places: dict[str, DataFrame]) -> DataFrame:
 def main_fact_in_order(rows: DataFrame, keys: DataFrame, identity: str) -> DataFrame:
     """The main fact in order of ``incident_id``, and so of date, from one shuffle of wide ``rows``.
 
-    ``keys`` holds each incident's ``date``, its ``identity`` in the rows and the ids that they lack.
+    ``keys`` holds each incident's ``date``, its ``identity`` in the rows and the ids they lack.
     """
     sides = (side.withColumn("_year", year_range()) for side in (rows, keys))
     return main_fact(ordered_join(*sides, ["_year", "date", identity]), {})
@@ -153,7 +153,8 @@ def deadliest_by_country(
 
     If nobody died in it, its details are hidden. An unknown count shows as 0 with the details.
     """
-    labels = {"country_id": countries.select("country_id", "country"), ATTACK_TYPES.id: attack_labels}
+    named = countries.select("country_id", "country")
+    labels = {"country_id": named, ATTACK_TYPES.id: attack_labels}
     labelled = star_join(finalists, labels)
     winners = first_per_group(labelled, ["country"], deadliest_first(finalists.columns))
     details = [c for c in ("city", "summary", "attack_type", "group_name") if c in winners.columns]

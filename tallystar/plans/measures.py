@@ -67,7 +67,8 @@ class Measures:
         whole = cls(star, ["selection_id"], slicers.ids, cells, slicers)
         if not by:
             return whole
-        return whole._within(cells.where(" AND ".join(lifted)).select("selection_id", *by).distinct())
+        selected = cells.where(" AND ".join(lifted))
+        return whole._within(selected.select("selection_id", *by).distinct())
 
     @classmethod
     def per_group(cls, star: Star, by: Sequence[str]) -> Measures:
@@ -150,7 +151,7 @@ class Measures:
             else:
                 cells = cells.withColumn("types", types.scalar())
             cells = cells.select(*self.cells.columns, F.inline("types"))
-        narrowed = {_RANKED[codes]: F.col(codes.id).eqNullSafe(F.col(_own(codes))) for codes in fixed}
+        narrowed = {_RANKED[c]: F.col(c.id).eqNullSafe(F.col(_own(c))) for c in fixed}
         cells = cells.withColumns(narrowed)
         return replace(self, keys=contexts.columns, contexts=contexts, cells=cells)
 

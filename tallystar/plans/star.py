@@ -115,7 +115,8 @@ class Star:
         """Add the summary to a few incidents. Those of all others are neither moved nor stored."""
         stored = self._reports is None
         key, source = ("incident_id", self.incidents) if stored else ("src_row_id", self._reports)
-        return sparse_lookup(source.select(key, "summary"), winners, [key], "inner", hot=no_hot_keys)
+        summaries = source.select(key, "summary")
+        return sparse_lookup(summaries, winners, [key], "inner", hot=no_hot_keys)
 
     def country_leaders(self, summaries: bool = False) -> DataFrame:
         """The rows of ``fact_deadliest_by_country``, sure to have ``summaries`` only if asked."""

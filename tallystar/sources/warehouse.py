@@ -119,7 +119,8 @@ class Transaction(Snapshot):
 
     def replace(self, name: str, rows: DataFrame, ranges: Column | None = None) -> None:
         """Let ``rows``, which may derive from the table itself, be its only content."""
-        self.tables[name] = StoredTable(dict(rows.dtypes), self._write(rows, ranges), self.notes(name))
+        parts = self._write(rows, ranges)
+        self.tables[name] = StoredTable(dict(rows.dtypes), parts, self.notes(name))
 
     def append(self, name: str, rows: DataFrame, ranges: Column | None = None) -> None:
         """Add ``rows`` to a table, creating it if need be.
@@ -209,7 +210,8 @@ class Transaction(Snapshot):
         if ranges is None:
             rows.write.parquet(self._path(folder))
             return [folder]
-        rows.withColumn("in_range", ranges).write.partitionBy("in_range").parquet(self._path(folder))
+        writer = rows.withColumn("in_range", ranges).write.partitionBy("in_range")
+        writer.parquet(self._path(folder))
         written = (f"{folder}/{name}" for name in Folder(self.spark, self._path(folder)).names())
         return sorted(part for part in written if _range_of(part) is not None)
 
@@ -221,7 +223,8 @@ class Transaction(Snapshot):
             full = [part for part in parts if _range_of(part) is None and _tier_of(part) == tier]
             if len(full) < FOLDERS_PER_TIER:
                 break
-            merged = self._write(self._scan(StoredTable(table.types, full, table.notes)), tier=tier + 1)
+            rows = self._scan(StoredTable(table.types, full, table.notes))
+            merged = self._write(rows, tier=tier + 1)
             parts = [*(part for part in parts if part not in full), *merged]
         self.tables[name] = StoredTable(table.types, parts, table.notes)
 
@@ -250,7 +253,7 @@ class Warehouse:
         self._lock = threading.RLock()
         self._version = 0
         self._tables: dict[str, StoredTable] = {}
-        # The manifests and data folders that this instance wrote, with the last version to use each.
+        # The manifests and folders that this instance wrote, with the last version to use each.
         self._own_paths: dict[str, int] = {}
 
     def snapshot(self) -> Snapshot:

@@ -126,7 +126,8 @@ def close_days(
 
     def count(transaction: Transaction, batch: DataFrame) -> None:
         new = materialize(_uncounted(transaction, batch), "new-changes")
-        transaction.append(COUNTED_CHANGES, new.select("day", "change_id").sortWithinPartitions("day"))
+        ids = new.select("day", "change_id").sortWithinPartitions("day")
+        transaction.append(COUNTED_CHANGES, ids)
         credible = (F.col("delay") <= max_delay_days) & (F.col("received_at") <= F.now())
         [today] = new.where(credible).agg(utc_day(F.max("received_at"))).first()
 

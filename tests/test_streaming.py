@@ -112,7 +112,7 @@ def test_every_report_with_an_impossible_date_is_set_aside(warehouse):
     assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
 
 
-def test_a_keyed_table_keeps_its_winners_in_a_bounded_number_of_folders(spark, warehouse, monkeypatch):
+def test_a_keyed_table_keeps_its_winners_in_few_folders(spark, warehouse, monkeypatch):
     monkeypatch.setattr(storage, "FOLDERS_PER_TIER", 2)
     monkeypatch.setattr(storage, "KEPT_VERSIONS", 1)
     earlier = storage.Warehouse(spark, warehouse.root).replace("other", spark.range(1))

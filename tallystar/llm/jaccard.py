@@ -1,4 +1,4 @@
-"""An exact Jaccard self-join on word shingles, reduced to connected components.
+"""An exact Jaccard self-join on word shingles, as connected components or as pairs.
 
 If two sets are similar enough, their first few elements overlap under *any* global order. The
 join uses several orders (Rong et al., "Efficient and Scalable Processing of String Similarity
@@ -7,8 +7,9 @@ together. There the prefix filters of all orders are intersected, and what passe
 that one shared line does not move two whole texts, sizes and parity bitmaps (Sandes, Teodoro and
 Melo, 2020) are compared first. None of the filters can lose a link.
 
-No pairs are ever listed. Equal sets are joined once. A task sees a bounded tile of documents and
-returns one link for each, and near copies that are already connected are not compared again.
+Equal sets are joined once, and a task sees a bounded tile of documents. For components no pairs
+are listed: a task returns one link per document, and near copies that are already connected are
+not compared again.
 """
 
 from __future__ import annotations
@@ -74,22 +75,73 @@ def similar_documents(
     their sets' Jaccard similarity is at least ``threshold``, a tie included. A null or blank text
     has no shingle and is linked to nothing. Shingles are compared by hashes of over 50 bits.
     """
-    if not 0 < threshold <= 1 or words < 1 or orders < 1:
-        raise ValueError("threshold must be in (0, 1], and words and orders positive")
-    least, texts = Fraction(str(threshold)), texts_of(docs)
-    shingler = _fit_shingler(texts, words)
+    join = _prepare(docs, words, threshold, orders)
 
     def link(placed: DataFrame) -> DataFrame:
-        """Each placed document's ``label``: the least id that it reaches within its tile."""
-        visits = placed.groupBy("doc_id").agg(F.collect_set(F.struct("group", "tile")).alias("to"))
-        rows = attach(texts, visits, "inner").select("doc_id", "text", F.inline("to"))
+        labels = join.in_tiles(placed, _label_tile, "group bigint, doc_id bigint, label bigint")
+        return materialize(labels, "links")
+
+    links = _link_neighbourhoods(join.members, link, block_shingles).select("doc_id", "label")
+    nodes = connected_components(links.union(join.copies).toDF("a", "b"))
+    least_ids = nodes.groupBy("component").agg(F.min("node").alias("component_id"))
+    named = lookup(nodes, least_ids, ["component"]).selectExpr("node AS doc_id", "component_id")
+    return join.profiles.join(named, "doc_id", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+    )
 
-        def work(tiles: Iterator[pa.Table]) -> Iterator[Columns]:
-            return (_join_tile(tile, shingler, least, orders) for tile in tiles)
 
-        labels = map_groups(rows, "tile", work, "group bigint, doc_id bigint, label bigint")
-        return materialize(labels, "links")
+@stores_only_result
+def similar_pairs(
+    docs: DataFrame,
+    words: int = 5,
+    threshold: float = 0.8,
+    orders: int = 3,
+    block_shingles: int = BLOCK_SHINGLES,
+) -> DataFrame:
+    """The links behind ``similar_documents``: ``doc_id``, a lesser ``other_id`` and ``jaccard``.
+
+    Of documents with equal sets, the least id stands for all, and the others are paired with it
+    alone. Every link between different sets is listed, so a group of near copies costs the square
+    of its size.
+    """
+    join = _prepare(docs, words, threshold, orders)
+    tiled = deal_into_tiles(join.members, _weight(), block_shingles, F.col("doc_id"))
+    pairs = join.in_tiles(tiled, _pair_tile, "doc_id bigint, other_id bigint, jaccard double")
+    return pairs.distinct().union(join.copies.withColumn("jaccard", F.lit(1.0)))
+
+
+class _Settings(NamedTuple):
+    """What a task needs in order to join a tile."""
+
+    shingler: _Shingler
+    least: Fraction
+    orders: int
+
 
+class _Join(NamedTuple):
+    """A join up to the point where it is known which ``members`` of a group must be compared."""
+
+    settings: _Settings
+    texts: DataFrame
+    profiles: DataFrame
+    copies: DataFrame
+    members: DataFrame
+
+    def in_tiles(
+        self, placed: DataFrame, work: Callable[[_Settings, pa.Table], Columns], schema: str
+    ) -> DataFrame:
+        """Send each placed document's text to its tiles, and do the ``work`` on each of them."""
+        visits = placed.groupBy("doc_id").agg(F.collect_set(F.struct("group", "tile")).alias("to"))
+        rows = attach(self.texts, visits, "inner").select("doc_id", "text", F.inline("to"))
+        on_tile = functools.partial(work, self.settings)
+        return map_groups(rows, "tile", functools.partial(map, on_tile), schema)
+
+
+def _prepare(docs: DataFrame, words: int, threshold: float, orders: int) -> _Join:
+    if not 0 < threshold <= 1 or words < 1 or orders < 1:
+        raise ValueError("threshold must be in (0, 1], and words and orders positive")
+    least, texts = Fraction(threshold).limit_denominator(), texts_of(docs)
+    shingler = _fit_shingler(texts, words)
     profiles = map_texts(
         texts,
         lambda chunk: _profiles(chunk, shingler, least),
@@ -98,14 +150,8 @@ def similar_documents(
     profiles = materialize(profiles, "prefixes")
     copies = materialize(_copies(profiles), "copies")
     members = _neighbourhoods(attach(profiles, copies.select("doc_id"), "left_anti"), least)
-    links = _link_neighbourhoods(_screen(members, profiles, least), link, block_shingles)
-
-    nodes = connected_components(links.select("doc_id", "label").union(copies).toDF("a", "b"))
-    least_ids = nodes.groupBy("component").agg(F.min("node").alias("component_id"))
-    named = lookup(nodes, least_ids, ["component"]).selectExpr("node AS doc_id", "component_id")
-    return profiles.join(named, "doc_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
-    )
+    settings = _Settings(shingler, least, orders)
+    return _Join(settings, texts, profiles, copies, _screen(members, profiles, least))
 
 
 class _Shingler(NamedTuple):
@@ -263,7 +309,7 @@ def _link_neighbourhoods(
     A large group is dealt into blocks that all receive the same few pivots. Most near copies of
     one text thereby get one label. Only the others then have to meet the members of other blocks.
     """
-    weight = F.col("n_shingles") + _DOCUMENT_WEIGHT
+    weight = _weight()
     sizes = members.groupBy("group").agg(F.ceil(F.sum(weight) / budget).alias("blocks"))
     members = lookup(members, sizes, ["group"], "inner")
     large = members.where("blocks > 1")
@@ -283,27 +329,46 @@ def _link_neighbourhoods(
     votes = labelled.groupBy("group", F.col("label").alias("core")).count()
     cores = first_per_group(votes, ["group"], [F.desc("count"), "core"]).drop("count")
     in_core = F.col("label") == F.col("core")
-    rest = deal_into_tiles(lookup(labelled, cores, ["group"]), weight, budget, "doc_id", in_core)
-    return links.union(link(rest))
+    labelled = lookup(labelled, cores, ["group"])
+    return links.union(link(deal_into_tiles(labelled, weight, budget, F.col("doc_id"), in_core)))
 
 
-def _join_tile(tile: pa.Table, shingler: _Shingler, least: Fraction, orders: int) -> Columns:
-    sets = shingler.sets(tile["text"].combine_chunks())
-    by_size = np.argsort([len(tokens) for tokens in sets], kind="stable")
-    sets, doc_ids = [sets[index] for index in by_size], tile["doc_id"].to_numpy()[by_size]
-    verifier, labels = _Verifier(sets, least), doc_ids.copy()
-    for own, candidates in enumerate(_candidates(sets, least, orders)):
+def _weight() -> Column:
+    return F.col("n_shingles") + _DOCUMENT_WEIGHT
+
+
+def _label_tile(settings: _Settings, tile: pa.Table) -> Columns:
+    """Each document's ``label``: the least id that it reaches within the tile."""
+    sets, doc_ids = _sets_by_size(settings.shingler, tile)
+    verifier, labels = _Verifier(sets, settings.least), doc_ids.copy()
+    for own, candidates in enumerate(_candidates(sets, settings.least, settings.orders)):
         # One link settles all candidates of that component, so few are verified at first.
         batch = 4
         while len(candidates := candidates[labels[candidates] != labels[own]]):
-            if len(linked := verifier.similar(own, candidates[:batch])):
-                merged = {labels[own], *labels[linked]}
-                for label in merged - {min(merged)}:
-                    labels[labels == label] = min(merged)
+            linked, _ = verifier.similar(own, candidates[:batch])
+            least, *others = sorted({labels[own], *labels[linked]})
+            for label in others:
+                labels[labels == label] = least
             candidates, batch = candidates[batch:], batch * 8
     return {"group": tile["group"].combine_chunks(), "doc_id": doc_ids, "label": labels}
 
 
+def _pair_tile(settings: _Settings, tile: pa.Table) -> Columns:
+    sets, doc_ids = _sets_by_size(settings.shingler, tile)
+    verifier, found = _Verifier(sets, settings.least), []
+    for own, candidates in enumerate(_candidates(sets, settings.least, settings.orders)):
+        linked, similarities = verifier.similar(own, candidates)
+        ends = doc_ids[own], doc_ids[linked]
+        found.append((np.maximum(*ends), np.minimum(*ends), similarities))
+    return dict(zip(("doc_id", "other_id", "jaccard"), map(np.concatenate, zip(*found))))
+
+
+def _sets_by_size(shingler: _Shingler, tile: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
+    sets = shingler.sets(tile["text"].combine_chunks())
+    by_size = np.argsort([len(tokens) for tokens in sets], kind="stable")
+    return [sets[index] for index in by_size], tile["doc_id"].to_numpy()[by_size]
+
+
 def _candidates(sets: list[np.ndarray], least: Fraction, orders: int) -> Iterator[np.ndarray]:
     """For each of sets in rising size, the earlier ones that share a prefix token in every order.
 
@@ -351,8 +416,8 @@ class _Verifier:
         self._codes = np.searchsorted(tokens, np.concatenate(unusual))
         self._marks = np.zeros(len(tokens), bool)
 
-    def similar(self, own: int, others: np.ndarray) -> np.ndarray:
-        """Those of the ``others`` that reach the threshold with set ``own``."""
+    def similar(self, own: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those of the ``others`` that reach the threshold with set ``own``, and how similar."""
         codes = self._codes[self._bounds[own] : self._bounds[own + 1]]
         lengths = self._bounds[others + 1] - self._bounds[others]
         self._marks[codes] = True
@@ -360,5 +425,6 @@ class _Verifier:
         self._marks[codes] = False
         differing = len(codes) + lengths - 2 * np.diff(hits[bounds_of(lengths)])
         shared = (self._sizes[own] + self._sizes[others] - differing) // 2
-        least = self._least
-        return others[shared * least.denominator >= (shared + differing) * least.numerator]
+        united = shared + differing
+        linked = shared * self._least.denominator >= united * self._least.numerator
+        return others[linked], (shared / united)[linked]

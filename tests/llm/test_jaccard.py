@@ -9,17 +9,23 @@ from fractions import Fraction
 
 import pytest
 
-from tallystar.llm.jaccard import drop_near_duplicates, similar_documents
+from tallystar.llm import jaccard
+from tallystar.llm.jaccard import drop_near_duplicates, similar_documents, similar_pairs
 from tests.comparison import rows
 from tests.llm.corpora import documents, prose, with_odd_rows
 
 
-def brute_force(texts, size, threshold):
+def shingle_sets(texts, size):
     sets = {}
     for doc_id, text in texts.items():
         words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
         starts = range(max(len(words) - size + 1, bool(words)))
         sets[doc_id] = {tuple(words[start : start + size]) for start in starts}
+    return sets
+
+
+def brute_force(texts, size, threshold):
+    sets = shingle_sets(texts, size)
     labels = {doc_id: doc_id for doc_id in sets}
     for a, b in itertools.combinations(sets, 2):
         if sets[a] and len(sets[a] & sets[b]) >= Fraction(str(threshold)) * len(sets[a] | sets[b]):
@@ -49,12 +55,24 @@ def test_components_are_those_of_all_pairs(spark):
     assert rows(found) == brute_force(texts, 3, 0.9)
 
 
-def test_no_link_is_lost_when_neighbourhoods_are_cut_into_tiles(spark, as_if_large):
+def test_no_link_is_lost_when_neighbourhoods_are_cut_into_tiles(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(jaccard, "_SCREENED_MEMBERS", 12)
     texts = tangled_texts()
-    found = similar_documents(documents(spark, texts), block_shingles=2500)
+    found = similar_documents(documents(spark, texts), block_shingles=1500)
     assert rows(found) == brute_force(texts, 5, 0.8)
 
 
+def test_every_link_between_different_sets_is_listed_once(spark):
+    texts, originals, expected = tangled_texts(), {}, []
+    for doc_id, own in sorted(shingle_sets(texts, 5).items()):
+        if own and originals.setdefault(frozenset(own), doc_id) != doc_id:
+            expected.append((doc_id, originals[frozenset(own)], 1.0))
+    for (a, lesser), (b, greater) in itertools.combinations(originals.items(), 2):
+        if 5 * len(a & b) >= 4 * len(a | b):
+            expected.append((greater, lesser, len(a & b) / len(a | b)))
+    assert rows(similar_pairs(documents(spark, texts), block_shingles=1500)) == sorted(expected)
+
+
 def test_a_tie_with_the_threshold_links_and_the_least_id_stays(spark):
     words = [f"w{number}" for number in range(14)]
     texts = {7: " ".join(words), 5: " ".join(words[:12]), 6: " ".join(words[3:]), 8: None, 9: None}

@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 from tallystar.llm import queries
 from tests.comparison import rows
 from tests.llm import test_jaccard, test_packing, test_suffix_dedup
+from tests.test_lost_executors import losing_shuffle_output
 
 
 @pytest.fixture(scope="module")
@@ -27,7 +28,7 @@ def test_jaccard_components(spark, small_dir, texts):
     assert rows(queries.jaccard_components(spark, small_dir)) == expected
 
 
-def test_repeated_substrings(spark, small_dir, texts):
+def test_repeated_substrings_even_if_executors_are_lost(spark, small_dir, texts):
     expected = []
     for doc_id, spans in test_suffix_dedup.brute_force(texts, 400).items():
         kept = bytearray(whole := texts[doc_id].encode())
@@ -35,7 +36,8 @@ def test_repeated_substrings(spark, small_dir, texts):
             del kept[start:end]
         digest = hashlib.sha256(kept).hexdigest()
         expected.append((doc_id, len(whole), len(whole) - len(kept), len(spans), digest))
-    assert rows(queries.repeated_substrings(spark, small_dir)) == expected
+    with losing_shuffle_output(spark):
+        assert rows(queries.repeated_substrings(spark, small_dir)) == expected
 
 
 def test_packed_pieces(spark, small_dir, texts):

@@ -16,6 +16,10 @@ from tests import made_up
 def spark():
     settings = {
         "spark.driver.memory": "4g",
+        # Thousands of tiny jobs gain nothing from the optimising compiler or a large young heap.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseSerialGC -Xmn300m"
+        ),
         "spark.sql.shuffle.partitions": "4",
         "spark.stage.maxConsecutiveAttempts": "1000",
         "spark.ui.showConsoleProgress": "false",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import itertools
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -92,22 +92,23 @@ def forward_backward(
     own = np.empty_like(potentials)
     own[places] = potentials
 
-    # Pairs of slices: the sequences that go on from one position, and their next position.
-    blocks = list(itertools.pairwise(steps.tolist()))
-    moves = [
-        (slice(start, start + end - middle), slice(middle, end))
-        for (start, _), (middle, end) in itertools.pairwise(blocks)
-    ]
-    add_up = np.ones_like(transitions)
-    forward, backward, pairs = own.copy(), np.ones_like(own), np.zeros_like(transitions)
-    for before, now in moves:
+    def moves(order: Iterable[int]) -> Iterator[tuple[slice, slice]]:
+        """The tokens that are followed by one at each position, and those that follow."""
+        for time in order:
+            start, middle, end = steps[time - 1 : time + 2].tolist()
+            yield slice(start, start + end - middle), slice(middle, end)
+
+    later, add_up = range(1, len(steps) - 1), np.ones_like(transitions)
+    forward, backward = own.copy(), np.ones_like(own)
+    for before, now in moves(later):
         reached = (forward[before] @ transitions) * own[now]
         scale = reached @ add_up
         forward[now] = reached / scale
         own[now] /= scale
-    for before, now in reversed(moves):
-        ahead = own[now] * backward[now]
-        backward[before] = ahead @ transitions.T
-        pairs += forward[before].T @ ahead
+    for before, now in moves(reversed(later)):
+        backward[before] = (own[now] * backward[now]) @ transitions.T
+
+    follows = np.flatnonzero(times)
+    pairs = forward[places[follows - 1]].T @ (own * backward)[places[follows]]
     marginals = (forward * backward)[places]
     return marginals / (marginals @ add_up), pairs * transitions

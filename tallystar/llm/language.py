@@ -33,6 +33,7 @@ UNDETERMINED = "und"
 LEXICON_WORDS = 200
 EXCERPT_WORDS = 12
 EXCERPTS_PER_DOCUMENT = 4
+SAMPLED_LETTERS = 64
 
 _EXCERPTS_PER_SEQUENCE = 3
 _LONGEST_NGRAM = 3
@@ -57,7 +58,7 @@ def fit_languages(docs: DataFrame, documents_per_language: int = 500) -> Languag
     """Learn from ``text`` and ``lang``. Documents without a language or a letter teach nothing.
 
     The sample is bounded: ``documents_per_language`` chosen by hash, and from anywhere in each of
-    them ``EXCERPTS_PER_DOCUMENT`` runs of ``EXCERPT_WORDS`` words.
+    them ``EXCERPTS_PER_DOCUMENT`` runs of ``EXCERPT_WORDS`` words of up to ``SAMPLED_LETTERS``.
     """
     labelled = distinct_documents(docs).where("lang IS NOT NULL")
     order = [F.xxhash64("doc_id"), "doc_id"]
@@ -105,8 +106,11 @@ def keep_identified(
 ) -> DataFrame:
     """The documents, with all their columns, that are mostly in one of ``languages`` (None: any).
 
-    Those with a null text, no letter or a score below ``min_score`` go.
+    Those with a null text, no letter or a score below ``min_score`` go. A model that has learnt
+    nothing rejects only the texts without a letter.
     """
+    if not model.languages:
+        return distinct_documents(docs).where(F.col("text").rlike(r"\p{L}"))
     wanted = F.col("lang_pred").isin(list(model.languages if languages is None else languages))
     accepted = wanted & (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
     return without(docs, identify_languages(distinct_documents(docs), model).where(~accepted))
@@ -122,12 +126,13 @@ def _lettered_words(texts: pa.Array) -> Words:
 
 def _draw_excerpts(chunk: pa.RecordBatch) -> Columns:
     words, langs, excerpts = _lettered_words(chunk["text"]), [], []
+    spellings = pc.utf8_slice_codeunits(words.vocabulary, 0, SAMPLED_LETTERS)
     for lang, text, first, count in zip(chunk["lang"], chunk["text"], words.bounds, words.counts):
         codes, starts = words.codes[first : first + count], range(0, count, EXCERPT_WORDS)
         draw = random.Random(xxhash.xxh3_64_intdigest(text.as_buffer()))
         for start in draw.sample(starts, min(EXCERPTS_PER_DOCUMENT, len(starts))):
             langs.append(lang.as_py())
-            excerpts.append(words.vocabulary.take(codes[start : start + EXCERPT_WORDS]).to_pylist())
+            excerpts.append(spellings.take(codes[start : start + EXCERPT_WORDS]).to_pylist())
     return {"lang": langs, "words": excerpts}
 
 

@@ -63,6 +63,7 @@ def test_an_empty_table_teaches_nothing_and_gives_no_rows(spark):
     blank = fit_languages(documents(spark, {}, lang=[]))
     assert identify_languages(documents(spark, {}), blank).collect() == []
     assert rows(identify_languages(documents(spark, {1: "a"}), blank), "lang_pred") == [("und",)]
+    assert rows(keep_identified(documents(spark, {1: "a", 2: "7"}), blank), "doc_id") == [(1,)]
 
 
 def test_held_out_documents_get_their_language(spark, small_dir):

@@ -4,18 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from tallystar.llm import stages
+from corpus_pipeline import STAGES
+from tallystar.llm.stages import run_stages
 from tests.comparison import rows
 from tests.llm.corpora import documents, prose, with_odd_rows
 
-STAGES = (
-    stages.filter_languages,
-    stages.remove_near_duplicates,
-    stages.remove_repeated_passages,
-    stages.remove_benchmark_leaks,
-    stages.pack_sequences,
-)
-
 
 def run(spark, folder, texts, item):
     """The documents that reach each stage, and the final sequences."""
@@ -33,7 +26,7 @@ def run(spark, folder, texts, item):
 
         return step
 
-    return seen, stages.run_stages(spark, map(watched, STAGES), str(folder)).collect()
+    return seen, run_stages(spark, [watched(stage) for _, stage in STAGES], str(folder)).collect()
 
 
 def test_every_kind_of_fault_is_removed_by_its_stage(spark, tmp_path):

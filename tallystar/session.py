@@ -49,6 +49,9 @@ def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iter
 
 
 def listing_settings(spark: SparkSession) -> dict[str, str]:
-    """List many small folders with one task per core, instead of one task per folder."""
+    """List many small folders with one task per core, and a hundred without any job."""
     cores = spark.sparkContext.defaultParallelism
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}
+    return {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "100",
+    }

@@ -290,7 +290,8 @@ class Warehouse:
             self._manifests.add_text(_manifest_name(self._version + 1), manifest)
             self._version, self._tables = self._version + 1, tables
             manifest_path = posixpath.join(self.root, "manifests", _manifest_name(self._version))
-            self._own_paths[manifest_path] = self._version
+            still_used = [manifest_path, *(self._in_use() & self._own_paths.keys())]
+            self._own_paths.update(dict.fromkeys(still_used, self._version))
 
     def read(self, name: str) -> DataFrame:
         """The rows of a table as last published."""
@@ -326,9 +327,7 @@ class Warehouse:
         with self._lock:
             in_use = self._in_use()
             for path, last_used in list(self._own_paths.items()):
-                if path in in_use:
-                    self._own_paths[path] = self._version
-                elif last_used + KEPT_VERSIONS <= self._version:
+                if path not in in_use and last_used + KEPT_VERSIONS <= self._version:
                     Folder(self.spark, path).remove()
                     del self._own_paths[path]
 

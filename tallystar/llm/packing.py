@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from tallystar.llm.arrays import flat_bytes
 from tallystar.llm.batches import Columns, map_groups
-from tallystar.operators.joins import lookup, no_hot_keys
 from tallystar.operators.ordering import number_rows
 from tallystar.sources.scratch import materialize, stores_only_result
 from tallystar.sources.sizes import is_stored
@@ -41,8 +40,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     pieces = pieces if is_stored(pieces) else materialize(pieces, "pieces")
     places = _places(pieces.select(*_PIECE, "length"), capacity)
     rows = pieces.drop("sequence_id", "offset").select(*_PIECE, F.struct("*").alias("row"))
-    placed = lookup(rows, places, _PIECE, "inner", hot=no_hot_keys)
-    return placed.select("row.*", "sequence_id", "offset")
+    # There are as many places as pieces, so they are never broadcast.
+    return rows.join(places.hint("merge"), _PIECE).select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame, id_type: str = "<u4") -> DataFrame:

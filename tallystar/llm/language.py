@@ -26,6 +26,7 @@ from tallystar.llm.crf import Chain, Features
 from tallystar.llm.documents import attach, distinct_documents, text_or_empty, without
 from tallystar.llm.words import Words
 from tallystar.operators.groups import first_per_group
+from tallystar.operators.joins import lookup
 from tallystar.sources.scratch import scratch_scope
 
 UNDETERMINED = "und"
@@ -61,10 +62,8 @@ def fit_languages(docs: DataFrame, documents_per_language: int = 500) -> Languag
     them ``EXCERPTS_PER_DOCUMENT`` runs of ``EXCERPT_WORDS`` words of up to ``SAMPLED_LETTERS``.
     """
     labelled = distinct_documents(docs).where("lang IS NOT NULL")
-    order = [F.xxhash64("doc_id"), "doc_id"]
-    labels = labelled.select("doc_id", "lang")
-    chosen = first_per_group(labels, ["lang"], order, documents_per_language)
     with scratch_scope():
+        chosen = _choose_documents(labelled.select("doc_id", "lang"), documents_per_language)
         sample = attach(labelled.select("doc_id", _readable_text()), chosen, "inner")
         drawn = map_texts(sample, _draw_excerpts, "lang string, words array<string>").collect()
     excerpts = sorted(map(tuple, drawn))
@@ -116,6 +115,14 @@ def keep_identified(
     return without(docs, identify_languages(distinct_documents(docs), model).where(~accepted))
 
 
+def _choose_documents(labels: DataFrame, per_language: int) -> DataFrame:
+    """Each language is first thinned to about twice its share, so no task sorts a whole one."""
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    counted = lookup(labels, labels.groupBy("lang").count(), ["lang"], "inner")
+    thinned = counted.where(draw * F.col("count") <= 2 * per_language + 20).drop("count")
+    return first_per_group(thinned, ["lang"], [draw, "doc_id"], per_language)
+
+
 def _readable_text() -> Column:
     return F.make_valid_utf8(text_or_empty()).alias("text")
 

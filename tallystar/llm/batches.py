@@ -30,16 +30,24 @@ Columns = Mapping[str, object]
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 
-def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+def map_texts(
+    rows: DataFrame,
+    work: Callable[[pa.RecordBatch], Columns],
+    schema: str,
+    chunk_bytes: int = CHUNK_BYTES,
+) -> DataFrame:
     """Turn each chunk of rows, bounded by the size of ``text``, into the columns of ``schema``."""
-    return map_text_partitions(rows, lambda chunks: map(work, chunks), schema)
+    return map_text_partitions(rows, lambda chunks: map(work, chunks), schema, chunk_bytes)
 
 
 def map_text_partitions(
-    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
+    rows: DataFrame,
+    work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
+    schema: str,
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """As ``map_texts``, for work that keeps state from one chunk of a partition to the next."""
-    return map_batches(spread(rows), lambda batches: work(_chunks(batches)), schema)
+    return map_batches(spread(rows), lambda batches: work(_chunks(batches, chunk_bytes)), schema)
 
 
 def map_groups(
@@ -85,10 +93,10 @@ def _avoid_huge_pages() -> None:
     np._core.multiarray._set_madvise_hugepage(False)
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy()
-        yield from _runs(batch, (np.cumsum(sizes) - sizes) // CHUNK_BYTES)
+        yield from _runs(batch, (np.cumsum(sizes) - sizes) // chunk_bytes)
 
 
 def _groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:

@@ -55,7 +55,7 @@ class Chain(NamedTuple):
         true_pairs = truth[follows - 1].T @ truth[follows]
         squares = [np.ones_like(part) for part in chain]
         for _ in range(passes):
-            marginals, pairs = chain.expectations(features, codes, bounds)
+            marginals, pairs = chain.expectations(features.scores(chain.weights), codes, bounds)
             errors = [np.bincount(codes, own, features.size) for own in (truth - marginals).T]
             slopes = features.gradient(np.column_stack(errors), shape[1]), true_pairs - pairs
             for part, slope, square in zip(chain, slopes, squares):
@@ -65,15 +65,15 @@ class Chain(NamedTuple):
         return chain
 
     def expectations(
-        self, features: Features, codes: np.ndarray, bounds: np.ndarray
+        self, scores: np.ndarray, codes: np.ndarray, bounds: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """Each token's label probabilities, and the expected number of each transition.
 
-        Token ``i`` has the features of row ``codes[i]``; ``bounds`` separates the sequences.
+        Token ``i`` has the ``scores`` of row ``codes[i]``; ``bounds`` separates the sequences.
         """
-        scores = features.scores(self.weights)
-        potentials = np.exp(scores - scores.max(axis=1, keepdims=True))
-        return forward_backward(potentials[codes], np.exp(self.transitions), bounds)
+        potentials = np.exp(scores - scores.max(axis=1, keepdims=True)).astype(np.float32)
+        transitions = np.exp(self.transitions).astype(np.float32)
+        return forward_backward(potentials[codes], transitions, bounds)
 
 
 def forward_backward(

@@ -41,6 +41,12 @@ _LONGEST_NGRAM = 3
 _AFFIX_SIZES = (3, 4)
 _HASH_BITS = 17
 
+# A word has dozens of features, so only so many distinct words hold theirs at a time.
+_SCORED_AT_ONCE = 4096
+
+# Forward-backward holds several numbers per word and language, so chunks are smaller than usual.
+_CHUNK_BYTES = 1 << 20
+
 _PREDICTION = (
     "doc_id bigint, lang_pred string, score double, "
     "segments array<struct<lang: string, first_word: int, n_words: int>>"
@@ -94,7 +100,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``und`` with score 0, as is every text if the model has learnt nothing.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), _readable_text())
-    return map_texts(texts, lambda chunk: _predict(chunk, model), _PREDICTION)
+    return map_texts(texts, lambda chunk: _predict(chunk, model), _PREDICTION, _CHUNK_BYTES)
 
 
 def keep_identified(
@@ -175,8 +181,11 @@ def _predict(chunk: pa.RecordBatch, model: LanguageModel) -> Columns:
         unknown = {"lang_pred": UNDETERMINED, "score": 0.0, "segments": []}
         return {"doc_id": chunk["doc_id"]} | {k: [v] * len(chunk) for k, v in unknown.items()}
 
-    features = _features(words.vocabulary, model.lexicons)
-    marginals, _ = model.chain.expectations(features, words.codes, words.bounds)
+    scores = []
+    for start in range(0, len(words.vocabulary), _SCORED_AT_ONCE):
+        features = _features(words.vocabulary.slice(start, _SCORED_AT_ONCE), model.lexicons)
+        scores.append(features.scores(model.chain.weights))
+    marginals, _ = model.chain.expectations(np.concatenate(scores), words.codes, words.bounds)
     shares = words.totals(marginals) / np.maximum(words.counts, 1)[:, None]
     names = pa.array([*model.languages, UNDETERMINED])
     return {

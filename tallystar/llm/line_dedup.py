@@ -31,7 +31,8 @@ _SENTENCE_END = re.compile(rb"[.!?] +")
 class Units(NamedTuple):
     """How texts are cut: at every ``ending``, and if ``sentences``, also within those units.
 
-    A unit with fewer than ``min_chars`` characters, once normalised, recurs by chance and stays.
+    Every whole unit counts unless it is blank. A sentence within one that has fewer than
+    ``min_chars`` characters, once normalised, counts only together with those before it.
     """
 
     ending: re.Pattern = LINE_END
@@ -105,12 +106,12 @@ def _hash_units(chunk: pa.RecordBatch, units: Units) -> Columns:
 
 
 def _units_of(data: bytes, units: Units) -> Iterator[tuple[int, int, str]]:
-    """The span and the normal form of every unit that is long enough."""
+    """The span and the normal form of every non-blank unit, and of the sentences within it."""
     shortest = max(units.min_chars, 1)
     for start, end in itertools.pairwise(_cuts(units.ending, data, 0, len(data))):
         cuts = _cuts(_SENTENCE_END, data, start, end) if units.sentences else [start, end]
         forms = [normalise(data[a:b].decode(errors="replace")) for a, b in itertools.pairwise(cuts)]
-        if len(whole := " ".join(forms).rstrip()) < shortest:
+        if not (whole := " ".join(forms).rstrip()):
             continue
         yield start, end, whole
 

@@ -19,13 +19,20 @@ def test_the_result_is_that_of_one_pass_over_all_lines(spark, as_if_large):
     for doc_id, text in texts.items():
         kept = ""
         for line in (text or "").splitlines(keepends=True):
-            kept += line if len(normalise(line)) < 40 or normalise(line) not in seen else ""
+            kept += line if not normalise(line) or normalise(line) not in seen else ""
             seen.add(normalise(line))
         expected.append((doc_id, kept))
     found = remove_repeated_units(documents(spark, with_odd_rows(texts)))
     assert rows(found, "doc_id", "text") == expected
 
 
+def test_short_lines_go_but_blank_lines_and_short_sentences_within_a_line_stay(spark):
+    page = f"Home\nRead more.\n{prose(1, 12)}\nx"
+    texts = {1: page, 2: page, 3: "HOME\n\nNew. Read more.\n \n\nok\nok"}
+    found = remove_repeated_units(documents(spark, texts))
+    assert rows(found, "doc_id", "text") == [(1, page), (2, ""), (3, "\nNew. Read more.\n \n\nok\n")]
+
+
 def test_the_best_ranked_paragraph_stays_and_offsets_refer_to_the_original(spark):
     texts = {1: "é\n\nSame  ﬁne\nwords\n\nend", 2: "same fine words", 3: "SAME FINE WORDS"}
     docs = documents(spark, texts, priority=["2", None, "1"])

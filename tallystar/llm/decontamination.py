@@ -4,10 +4,14 @@ An *overlap* is a stretch of ``WINDOW`` words, laid side by side in an item and
 at least ``MATCHES`` agree. A *spaced seed* hashes only the words under the ones of a mask, so a
 replaced word under a zero does not spoil it (Ma, Tromp and Li, "PatternHunter", 2002). Seeds of
 both sides are joined, and each alignment that they suggest is verified on the words themselves.
+
+An item shorter than the window needs the same share of its words, and has masks to suit its length.
 """
 
 from __future__ import annotations
 
+import itertools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,15 +29,15 @@ from tallystar.sources.scratch import materialize, stores_only_result
 WINDOW = 16
 MATCHES = 13
 
-# An item with fewer words than MATCHES must occur whole, and one shorter than this proves nothing.
-MIN_ITEM_WORDS = 8
-
 # Wherever three of sixteen words are replaced, one of these masks fits between them.
 MASKS = ("1111111", "1110010111", "110010100111", "11100010001011")
 
 # The benchmark's seeds are screened by a Bloom filter of 2^20 words, whatever their number.
 _FILTER_BITS = 20
 
+# Each mask in use, with the lengths of the items that it serves. WINDOW stands for longer ones too.
+_Masks = dict[str, list[int]]
+
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents, with all their columns, that overlap no item. Null and empty texts stay."""
@@ -57,14 +61,16 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     row per ``doc_id``, item and alignment: ``first_word`` in the document, ``n_words`` up to the
     last overlapping one, ``n_matching`` among them, ``item_id`` and ``item_first_word``. Null and
     empty texts overlap nothing. Repeated items count once, and a null ``item_id`` stays null.
+    Items of every length are searched, so one that is a common word or phrase overlaps many texts.
     """
     readable = F.make_valid_utf8(text_or_empty()).alias("text")
     texts = texts_of(docs).select("doc_id", readable)
     items = benchmark.select("item_id", readable).distinct()
     items = materialize(items.withColumn("item", F.monotonically_increasing_id()), "items")
 
-    item_seeds = materialize(_seeds(items, "item"), "item-seeds")
-    hits = materialize(_seeds(texts, "doc_id", _filter_of(item_seeds)), "hits")
+    masks = _masks_of(items)
+    item_seeds = materialize(_seeds(items, "item", masks), "item-seeds")
+    hits = materialize(_seeds(texts, "doc_id", masks, _filter_of(item_seeds)), "hits")
     alignments = (
         lookup(hits, item_seeds.withColumnRenamed("position", "item_position"), ["seed"], "inner")
         .groupBy("doc_id", "item")
@@ -80,12 +86,46 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
 
 
-def _seeds(texts: DataFrame, owner: str, screen: np.ndarray | None = None) -> DataFrame:
-    """The ``seed`` of every mask at every word ``position``, if it passes the ``screen``."""
+def masks_for(length: int) -> tuple[str, ...]:
+    """Masks of which one fits on the matching words of any overlap with an item of this length."""
+    needed = _needed_matches(length)
+    if needed == MATCHES:
+        return MASKS
+    weight, masks = min(needed, MASKS[0].count("1")), set()
+    for matching in itertools.combinations(range(length), needed):
+        choices = (matching[at : at + weight] for at in range(needed - weight + 1))
+        ones = min(choices, key=lambda places: places[-1] - places[0])
+        masks.add("".join("1" if at in ones else "0" for at in range(ones[0], ones[-1] + 1)))
+    return tuple(sorted(masks))
+
+
+def _needed_matches(length: int) -> int:
+    return math.ceil(min(length, WINDOW) * MATCHES / WINDOW)
+
+
+def _masks_of(items: DataFrame) -> _Masks:
+    def measure(chunk: pa.RecordBatch) -> Columns:
+        return {"length": np.unique(np.minimum(Words.folded(chunk["text"]).counts, WINDOW))}
+
+    lengths = map_texts(items.select("text"), measure, "length bigint").where("length > 0")
+    masks: _Masks = {}
+    for [length] in sorted(lengths.distinct().collect()):
+        for mask in masks_for(length):
+            masks.setdefault(mask, []).append(length)
+    return masks or {mask: [WINDOW] for mask in MASKS}
+
+
+def _seeds(
+    texts: DataFrame, owner: str, masks: _Masks, screen: np.ndarray | None = None
+) -> DataFrame:
+    """The ``seed`` of every mask at every word ``position``, if it passes the ``screen``.
+
+    Without a screen the texts are items, and each takes only the masks that serve its length.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(screen)
 
     def find(chunk: pa.RecordBatch) -> Columns:
-        found = _chunk_seeds(Words.folded(chunk["text"]), shared.value)
+        found = _chunk_seeds(Words.folded(chunk["text"]), masks, shared.value)
         rows, positions, seeds = map(np.concatenate, zip(*found))
         return {owner: chunk[owner].take(rows), "position": positions, "seed": seeds.view(np.int64)}
 
@@ -93,16 +133,20 @@ def _seeds(texts: DataFrame, owner: str, screen: np.ndarray | None = None) -> Da
     return map_texts(texts.select(owner, "text"), find, schema)
 
 
-def _chunk_seeds(words: Words, screen: np.ndarray | None) -> Iterator[tuple[np.ndarray, ...]]:
-    span, size = max(map(len, MASKS)), len(words.codes)
+def _chunk_seeds(
+    words: Words, masks: _Masks, screen: np.ndarray | None
+) -> Iterator[tuple[np.ndarray, ...]]:
+    span, size = max(map(len, masks)), len(words.codes)
     hashes = np.append(words.hashes(), np.zeros(span, np.uint64))
-    for mask, weights in zip(MASKS, odd_multipliers(len(MASKS) * span).reshape(-1, span)):
+    for mask, weights in zip(masks, odd_multipliers(len(masks) * span).reshape(-1, span)):
         seeds = np.zeros(size, np.uint64)
         for place in (place for place, digit in enumerate(mask) if digit == "1"):
             seeds += hashes[place : place + size] * weights[place]
         starts = np.arange(size) if screen is None else _passing(seeds, screen)
         rows = np.searchsorted(words.bounds, starts, "right") - 1
         inside = starts + len(mask) <= words.bounds[rows + 1]
+        if screen is None:
+            inside &= np.isin(np.minimum(words.counts, WINDOW), masks[mask])[rows]
         yield rows[inside], (starts - words.bounds[rows])[inside], seeds[starts[inside]]
 
 
@@ -147,5 +191,5 @@ def _overlapping_words(document: np.ndarray, item: np.ndarray, shift: int) -> np
     places = np.arange(len(item)) + shift
     same = (places >= 0) & (places < len(document)) & (document.take(places, mode="clip") == item)
     window = np.ones(WINDOW, np.int32)
-    enough = np.convolve(same, window) >= max(min(MATCHES, len(item)), MIN_ITEM_WORDS)
+    enough = np.convolve(same, window) >= _needed_matches(len(item))
     return np.flatnonzero(same & (np.convolve(enough, window, "valid") > 0))

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import itertools
+import math
 import random
 
 from tallystar.llm.decontamination import (
     MASKS,
     MATCHES,
-    MIN_ITEM_WORDS,
     WINDOW,
     benchmark_overlaps,
     contamination_report,
@@ -23,7 +23,7 @@ def benchmark(spark, items):
 
 
 def overlaps(document: list[str], item: list[str]) -> bool:
-    needed = max(min(MATCHES, len(item)), MIN_ITEM_WORDS)
+    needed = min(MATCHES, math.ceil(len(item) * MATCHES / WINDOW))
     for shift in range(-len(item), len(document)):
         same = [at + shift >= 0 and document[at + shift :][:1] == [w] for at, w in enumerate(item)]
         if any(sum(same[start : start + WINDOW]) >= needed for start in range(len(item))):
@@ -58,6 +58,20 @@ def test_the_same_pairs_are_found_as_by_trying_every_alignment(spark, as_if_larg
     assert set(rows(found, "doc_id", "item_id")) == expected
 
 
+def test_short_items_are_found_wherever_their_words_are_replaced(spark):
+    items = {n: [f"w{n}x{at}" for at in range(n)] for n in range(1, WINDOW)}
+    texts, expected = [], []
+    for n, words in items.items():
+        allowed = (n >= 6) + (n >= 11)
+        for count in range(allowed + 2):
+            for replaced in itertools.combinations(words, count):
+                expected += [(len(texts), n)] if count <= allowed else []
+                texts.append(" ".join("other" if word in replaced else word for word in words))
+    short = benchmark(spark, {n: " ".join(words) for n, words in items.items()})
+    found = benchmark_overlaps(documents(spark, dict(enumerate(texts))), short)
+    assert sorted(rows(found, "doc_id", "item_id")) == expected
+
+
 def test_a_restyled_passage_is_located_at_the_end_of_a_long_text(spark):
     item = prose(1, 30)
     words = item.upper().split()

@@ -47,7 +47,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leave every passage of 200 bytes or more only where it occurs first."""
+    """Leave every passage of 200 bytes or more, or of over 50 words, only where it occurs first."""
     return drop_repeated_passages(docs)
 
 

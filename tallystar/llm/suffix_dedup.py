@@ -20,12 +20,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.llm.arrays import flat_bytes, odd_multipliers, owners_of, sorted_set
 from tallystar.llm.batches import Columns, map_groups, map_texts
 from tallystar.llm.documents import attach, occurrences_of, texts_of
+from tallystar.llm.expressions import let
 from tallystar.llm.sketch import count_hashes, counter_of, crowding_levels
 from tallystar.llm.spans import cut_spans, merge_spans, shorten_documents, spans_per_document
 from tallystar.llm.suffix_array import permuted_common_prefixes, suffix_array
@@ -58,13 +59,15 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, keep_first: bool = Fal
     return cut_spans(texts_of(docs), repeated_spans(docs, min_bytes, keep_first))
 
 
-def drop_repeated_passages(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
+def drop_repeated_passages(docs: DataFrame, min_bytes: int = 200, min_words: int = 51) -> DataFrame:
     """The documents with all their columns, each passage left only where it occurs first.
 
-    The default length is about 35 words. Cuts respect words, and a document that has nothing
-    left goes; see ``shorten_documents``. Null and empty texts pass unchanged.
+    A passage is an unbroken stretch of repeated text with ``min_bytes``, by default about 35 words,
+    or with ``min_words`` however short. Cuts respect words, and a document that has nothing left
+    goes; see ``shorten_documents``. Null and empty texts pass unchanged.
     """
-    return shorten_documents(docs, repeated_spans(docs, min_bytes, keep_first=True))
+    spans = repeated_spans(docs, min(min_bytes, 2 * min_words - 1), keep_first=True)
+    return shorten_documents(docs, _passages(texts_of(docs), spans, min_bytes, min_words))
 
 
 @stores_only_result
@@ -95,6 +98,21 @@ def repeated_spans(
     return spans_per_document(merge_spans(found.union(copies)))
 
 
+def _passages(texts: DataFrame, spans: DataFrame, min_bytes: int, min_words: int) -> DataFrame:
+    """Only the ``spans`` that hold enough bytes or enough whole words."""
+
+    def is_long(padded: Column, span: Column) -> Column:
+        # One more byte on either side shows whether the words at the edges are whole.
+        size = span["end"] - span["start"]
+        around = F.decode(F.substring(padded, span["start"] + 1, size + 2), "ISO-8859-1")
+        return (size >= min_bytes) | (F.regexp_count(around, F.lit(r"\s\S++(?=\s)")) >= min_words)
+
+    padded = F.concat(F.lit(" "), "text", F.lit(" ")).cast("binary")
+    long = let(padded, lambda data: F.filter("spans", lambda span: is_long(data, span)))
+    found = attach(texts, spans, "inner").select("doc_id", long.alias("spans"))
+    return found.where("size(spans) > 0")
+
+
 @stores_only_result
 def _candidate_regions(texts: DataFrame, length: int) -> DataFrame:
     """Spans that hold all windows whose anchor repeats, with the ``group`` to search them in."""

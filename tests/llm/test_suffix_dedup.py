@@ -102,5 +102,13 @@ def test_a_dropped_passage_leaves_whole_words_and_characters(spark):
     ]
 
 
+def test_a_passage_of_over_fifty_words_goes_however_short_they_are(spark):
+    draw = random.Random(3)
+    many, fewer = (" ".join(draw.choices("abcdefgh", k=words)) for words in (51, 50))
+    texts = {1: many, 2: f"é {many} end", 3: many, 4: f"xo {fewer} ox", 5: f"yo {fewer} oy"}
+    cut = drop_repeated_passages(documents(spark, texts))
+    assert rows(cut, "doc_id", "text") == [(1, many), (2, "é  end"), (4, texts[4]), (5, texts[5])]
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(documents(spark, {})).collect() == []

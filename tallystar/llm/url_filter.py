@@ -49,13 +49,13 @@ class TreeSettings(NamedTuple):
 
     A branch stands alone if it has ``min_labelled`` pages and differs from its siblings by
     ``min_z`` standard errors. A parent's purity weighs as much as ``smoothing`` labelled pages.
-    All segments below ``max_depth`` share the wildcard ``**``.
+    Paths are read to their end, unless ``max_depth`` is set: segments below it then share ``**``.
     """
 
     min_labelled: int = 5
     min_z: float = 3.0
     smoothing: float = 5.0
-    max_depth: int = 8
+    max_depth: int | None = None
     reject_from: float = 0.5
 
 
@@ -137,12 +137,18 @@ def _learn_templates(urls: DataFrame, settings: TreeSettings) -> DataFrame:
     roots = shapes.withColumns({"template": F.lit(""), "purity": F.lit(float(prior))})
     growing = _smooth(roots, settings)
     finished = growing.where("depth = 0")
-    for depth in range(1, min(deepest, settings.max_depth) + 1):
+    limit = deepest if settings.max_depth is None else settings.max_depth
+    for depth in range(1, deepest + 1):
         growing = growing.where(F.col("depth") >= depth)
+        if depth > limit:
+            deeper = growing.withColumn("template", F.expr("template || '/**'"))
+            finished = finished.unionByName(_smooth(deeper, settings))
+            break
+        if depth < deepest <= limit and growing.groupBy(_NODE).count().where("count > 1").isEmpty():
+            finished = finished.unionByName(_descend_alone(growing, depth, settings))
+            break
         growing = _smooth(_descend(growing, depth, settings), settings)
         finished = finished.unionByName(growing.where(F.col("depth") == depth))
-    deeper = growing.where(F.col("depth") > settings.max_depth)
-    finished = finished.unionByName(deeper.withColumn("template", F.expr("template || '/**'")))
     return finished.select("host", "shape", "template", "purity")
 
 
@@ -173,6 +179,15 @@ def _descend(shapes: DataFrame, depth: int, settings: TreeSettings) -> DataFrame
     return named.withColumn("template", template).drop("segment", "name")
 
 
+def _descend_alone(shapes: DataFrame, depth: int, settings: TreeSettings) -> DataFrame:
+    """Descend and smooth all levels from ``depth`` on at once, for shapes that share no node."""
+    rest = F.substr("shape", F.length(F.substring_index("shape", "/", depth)) + 1)
+    own = F.coalesce(F.try_divide("bad", "labelled"), "purity")
+    inherited = settings.smoothing / (F.col("labelled") + settings.smoothing)
+    purity = own + (F.col("purity") - own) * inherited ** (F.col("depth") - depth + 1)
+    return shapes.withColumns({"template": F.concat("template", rest), "purity": purity})
+
+
 def _smooth(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     """Move each shape's purity from that of the parent to that of its template."""
     evidence = F.sum("bad") + settings.smoothing * F.max("purity")

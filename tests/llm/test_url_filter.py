@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallystar.llm.queries import URL_RULES
@@ -56,6 +57,23 @@ def test_a_bad_branch_is_rejected_and_similar_ones_merge(spark, as_if_large):
     assert [row[1:] for row in rows(found, "page_id", "template", "verdict")] == [*probes.values()]
 
 
+def test_a_bad_branch_is_found_deep_in_a_path(spark):
+    stem, tail = "/a" * 8, "/z" * 2000
+    table = [(0, f"http://a.test{stem}/news", 0), (1, f"http://a.test{stem}/tag", 1)] * 10
+    found = judge_urls(pages(spark, [*table, (2, f"http://a.test{stem}/tag{tail}", None)]))
+    assert rows(found.distinct(), "page_id", "template", "verdict") == [
+        (0, f"{stem}/news", "allow"),
+        (1, f"{stem}/tag", "block"),
+        (2, f"{stem}/tag{tail}", "block"),
+    ]
+
+
+def test_a_lone_path_is_smoothed_once_for_its_host_and_once_for_each_segment(spark):
+    table = [(0, "http://a.test" + "/a" * 12, 0), (1, "http://b.test/b", 1)]
+    found = dict(rows(judge_urls(pages(spark, table)), "page_id", "purity"))
+    assert found == pytest.approx({0: (5 / 6) ** 13 / 2, 1: 1 - (5 / 6) ** 2 / 2})
+
+
 def test_pages_are_labelled_by_their_visible_text(spark):
     cases = {
         "<p>Best CASINO here</p>": True,

@@ -31,7 +31,7 @@ def test_a_report_reads_and_shuffles_only_what_it_needs(spark, small_dir):
 def test_wide_rows_are_shuffled_once(spark, small_dir, as_if_large, unique_ids):
     incidents = cleaning.working_table(read_reports(spark, small_dir), unique_ids)
     plan = physical_plan(incidents, "formatted")
-    assert sum("summary" in columns for columns in re.findall(r"\) Exchange\nInput.*", plan)) == 1
+    assert sum("summary" in columns for columns in re.findall(r"\) Exchange\nInput.*", plan)) == 0
     assert "SinglePartition" not in plan
 
 

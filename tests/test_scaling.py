@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from tallystar.plans.build import build_star
 from tallystar.plans.cleaning import working_table
+from tallystar.plans.publication import publish_star
 from tests import effort, made_up
 
 
@@ -13,3 +15,10 @@ def test_cleaning_shuffles_no_text(spark, tmp_path, as_if_large, unique_ids):
     reports = effort.wordy_reports(spark, tmp_path)
     moved = effort.shuffled_bytes(spark, lambda: working_table(reports, unique_ids).collect())
     assert moved < effort.TEXT_BYTES / 10
+
+
+def test_a_publication_is_packed_tightly(spark, tmp_path, warehouse):
+    star = build_star(effort.wordy_reports(spark, tmp_path), warehouse, unique_ids=True)
+    publish_star(star, str(tmp_path), "packed_star")
+    files = (tmp_path / "star" / "fact_incidents").rglob("*.parquet")
+    assert 0 < sum(file.stat().st_size for file in files) < 0.7 * effort.TEXT_BYTES

@@ -17,6 +17,12 @@ def test_cleaning_shuffles_no_text(spark, tmp_path, as_if_large, unique_ids):
     assert moved < effort.TEXT_BYTES / 10
 
 
+def test_a_build_shuffles_no_text(spark, tmp_path, warehouse, as_if_large):
+    reports = effort.wordy_reports(spark, tmp_path)
+    moved = effort.shuffled_bytes(spark, lambda: build_star(reports, warehouse, unique_ids=True))
+    assert moved < effort.TEXT_BYTES / 5
+
+
 def test_a_publication_is_packed_tightly(spark, tmp_path, warehouse):
     star = build_star(effort.wordy_reports(spark, tmp_path), warehouse, unique_ids=True)
     publish_star(star, str(tmp_path), "packed_star")

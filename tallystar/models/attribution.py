@@ -16,6 +16,7 @@ from tallystar.models import holdout
 from tallystar.operators.groups import most_frequent
 from tallystar.operators.joins import lookup
 from tallystar.sources.scratch import materialize
+from tallystar.sources.sizes import small_tasks
 
 INPUTS = (
     "country_id",
@@ -73,16 +74,18 @@ def attribute_groups(incidents: DataFrame, model_path: str) -> holdout.Outcome:
 
     The baseline always names the commonest group of the incident's country.
     """
-    data = holdout.split(incidents, F.when(is_known("group_name"), F.col("group_name")), INPUTS)
-    fit_rules(data.training).write.parquet(model_path)
-    rules = incidents.sparkSession.read.parquet(model_path)
-
-    targets = data.targets.select("src_row_id", "held_out", "label", "country_id")
-    scored = targets.join(predict(rules, data.targets), "src_row_id", "left")
-    scored = materialize(scored, "predictions")
-
-    by_country = data.training.selectExpr("country_id", "label AS baseline", "1 AS count")
-    baseline = most_frequent(by_country, ["country_id"], "baseline", "count")
+    with small_tasks(incidents):
+        data = holdout.split(incidents, F.when(is_known("group_name"), F.col("group_name")), INPUTS)
+        fit_rules(data.training).write.parquet(model_path)
+        rules = incidents.sparkSession.read.parquet(model_path)
+
+        targets = data.targets.select("src_row_id", "held_out", "label", "country_id")
+        scored = targets.join(predict(rules, data.targets), "src_row_id", "left")
+        scored = materialize(scored, "predictions")
+
+        by_country = data.training.selectExpr("country_id", "label AS baseline", "1 AS count")
+        baseline = most_frequent(by_country, ["country_id"], "baseline", "count")
+        baseline = materialize(baseline, "baseline")
     quality = holdout.accuracy(lookup(scored, baseline, ["country_id"]))
     return holdout.Outcome(holdout.predictions(scored, "predicted_group"), quality)
 

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import pytest
 
+from tallystar.models.attribution import attribute_groups
 from tallystar.plans.build import build_star
 from tallystar.plans.cleaning import working_table
 from tallystar.plans.publication import publish_star
+from tallystar.sources import sizes
 from tests import effort, made_up
 
 
@@ -28,3 +30,18 @@ def test_a_publication_is_packed_tightly(spark, tmp_path, warehouse):
     publish_star(star, str(tmp_path), "packed_star")
     files = (tmp_path / "star" / "fact_incidents").rglob("*.parquet")
     assert 0 < sum(file.stat().st_size for file in files) < 0.7 * effort.TEXT_BYTES
+
+
+@pytest.fixture
+def many_splits(spark, tmp_path, monkeypatch):
+    """Made-up reports whose file is ten times what a task that explodes them should take."""
+    values = {"summary": "A made-up case", "group_name": "Reds", "attack_type_id": 1}
+    rows = [made_up.report(n, day=n % 28 + 1, city=f"Town {n}", **values) for n in range(200)]
+    reports = effort.stored_reports(spark, tmp_path, rows)
+    monkeypatch.setattr(sizes, "FAN_OUT_BYTES", sizes.estimated_bytes(reports) // 10)
+    return reports
+
+
+def test_groups_are_attributed_in_small_tasks(spark, tmp_path, many_splits):
+    model = str(tmp_path / "model")
+    assert max(effort.tasks_by_stage(spark, lambda: attribute_groups(many_splits, model))) >= 10

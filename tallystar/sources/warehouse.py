@@ -33,6 +33,7 @@ from tallystar.schema import ddl
 from tallystar.session import listing_settings, temporary_defaults
 from tallystar.sources.exports import compact_writer
 from tallystar.sources.folders import Folder
+from tallystar.sources.sizes import small_splits
 
 # So many appended folders of one tier are merged into one folder of the next.
 FOLDERS_PER_TIER = 8
@@ -212,7 +213,9 @@ class Transaction(Snapshot):
             compact_writer(rows).parquet(self._path(folder))
             return [folder]
         writer = compact_writer(rows.withColumn("in_range", ranges)).partitionBy("in_range")
-        writer.parquet(self._path(folder))
+        # Each task sorts its rows by range.
+        with small_splits(self.spark):
+            writer.parquet(self._path(folder))
         written = (f"{folder}/{name}" for name in Folder(self.spark, self._path(folder)).names())
         return sorted(part for part in written if _range_of(part) is not None)
 

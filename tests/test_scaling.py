@@ -7,6 +7,7 @@ import pytest
 from tallystar.models.attribution import attribute_groups
 from tallystar.plans.build import build_star
 from tallystar.plans.cleaning import working_table
+from tallystar.plans.ingest import store_reports
 from tallystar.plans.publication import publish_star
 from tallystar.sources import sizes
 from tests import effort, made_up
@@ -19,6 +20,12 @@ def test_cleaning_shuffles_no_text(spark, tmp_path, as_if_large, unique_ids):
     assert moved < effort.TEXT_BYTES / 10
 
 
+def test_ranges_are_written_from_small_splits(spark, tmp_path, warehouse, monkeypatch):
+    monkeypatch.setattr(sizes, "SPLIT_BYTES", effort.TEXT_BYTES // 10)
+    reports = effort.wordy_reports(spark, tmp_path)
+    assert len(store_reports(reports, warehouse).inputFiles()) >= 10
+
+
 def test_a_build_shuffles_no_text(spark, tmp_path, warehouse, as_if_large):
     reports = effort.wordy_reports(spark, tmp_path)
     moved = effort.shuffled_bytes(spark, lambda: build_star(reports, warehouse, unique_ids=True))

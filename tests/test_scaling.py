@@ -8,7 +8,9 @@ from tallystar.models.attribution import attribute_groups
 from tallystar.plans.build import build_star
 from tallystar.plans.cleaning import working_table
 from tallystar.plans.ingest import store_reports
+from tallystar.plans.maintenance import merge_changes
 from tallystar.plans.publication import publish_star
+from tallystar.schema import CHANGE_TYPES
 from tallystar.sources import sizes
 from tests import effort, made_up
 
@@ -26,6 +28,15 @@ def test_ranges_are_written_from_small_splits(spark, tmp_path, warehouse, monkey
     assert len(store_reports(reports, warehouse).inputFiles()) >= 10
 
 
+def test_a_merge_shuffles_no_stored_text(spark, tmp_path, warehouse, as_if_large, monkeypatch):
+    monkeypatch.setattr("tallystar.operators.joins.FILTER_WORDS", 1)
+    store_reports(effort.wordy_reports(spark, tmp_path), warehouse)
+    changes = [made_up.change(n, n, made=0) for n in range(0, effort.N_WORDY, 4)]
+    log = spark.createDataFrame(made_up.table(changes, CHANGE_TYPES))
+    moved = effort.shuffled_bytes(spark, lambda: merge_changes(warehouse, log))
+    assert moved < effort.TEXT_BYTES / 10
+
+
 def test_a_build_shuffles_no_text(spark, tmp_path, warehouse, as_if_large):
     reports = effort.wordy_reports(spark, tmp_path)
     moved = effort.shuffled_bytes(spark, lambda: build_star(reports, warehouse, unique_ids=True))

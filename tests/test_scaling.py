@@ -6,6 +6,7 @@ import pytest
 
 from tallystar.models.attribution import attribute_groups
 from tallystar.plans.build import build_star
+from tallystar.plans.checks import report_profile
 from tallystar.plans.cleaning import working_table
 from tallystar.plans.ingest import store_reports
 from tallystar.plans.maintenance import merge_changes
@@ -63,3 +64,8 @@ def many_splits(spark, tmp_path, monkeypatch):
 def test_groups_are_attributed_in_small_tasks(spark, tmp_path, many_splits):
     model = str(tmp_path / "model")
     assert max(effort.tasks_by_stage(spark, lambda: attribute_groups(many_splits, model))) >= 10
+
+
+def test_columns_are_profiled_in_small_tasks(spark, many_splits):
+    cities = many_splits.select("city")
+    assert max(effort.tasks_by_stage(spark, lambda: report_profile(cities).collect())) >= 10

@@ -13,6 +13,7 @@ from tallystar.plans.maintenance import merge_changes
 from tallystar.plans.publication import publish_star
 from tallystar.schema import CHANGE_TYPES
 from tallystar.sources import sizes
+from tallystar.streaming.reports import ingest_csv
 from tests import effort, made_up
 
 
@@ -69,3 +70,14 @@ def test_groups_are_attributed_in_small_tasks(spark, tmp_path, many_splits):
 def test_columns_are_profiled_in_small_tasks(spark, many_splits):
     cities = many_splits.select("city")
     assert max(effort.tasks_by_stage(spark, lambda: report_profile(cities).collect())) >= 10
+
+
+def test_a_watched_folder_is_listed_in_few_tasks(spark, tmp_path, warehouse):
+    for n in range(120):
+        folder = tmp_path / "inbox" / f"file_id={n}"
+        folder.mkdir(parents=True)
+        (folder / "reports.csv").write_bytes(made_up.csv_bytes([made_up.report(n)]))
+    query = ingest_csv(str(tmp_path / "inbox"), warehouse)
+    query.awaitTermination()
+    assert warehouse.read("raw_reports").count() == 120
+    assert max(effort.tasks_of_group(spark, str(query.runId))) < 20

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from tallystar.models.attack_types import infer_attack_types
 from tallystar.models.attribution import attribute_groups
 from tallystar.plans.build import build_star
 from tallystar.plans.checks import report_profile
@@ -72,6 +73,11 @@ def test_columns_are_profiled_in_small_tasks(spark, many_splits):
     assert max(effort.tasks_by_stage(spark, lambda: report_profile(cities).collect())) >= 10
 
 
+def test_attack_types_are_inferred_in_small_tasks(spark, tmp_path, many_splits):
+    model = str(tmp_path / "model")
+    assert max(effort.tasks_by_stage(spark, lambda: infer_attack_types(many_splits, model))) >= 10
+
+
 def test_a_watched_folder_is_listed_in_few_tasks(spark, tmp_path, warehouse):
     for n in range(120):
         folder = tmp_path / "inbox" / f"file_id={n}"

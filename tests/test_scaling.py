@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallystar.models.attack_types import infer_attack_types
 from tallystar.models.attribution import attribute_groups
@@ -13,7 +14,9 @@ from tallystar.plans.ingest import store_reports
 from tallystar.plans.maintenance import merge_changes
 from tallystar.plans.publication import publish_star
 from tallystar.schema import CHANGE_TYPES
+from tallystar.session import temporary_defaults
 from tallystar.sources import sizes
+from tallystar.sources.csv import list_files, read_files, read_folder
 from tallystar.streaming.reports import ingest_csv
 from tests import effort, made_up
 
@@ -87,3 +90,17 @@ def test_a_watched_folder_is_listed_in_few_tasks(spark, tmp_path, warehouse):
     query.awaitTermination()
     assert warehouse.read("raw_reports").count() == 120
     assert max(effort.tasks_of_group(spark, str(query.runId))) < 20
+
+
+@pytest.mark.parametrize("by_name", [False, True])
+def test_the_largest_csv_files_do_not_meet_in_one_task(spark, tmp_path, by_name):
+    lengths = [2000] * 16 + [10] * 240
+    for n, length in enumerate(lengths):
+        (tmp_path / f"{n}.csv").write_text("header\n" + f"{'x' * 99}\n" * length)
+    folder = str(tmp_path)
+    with temporary_defaults(spark, {"spark.sql.files.maxPartitionBytes": "8m"}):
+        files = list_files(spark, folder).collect()
+        records = read_files(spark, files) if by_name else read_folder(spark, folder)
+        shares = dict(records.groupBy(F.spark_partition_id()).count().collect()).values()
+    assert sum(shares) == sum(lengths)
+    assert max(shares) < sum(lengths) / 3

@@ -39,14 +39,21 @@ def join_in_place(rows: DataFrame, derive: Callable[[DataFrame], DataFrame]) ->
         rows = materialize(rows, "positioned")
     with small_splits(rows.sparkSession):
         placed = rows.withColumn(POSITION, F.monotonically_increasing_id())
-        derived = derive(placed)
-        added = derived.drop(POSITION)
-        wide = rows.selectExpr(*_packed(rows))
-        n_splits = wide.rdd.getNumPartitions()
-        if not n_splits:
-            return placed.join(derived, POSITION).drop(POSITION)
-        narrow = _aligned(derived.selectExpr(POSITION, *_packed(added)), placed, n_splits)
-        pairs = _zip(wide, narrow)
+        return join_by_position(placed, derive(placed))
+
+
+def join_by_position(placed: DataFrame, derived: DataFrame) -> DataFrame:
+    """The last step of ``join_in_place``, which its ``derive`` may also take for a few columns.
+
+    ``placed`` are all the rows that ``derive`` received, neither filtered nor moved.
+    """
+    rows, added = placed.drop(POSITION), derived.drop(POSITION)
+    wide = rows.selectExpr(*_packed(rows))
+    n_splits = wide.rdd.getNumPartitions()
+    if not n_splits:
+        return placed.join(derived, POSITION).drop(POSITION)
+    narrow = _aligned(derived.selectExpr(POSITION, *_packed(added)), placed, n_splits)
+    pairs = _zip(wide, narrow)
     return pairs.where("_2._kept").selectExpr(*_unpacked(rows, "_1"), *_unpacked(added, "_2"))
 
 

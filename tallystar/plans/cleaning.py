@@ -20,10 +20,10 @@ from tallystar.operators import cleaning as rules
 from tallystar.operators.groups import first_per_group, mark_repeats
 from tallystar.operators.joins import hot_keys, no_hot_keys, screen, sparse_lookup
 from tallystar.operators.ordering import number_rows
-from tallystar.operators.positions import POSITION, join_in_place
+from tallystar.operators.positions import POSITION, join_by_position, join_in_place
 from tallystar.schema import DUPLICATE_KEY, EXTENT_CODES, INCIDENT_COLUMNS, SIDE_COLUMNS, UNKNOWN
 from tallystar.sources.scratch import materialize, stores_only_result
-from tallystar.sources.sizes import partitions_for
+from tallystar.sources.sizes import is_stored, partitions_for
 
 # The fingerprint of a report's duplicate key. It identifies an incident across loads and builds.
 REPORT_KEY = "report_key"
@@ -40,6 +40,9 @@ IDENTIFYING_COLUMNS = (
     *(column for column in DUPLICATE_KEY if column != "date"),
 )
 
+# The names that get one spelling if text is not compared exactly, and the columns that bring it.
+_RESPELLED = {name: f"_least_{name}" for name in ("state", "city", "group_name")}
+
 
 def dated_reports(reports: DataFrame) -> DataFrame:
     """Add ``date`` and ``date_status``: missing, impossible, repaired or exact.
@@ -118,15 +121,21 @@ def working_table(
 ) -> DataFrame:
     """All incidents with all their columns, numbered.
 
-    Duplicates are found and ids are counted on the keys alone. The ids then go to the wide rows,
-    which are never shuffled. If ``src_row_id`` is known to be filled and unique, ``unique_ids``
-    spares the search for ties. Names that ``matching`` takes for equal get one spelling.
+    Duplicates, ids and one spelling for the names that ``matching`` takes for equal are all found
+    on narrow rows. They then go to the wide rows, which are never shuffled. If ``src_row_id`` is
+    known to be filled and unique, ``unique_ids`` spares the search for ties.
     """
     find_ids = _ids_of_unique_reports if unique_ids else _ids_of_any_reports
+
+    def derive(placed: DataFrame) -> DataFrame:
+        ids = find_ids(placed, matching)
+        return ids if matching is exact else _with_respellings(ids, placed, matching)
+
     content = reports.select(*(c for c in INCIDENT_COLUMNS if c not in ("incident_id", "date")))
-    numbered = join_in_place(content, lambda placed: find_ids(placed, matching))
-    whole = tidy(dated_reports(numbered), matching).select(*INCIDENT_COLUMNS)
-    return whole if matching is exact else _unify_names(materialize(whole, "incidents"), matching)
+    numbered = join_in_place(content, derive)
+    if matching is not exact:
+        numbered = numbered.withColumns({c: F.coalesce(new, c) for c, new in _RESPELLED.items()})
+    return tidy(dated_reports(numbered), matching).select(*INCIDENT_COLUMNS)
 
 
 def _ids_of_unique_reports(placed: DataFrame, matching: Matching) -> DataFrame:
@@ -257,14 +266,15 @@ def tidy(incidents: DataFrame, matching: Matching = exact) -> DataFrame:
     return incidents.drop("date_status", *SIDE_COLUMNS)
 
 
-def _unify_names(incidents: DataFrame, matching: Matching) -> DataFrame:
-    """Write all equal state, city and group names in the least of their spellings."""
-    unified = incidents
-    for name in ("state", "city", "group_name"):
-        spellings = incidents.select(name, matching(F.col(name)).alias("form")).distinct()
-        least = spellings.groupBy("form").agg(F.min(name).alias("least"))
-        others = spellings.join(least, "form").where(F.col(name) != F.col("least")).drop("form")
-        hot = functools.partial(hot_keys, incidents, [name])
-        unified = sparse_lookup(unified, others, [name], hot=hot)
-        unified = unified.withColumn(name, F.coalesce("least", name)).select(incidents.columns)
-    return unified
+def _with_respellings(ids: DataFrame, placed: DataFrame, matching: Matching) -> DataFrame:
+    """Add the least spelling that any incident has of each name, or null if it is the row's own."""
+    ids = ids if is_stored(ids) else materialize(ids, "ids")
+    names = join_by_position(placed.select(POSITION, *_RESPELLED), ids.select(POSITION))
+    names = materialize(names, "names")
+    for name, new in _RESPELLED.items():
+        spellings = names.select(name, matching(F.col(name)).alias("form")).distinct()
+        least = spellings.groupBy("form").agg(F.min(name).alias(new))
+        others = spellings.join(least, "form").where(F.col(name) != F.col(new)).drop("form")
+        changed = sparse_lookup(placed.select(POSITION, name), others, [name], "inner")
+        ids = sparse_lookup(ids, changed.drop(name), [POSITION], hot=no_hot_keys)
+    return ids

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from tallystar.functions.text import folded
 from tallystar.operators.positions import POSITION, join_in_place
 from tallystar.plans import cleaning
 from tallystar.session import temporary_bounds, temporary_defaults
@@ -37,6 +38,15 @@ def test_duplicates_with_one_id_are_told_apart_by_their_other_columns(spark, tmp
     assert incidents == [(1, None, "a"), (2, 4, "a"), (3, 6, None)]
 
 
+@pytest.mark.parametrize("unique_ids", [False, True])
+def test_only_surviving_reports_lend_their_spelling(spark, tmp_path, monkeypatch, unique_ids):
+    monkeypatch.setattr(sizes, "SPLIT_BYTES", 4000)
+    names = [f"{town} {n}" for town in ("town", "Town", "TOWN") for n in range(30)]
+    copies = [report(n, city=name, n_kills=n // 30 % 2) for n, name in enumerate(names)]
+    incidents = cleaning.working_table(stored_reports(spark, tmp_path, copies), unique_ids, folded)
+    assert dict(rows(incidents, "src_row_id", "city")) == {n: f"Town {n % 30}" for n in range(60)}
+
+
 def test_bounds_only_tighten_settings_and_are_lifted_again(spark):
     own, default = "spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"
     with temporary_defaults(spark, {own: "1k"}):

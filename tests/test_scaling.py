@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from tallystar.functions.text import folded
 from tallystar.models.attack_types import infer_attack_types
 from tallystar.models.attribution import attribute_groups
 from tallystar.plans.build import build_star
@@ -28,6 +29,18 @@ def test_cleaning_shuffles_no_text(spark, tmp_path, as_if_large, unique_ids):
     assert moved < effort.TEXT_BYTES / 10
 
 
+@pytest.mark.parametrize("unique_ids", [False, True])
+def test_respelling_names_shuffles_no_text(spark, tmp_path, as_if_large, unique_ids):
+    city = F.expr("if(src_row_id = 7, 'TOWN', 'Town ')")
+    effort.wordy_reports(spark, tmp_path).withColumn("city", city).write.save(f"{tmp_path}/mixed")
+    reports, incidents = spark.read.load(f"{tmp_path}/mixed"), []
+    moved = effort.shuffled_bytes(
+        spark, lambda: incidents.extend(working_table(reports, unique_ids, folded).collect())
+    )
+    assert [incident.city for incident in incidents] == ["TOWN"] * effort.N_WORDY
+    assert moved < effort.TEXT_BYTES / 10
+
+
 def test_ranges_are_written_from_small_splits(spark, tmp_path, warehouse, monkeypatch):
     monkeypatch.setattr(sizes, "SPLIT_BYTES", effort.TEXT_BYTES // 10)
     reports = effort.wordy_reports(spark, tmp_path)
